@@ -185,6 +185,11 @@ def generation_ingest(spark: SparkSession, source: str) -> DataFrame:
     return rd.generation_current(_tables(spark, source).generation)
 
 
+def generation_quarantine(spark: SparkSession, source: str) -> DataFrame:
+    """Generation rows whose generated kWh text is invalid, unchanged."""
+    return rd.generation_quarantine(_tables(spark, source).generation)
+
+
 def late_readings(spark: SparkSession, source: str, days: int = 60) -> DataFrame:
     """Readings loaded more than ``days`` after their month."""
     return rd.late_readings(_tables(spark, source).readings, days)
