@@ -16,9 +16,8 @@ from __future__ import annotations
 import argparse
 import json
 
-from pyspark.sql import SparkSession
-
 from meterledger.plans import jobs, models, reports, statements
+from meterledger.session import build_session
 from meterledger.sources import write_rows
 from meterledger.streaming import jobs as streams
 
@@ -62,7 +61,7 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--model")
     p.add_argument("--query")
     a = p.parse_args(argv)
-    spark = SparkSession.builder.appName(f"meterledger-{a.job}").getOrCreate()
+    spark = build_session(f"meterledger-{a.job}")
     result: object = a.output
     if a.job == "current-statement":
         jobs.write_current_terms_statement(spark, a.source, a.output, **_statement_params(a))
