@@ -9,33 +9,35 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from meterledger.functions._sql import operand
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
 
+def semester_sql(date: str) -> str:
+    return f"CASE WHEN month({operand(date)}) BETWEEN 1 AND 6 THEN 1 ELSE 2 END"
 
-def month_start(date: Column | str) -> Column:
+
+def month_start(date: str) -> Column:
     """First day of the date's month, as DATE."""
-    return F.trunc(_col(date), "month")
+    return F.expr(f"trunc({operand(date)}, 'MM')")
+
+
+def next_month_start(date: str) -> Column:
+    """First day of the month after the date's month."""
+    return F.expr(f"add_months(trunc({operand(date)}, 'MM'), 1)")
 
 
-def semester(date: Column | str) -> Column:
+def semester(date: str) -> Column:
     """1 for months 1-6, else 2 (INT)."""
-    return F.when(F.month(_col(date)).between(1, 6), F.lit(1)).otherwise(F.lit(2))
+    return F.expr(semester_sql(date))
 
 
-def semester_label(date: Column | str) -> Column:
+def semester_label(date: str) -> Column:
     """Label such as ``Semestre_1_2023``."""
-    d = _col(date)
-    return F.concat(F.lit("Semestre_"), semester(d).cast("string"), F.lit("_"),
-                    F.year(d).cast("string"))
+    d = operand(date)
+    return F.expr(f"concat('Semestre_', CAST({semester_sql(date)} AS STRING), '_', "
+                  f"CAST(year({d}) AS STRING))")
 
 
-def month_label(date: Column | str) -> Column:
+def month_label(date: str) -> Column:
     """Label such as ``2023-03``."""
-    return F.date_format(_col(date), "yyyy-MM")
-
-
-def next_month_start(date: Column | str) -> Column:
-    """First day of the month after the date's month."""
-    return F.add_months(month_start(date), 1)
+    return F.expr(f"date_format({operand(date)}, 'yyyy-MM')")

@@ -10,8 +10,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from meterledger.functions._sql import operand
 
-def parse_kwh(text: Column | str) -> Column:
+
+def kwh_sql(text: str) -> str:
+    """SQL text of ``parse_kwh``."""
+    whole = f"trim(substring_index(replace(coalesce({operand(text)}, '0'), '.', ''), ',', 1))"
+    # The common case (a signed run of digits) is tested first, so most
+    # values cost one pattern match.
+    return (f"CASE WHEN {whole} RLIKE '^[+-]?[0-9]+$' THEN try_cast({whole} AS BIGINT) "
+            f"WHEN {whole} RLIKE '^[+-]?$' THEN CAST(0 AS BIGINT) "
+            f"ELSE CAST(NULL AS BIGINT) END")
+
+
+def parse_kwh(text: str) -> Column:
     """Whole kWh spelled by a pt-BR text, as BIGINT.
 
     Null counts as ``'0'``; every ``.`` is removed; what precedes the first
@@ -20,14 +32,14 @@ def parse_kwh(text: Column | str) -> Column:
     value beyond 64 bits, is null.  ``'1.234,56'`` is 1234, ``'12.5'`` is
     125, ``'-1.234,9'`` is -1234, ``',5'`` is 0, ``'N/D'`` is null.
     """
-    raw = F.col(text) if isinstance(text, str) else text
-    whole = F.trim(F.substring_index(F.replace(F.coalesce(raw, F.lit("0")), F.lit("."), F.lit("")),
-                                     ",", 1))
-    return (F.when(whole.rlike(r"^[+-]?$"), F.lit(0).cast("bigint"))
-             .when(whole.rlike(r"^[+-]?[0-9]+$"), whole.try_cast("bigint"))
-             .otherwise(F.lit(None).cast("bigint")))
+    return F.expr(kwh_sql(text))
+
+
+def received_kwh(offpeak: str = "offpeak_text", peak: str = "peak_text") -> Column:
+    """Off-peak plus peak whole kWh; null when either text is invalid."""
+    return F.expr(f"try_add({kwh_sql(offpeak)}, {kwh_sql(peak)})")
 
 
-def kwh_is_valid(text: Column | str) -> Column:
+def kwh_is_valid(text: str) -> Column:
     """True when ``parse_kwh`` gives a value for the text."""
-    return parse_kwh(text).isNotNull()
+    return F.expr(f"({kwh_sql(text)}) IS NOT NULL")

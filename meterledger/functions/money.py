@@ -9,22 +9,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-PRICE_TYPE = "decimal(15,2)"
+from meterledger.functions._sql import operand
 
+PRICE_TYPE = "DECIMAL(15,2)"
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
 
-
-def unit_price(fee: Column | str, kwh: Column | str) -> Column:
+def unit_price(fee: str, kwh: str) -> Column:
     """Fee per contracted kWh, rounded half away from zero to 2 places.
 
     Null when either input is null or the allowance is 0.
     """
-    return F.try_divide(_col(fee), _col(kwh)).cast(PRICE_TYPE)
+    return F.expr(f"CAST(try_divide({operand(fee)}, {operand(kwh)}) AS {PRICE_TYPE})")
 
 
-def applied_discount_pct(fee: Column | str, kwh: Column | str, tariff: Column | str) -> Column:
+def applied_discount_pct(fee: str, kwh: str, tariff: str) -> Column:
     """Discount a plan achieves against the utility tariff, in percent.
 
     With r = 1 - (fee / kwh) / tariff on the unrounded price: 0.00 when the
@@ -32,21 +30,19 @@ def applied_discount_pct(fee: Column | str, kwh: Column | str, tariff: Column |
     is 0; 0.00 when r < 0; otherwise 100 * r rounded half away from zero to
     2 places.  There is no upper cap.
     """
-    fee, kwh, tariff = _col(fee), _col(kwh), _col(tariff)
-    ratio = 1 - F.try_divide(fee, kwh.cast("decimal(10,0)") * tariff)
-    zero = F.lit(0).cast(PRICE_TYPE)
-    return (F.when(tariff == 0, zero)
-             .when(tariff.isNull() | fee.isNull() | kwh.isNull() | (kwh == 0),
-                   F.lit(None).cast(PRICE_TYPE))
-             .when(ratio < 0, zero)
-             .otherwise(F.round(ratio * 100, 2).cast(PRICE_TYPE)))
+    f, k, t = operand(fee), operand(kwh), operand(tariff)
+    ratio = f"(1 - try_divide({f}, CAST({k} AS DECIMAL(10,0)) * {t}))"
+    return F.expr(
+        f"CASE WHEN {t} = 0 THEN CAST(0 AS {PRICE_TYPE}) "
+        f"WHEN {t} IS NULL OR {f} IS NULL OR {k} IS NULL OR {k} = 0 THEN CAST(NULL AS {PRICE_TYPE}) "
+        f"WHEN {ratio} < 0 THEN CAST(0 AS {PRICE_TYPE}) "
+        f"ELSE CAST(round({ratio} * 100, 2) AS {PRICE_TYPE}) END")
 
 
-def delivery_gap(received: Column | str, allowance: Column | str) -> Column:
+def delivery_gap(received: str, allowance: str) -> Column:
     """Energy received minus the allowance when anything was received, else 0.
 
     A zero, negative or unknown delivery shows a gap of 0, not a shortfall.
     """
-    received, allowance = _col(received), _col(allowance)
-    return (F.when(received > 0, received - allowance.cast("bigint"))
-             .otherwise(F.lit(0).cast("bigint")))
+    r, a = operand(received), operand(allowance)
+    return F.expr(f"CASE WHEN {r} > 0 THEN {r} - CAST({a} AS BIGINT) ELSE CAST(0 AS BIGINT) END")

@@ -27,12 +27,12 @@ def with_kwh(readings: DataFrame, offpeak: str = "offpeak_text", peak: str = "pe
     return (readings
             .withColumn("offpeak_kwh", parse_kwh(offpeak))
             .withColumn("peak_kwh", parse_kwh(peak))
-            .withColumn("received_kwh", F.try_add(F.col("offpeak_kwh"), F.col("peak_kwh"))))
+            .withColumn("received_kwh", F.expr("try_add(offpeak_kwh, peak_kwh)")))
 
 
 def parsed_readings(readings: DataFrame) -> DataFrame:
     """Every raw reading as whole kWh with calendar buckets and labels (repeats kept)."""
-    d = F.col("reading_date")
+    d = "reading_date"
     return with_kwh(readings).select(
         "installation", "reading_date",
         F.year(d).alias("reading_year"),

@@ -36,7 +36,7 @@ def ranked_month_versions(plan_history: DataFrame) -> DataFrame:
     """Each plan's audit versions numbered within each calendar month, newest first."""
     w = Window.partitionBy("plan_id", "month_start").orderBy(*_version_order())
     return (plan_history
-            .withColumn("month_start", month_start(F.col("changed_at").cast("date")))
+            .withColumn("month_start", month_start("CAST(changed_at AS DATE)"))
             .select("plan_id", "month_start", "changed_at", *TERMS,
                     F.row_number().over(w).alias("version_rank")))
 
@@ -48,7 +48,7 @@ def latest_month_versions(plan_history: DataFrame) -> DataFrame:
     version.
     """
     latest = (plan_history
-              .groupBy("plan_id", month_start(F.col("changed_at").cast("date")).alias("month_start"))
+              .groupBy("plan_id", month_start("CAST(changed_at AS DATE)").alias("month_start"))
               .agg(F.max(_version_struct()).alias("v")))
     return latest.select("plan_id", "month_start", "v.changed_at",
                          *[F.col(f"v.{t}").alias(t) for t in TERMS])

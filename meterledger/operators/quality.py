@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterledger.functions import installation_key, month_start, normalized_name, parse_kwh, tax_digits
+from meterledger.functions import installation_key, month_start, normalized_name, received_kwh, tax_digits
 from meterledger.operators.statement import subscriber_dimension, tariff_keys
 from meterledger.sources.tables import LedgerTables
 
@@ -92,7 +92,7 @@ def orphan_readings(readings: DataFrame, subscribers: DataFrame) -> DataFrame:
                         .agg(F.count(F.lit(1)).alias("row_count"),
                              F.min(month_start("reading_date")).alias("first_month"),
                              F.max(month_start("reading_date")).alias("last_month"),
-                             F.sum(F.try_add(parse_kwh("offpeak_text"), parse_kwh("peak_text")))
+                             F.sum(received_kwh())
                              .alias("received_kwh")))
     claimed = _with_installation(subscribers).select("installation").where(F.col("installation").isNotNull())
     return per_installation.join(claimed, "installation", "left_anti")
@@ -133,7 +133,7 @@ def untariffed_readings(tables: LedgerTables) -> DataFrame:
     dim = subscriber_dimension(tables, month_terms=False)
     rows = (tables.readings.select("installation", "reading_date")
             .join(dim.select("installation", "subscriber_id", "utility_id"), "installation")
-            .withColumns(tariff_keys(F.col("reading_date"))))
+            .withColumns(tariff_keys("reading_date")))
     # tariffs: one row per utility and half-year, fixed by the calendar.
     t = F.broadcast(tables.tariffs.select("utility_id", F.col("tariff_year").alias("reading_year"),
                                           "tariff_semester").distinct())

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterledger.functions import month_start, parse_kwh
+from meterledger.functions import month_start, parse_kwh, received_kwh
 
 # Order of the current reading: later load wins, then the other columns.
 READING_ORDER = ("loaded_at", "reading_date", "offpeak_text", "peak_text", "source_file")
@@ -130,4 +130,4 @@ def monthly_received(readings: DataFrame) -> DataFrame:
     """Received kWh of the current reading of each installation and month (may be null)."""
     cur = readings_latest_version(readings)
     return cur.select("installation", "month_start",
-                      F.try_add(parse_kwh("offpeak_text"), parse_kwh("peak_text")).alias("received_kwh"))
+                      received_kwh().alias("received_kwh"))

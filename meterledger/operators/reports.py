@@ -30,14 +30,20 @@ def plant_monthly_delivery(facts: DataFrame) -> DataFrame:
                  F.sum("monthly_fee").cast("decimal(25,2)").alias("fees")))
 
 
-def partner_monthly_summary(facts: DataFrame) -> DataFrame:
-    """Per sales partner and month: subscribers, energy, fees and mean achieved discount."""
-    return (facts.groupBy("partner_id", "month_start")
-            .agg(F.max("partner_name").alias("partner_name"),
-                 F.count_distinct("subscriber_id").alias("subscribers"),
-                 _sum_or_null("received_kwh").alias("received_kwh"),
-                 F.sum("monthly_fee").cast("decimal(25,2)").alias("fees"),
-                 F.avg(F.col("applied_discount_pct").cast("double")).alias("mean_applied_discount"))
+def partner_monthly_summary(facts: DataFrame, partners: DataFrame) -> DataFrame:
+    """Per sales partner and month: subscribers, energy, fees and mean achieved discount.
+
+    Partners are unique, so the name is attached after the aggregation from
+    the partner list (a fixed list of tens of rows, broadcast); aggregating
+    only numbers keeps the aggregation hash-based.
+    """
+    totals = (facts.groupBy("partner_id", "month_start")
+              .agg(F.count_distinct("subscriber_id").alias("subscribers"),
+                   _sum_or_null("received_kwh").alias("received_kwh"),
+                   F.sum("monthly_fee").cast("decimal(25,2)").alias("fees"),
+                   F.avg(F.col("applied_discount_pct").cast("double")).alias("mean_applied_discount")))
+    names = F.broadcast(partners.select("partner_id", "partner_name"))
+    return (totals.join(names, "partner_id", "left")
             .select("partner_id", "partner_name", "month_start", "subscribers", "received_kwh",
                     "fees", "mean_applied_discount"))
 

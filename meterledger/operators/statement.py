@@ -32,7 +32,7 @@ from meterledger.functions import (
     delivery_gap,
     installation_key,
     month_start,
-    parse_kwh,
+    received_kwh,
     semester,
     semester_label,
     unit_price,
@@ -97,7 +97,8 @@ def readings_from(readings: DataFrame, from_year: int | None = None,
     return readings
 
 
-def tariff_keys(reading_date: Column) -> dict[str, Column]:
+def tariff_keys(reading_date: str) -> dict[str, Column]:
+    """Year and half-year of a reading date, the keys of its tariff."""
     return {"reading_year": F.year(reading_date), "tariff_semester": semester(reading_date)}
 
 
@@ -135,35 +136,32 @@ def statement_rows(tables: LedgerTables, *, terms: str = "month", from_year: int
     src = readings if readings is not None else tables.readings
     src = readings_from(src, from_year, number).select(
         "installation", "reading_date", "offpeak_text", "peak_text", "loaded_at")
-    rows = src.join(dim, "installation").withColumns(tariff_keys(F.col("reading_date")))
+    rows = src.join(dim, "installation").withColumns(tariff_keys("reading_date"))
     rows = join_tariffs(rows, tables.tariffs)
 
-    d = F.col("reading_date")
     if terms == "month":
-        version = F.try_element_at(F.col("month_versions"), month_start(d))
-        resolved = {t: F.coalesce(version[t], F.col(t)) for t in TERMS}
-        from_history = version.isNotNull()
+        version = "try_element_at(month_versions, trunc(reading_date, 'MM'))"
+        resolved = {t: F.expr(f"coalesce({version}.{t}, {t})") for t in TERMS}
+        from_history = F.expr(f"{version} IS NOT NULL")
     else:
         resolved = {t: F.col(t) for t in TERMS}
         from_history = F.lit(False)
-    received = F.try_add(parse_kwh("offpeak_text"), parse_kwh("peak_text"))
     rows = rows.select(
         "subscriber_id", "plant_id", "plant_name", "utility_id", "partner_id", "partner_name",
         "installation", "tax_id", "subscriber_name", "reading_date", "loaded_at",
-        month_start(d).alias("month_start"), "reading_year", "tariff_semester",
-        semester_label(d).alias("semester_label"),
+        month_start("reading_date").alias("month_start"), "reading_year", "tariff_semester",
+        semester_label("reading_date").alias("semester_label"),
         "plan_id", "tariff",
         *[resolved[t].alias(t) for t in TERMS],
         from_history.alias("from_history"),
-        received.alias("received_kwh"),
-        (F.col("override_kwh") if overrides else F.lit(None).cast("int")).alias("override_kwh"),
+        received_kwh().alias("received_kwh"),
+        (F.col("override_kwh") if overrides else F.expr("CAST(NULL AS INT)")).alias("override_kwh"),
     )
-    gap_allowance = F.coalesce(F.col("override_kwh"), F.col("contracted_kwh"))
     return rows.select(
         "*",
         unit_price("monthly_fee", "contracted_kwh").alias("unit_price"),
         applied_discount_pct("monthly_fee", "contracted_kwh", "tariff").alias("applied_discount_pct"),
-        delivery_gap("received_kwh", gap_allowance).alias("gap_kwh"),
+        delivery_gap("received_kwh", "coalesce(override_kwh, contracted_kwh)").alias("gap_kwh"),
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterledger.functions import applied_discount_pct, delivery_gap, month_start, parse_kwh, unit_price
+from meterledger.functions import applied_discount_pct, delivery_gap, month_start, received_kwh, unit_price
 from meterledger.operators.history import TERMS, month_version_maps
 from meterledger.operators.statement import subscriber_plans
 from meterledger.sources.tables import LedgerTables
@@ -30,11 +30,11 @@ def reading_plan_rows(tables: LedgerTables, month_versions: bool = True,
 def month_terms(tables: LedgerTables) -> DataFrame:
     """Terms applied to each reading: the month's recorded version per term, else the current plan."""
     rows = reading_plan_rows(tables)
-    version = F.try_element_at(F.col("month_versions"), F.col("month_start"))
+    version = "try_element_at(month_versions, month_start)"
     return rows.select(
         "subscriber_id", "installation", "reading_date", "plan_id",
-        *[F.coalesce(version[t], F.col(t)).alias(t) for t in TERMS],
-        version.isNotNull().alias("from_history"))
+        *[F.expr(f"coalesce({version}.{t}, {t})").alias(t) for t in TERMS],
+        F.expr(f"{version} IS NOT NULL").alias("from_history"))
 
 
 def asof_plan_terms(tables: LedgerTables) -> DataFrame:
@@ -47,27 +47,22 @@ def asof_plan_terms(tables: LedgerTables) -> DataFrame:
     ``matches_month_rule`` compares the result with the month-only rule.
     """
     rows = reading_plan_rows(tables)
-    m = F.col("month_start")
-    asof_key = F.array_max(F.filter(F.map_keys(F.col("month_versions")), lambda k: k <= m))
-    asof = F.try_element_at(F.col("month_versions"), asof_key)
-    same_month = F.try_element_at(F.col("month_versions"), m)
-    asof_terms = {t: F.coalesce(asof[t], F.col(t)) for t in TERMS}
-    month_rule = {t: F.coalesce(same_month[t], F.col(t)) for t in TERMS}
-    matches = F.lit(True)
-    for t in TERMS:
-        matches = matches & asof_terms[t].eqNullSafe(month_rule[t])
+    asof_key = "array_max(filter(map_keys(month_versions), k -> k <= month_start))"
+    asof = f"try_element_at(month_versions, {asof_key})"
+    same_month = "try_element_at(month_versions, month_start)"
+    asof_terms = {t: f"coalesce({asof}.{t}, {t})" for t in TERMS}
+    matches = " AND ".join(f"({asof_terms[t]} <=> coalesce({same_month}.{t}, {t}))" for t in TERMS)
     return rows.select(
         "subscriber_id", "installation", "reading_date", "plan_id",
-        *[asof_terms[t].alias(t) for t in TERMS],
-        asof["changed_at"].alias("version_changed_at"),
-        matches.alias("matches_month_rule"))
+        *[F.expr(asof_terms[t]).alias(t) for t in TERMS],
+        F.expr(f"{asof}.changed_at").alias("version_changed_at"),
+        F.expr(matches).alias("matches_month_rule"))
 
 
 def monthly_delivery_gap(tables: LedgerTables, readings: DataFrame | None = None) -> DataFrame:
     """Energy received against the current allowance, per reading and subscriber."""
     rows = reading_plan_rows(tables, month_versions=False, readings=readings)
-    received = F.try_add(parse_kwh("offpeak_text"), parse_kwh("peak_text"))
-    return (rows.withColumn("received_kwh", received)
+    return (rows.withColumn("received_kwh", received_kwh())
             .select("subscriber_id", "installation", "reading_date", "month_start", "plan_id",
                     "contracted_kwh", "received_kwh",
                     delivery_gap("received_kwh", "contracted_kwh").alias("gap_kwh")))

@@ -21,7 +21,8 @@ def plant_monthly_delivery(spark: SparkSession, source: str) -> DataFrame:
 
 def partner_monthly_summary(spark: SparkSession, source: str) -> DataFrame:
     """Per sales partner and month: subscribers, energy, fees and mean achieved discount."""
-    return reports.partner_monthly_summary(statement_facts(spark, source))
+    tables = _tables(spark, source)
+    return reports.partner_monthly_summary(statement_facts(spark, tables), tables.partners)
 
 
 def utility_semester_discount(spark: SparkSession, source: str) -> DataFrame:

@@ -119,9 +119,8 @@ def _plant_generators(tables: LedgerTables, plant_id: int) -> DataFrame:
 
 
 def _generation_rows(generation: DataFrame) -> DataFrame:
-    d = F.col("reading_date")
-    return generation.select("generator", month_label(d).alias("month_label"),
-                             F.year(d).alias("reading_year"),
+    return generation.select("generator", month_label("reading_date").alias("month_label"),
+                             F.year("reading_date").alias("reading_year"),
                              F.col("offpeak_text").alias("generated_kwh_text"))
 
 
