@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterledger.functions import installation_key, month_start, normalized_name, received_kwh, tax_digits
-from meterledger.operators.statement import subscriber_dimension, tariff_keys
+from meterledger.operators.cleaning import add_calendar_buckets
+from meterledger.operators.statement import subscriber_dimension
 from meterledger.sources.tables import LedgerTables
 
 
@@ -133,7 +134,7 @@ def untariffed_readings(tables: LedgerTables) -> DataFrame:
     dim = subscriber_dimension(tables, month_terms=False)
     rows = (tables.readings.select("installation", "reading_date")
             .join(dim.select("installation", "subscriber_id", "utility_id"), "installation")
-            .withColumns(tariff_keys("reading_date")))
+            .transform(add_calendar_buckets))
     # tariffs: one row per utility and half-year, fixed by the calendar.
     t = F.broadcast(tables.tariffs.select("utility_id", F.col("tariff_year").alias("reading_year"),
                                           "tariff_semester").distinct())

@@ -21,41 +21,53 @@ tariff row drops its readings.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterledger.functions import (
-    applied_discount_pct,
-    delivery_gap,
-    installation_key,
-    month_start,
-    received_kwh,
-    semester,
-    semester_label,
-    unit_price,
+from meterledger.operators.cleaning import (
+    add_calendar_buckets,
+    add_received_kwh,
+    add_semester_label,
+    clean_readings,
+    derive_installations,
+)
+from meterledger.operators.filters import (
+    filter_from_year,
+    filter_installation_number,
+    filter_installations,
+    filter_plant,
+)
+from meterledger.operators.joins import (
+    join_month_history,
+    join_partner,
+    join_plan,
+    join_plants,
+    join_readings,
+    join_tariff,
+    override_allowance,
+)
+from meterledger.operators.measures import (
+    add_applied_discount,
+    add_delivery_gap,
+    add_unit_price,
+    resolve_plan_terms,
 )
-from meterledger.operators.history import TERMS, month_version_maps
 from meterledger.sources.tables import LedgerTables
 
 
 def subscriber_installations(subscribers: DataFrame, installations: Iterable[str] | None = None) -> DataFrame:
     """Subscribers with their derived installation; null installations match nothing."""
-    subs = (subscribers
-            .select("subscriber_id", installation_key("composite_key").alias("installation"),
-                    "tax_id", "subscriber_name", "plan_id", "partner_id")
+    subs = (derive_installations(subscribers)
+            .select("subscriber_id", "installation", "tax_id", "subscriber_name", "plan_id", "partner_id")
             .where(F.col("installation").isNotNull()))
-    if installations is not None:
-        subs = subs.where(F.col("installation").isin(list(installations)))
-    return subs
+    return filter_installations(subs, installations)
 
 
 def subscriber_plans(tables: LedgerTables, installations: Iterable[str] | None = None) -> DataFrame:
     """Subscribers joined to their current plan (inner)."""
-    plans = tables.plans.select("plan_id", *TERMS)
-    return subscriber_installations(tables.subscribers, installations).join(plans, "plan_id")
+    return join_plan(subscriber_installations(tables.subscribers, installations), tables.plans)
 
 
 def subscriber_dimension(tables: LedgerTables, *, plant: str | DataFrame | None = None,
@@ -64,105 +76,47 @@ def subscriber_dimension(tables: LedgerTables, *, plant: str | DataFrame | None
                          partner: bool = True) -> DataFrame:
     """One row per subscriber x plant link, with everything a statement needs
     except the reading and the tariff."""
-    dim = subscriber_plans(tables, installations)
-    links = tables.plant_links.select("subscriber_id", "plant_id")
-    plants = tables.plants.select("plant_id", "plant_name", "utility_id")
-    if isinstance(plant, DataFrame):
-        plants = plants.join(plant.select("plant_name"), "plant_name", "left_semi")
-    elif plant is not None:
-        plants = plants.where(F.col("plant_name") == F.lit(plant))
-    dim = dim.join(links, "subscriber_id").join(plants, "plant_id")
+    plants = filter_plant(tables.plants, plant)
+    dim = join_plants(subscriber_plans(tables, installations), tables.plant_links, plants)
     if partner:
-        # partners is a fixed list of sales partners (tens of rows).
-        partners = F.broadcast(tables.partners.select("partner_id", "partner_name"))
-        dim = dim.join(partners, "partner_id")
+        dim = join_partner(dim, tables.partners)
     if month_terms:
-        dim = dim.join(month_version_maps(tables.plan_history), "plan_id", "left")
+        dim = join_month_history(dim, tables.plan_history)
     if overrides:
-        dim = dim.join(tables.allowance_overrides.select("subscriber_id", "override_kwh"),
-                       "subscriber_id", "left")
+        dim = override_allowance(dim, tables.allowance_overrides)
     return dim
 
 
-def readings_from(readings: DataFrame, from_year: int | None = None,
-                  number: int | None = None) -> DataFrame:
-    """Readings restricted by year (a date bound, so it reaches the Parquet
-    scan) and, optionally, by an all-digit installation equal to a number."""
-    if from_year is not None:
-        readings = readings.where(F.col("reading_date") >= F.lit(dt.date(from_year, 1, 1)))
-    if number is not None:
-        inst = F.col("installation")
-        readings = readings.where(inst.rlike(r"^[0-9]+$")
-                                  & (inst.try_cast("decimal(38,0)") == F.lit(number).cast("decimal(38,0)")))
-    return readings
-
-
-def tariff_keys(reading_date: str) -> dict[str, Column]:
-    """Year and half-year of a reading date, the keys of its tariff."""
-    return {"reading_year": F.year(reading_date), "tariff_semester": semester(reading_date)}
-
-
-def join_tariffs(rows: DataFrame, tariffs: DataFrame) -> DataFrame:
-    """Inner join to the tariff of the plant's utility and the reading's half-year.
-
-    Tariffs hold one row per utility and half-year, a table whose size is
-    fixed by the calendar, so it is broadcast.
-    """
-    t = F.broadcast(tariffs.select(F.col("utility_id").alias("t_utility_id"),
-                                   "tariff_year", F.col("tariff_semester").alias("t_semester"),
-                                   "tariff"))
-    cond = ((rows["utility_id"] == t["t_utility_id"])
-            & (rows["reading_year"] == t["tariff_year"])
-            & (rows["tariff_semester"] == t["t_semester"]))
-    return rows.join(t, cond, "inner").drop("t_utility_id", "tariff_year", "t_semester")
-
-
 def statement_rows(tables: LedgerTables, *, terms: str = "month", from_year: int | None = None,
                    plant: str | DataFrame | None = None,
-                   installations: Iterable[str] | None = None, number: int | None = None, overrides: bool = False,
-                   readings: DataFrame | None = None) -> DataFrame:
+                   installations: Iterable[str] | None = None, number: int | None = None,
+                   overrides: bool = False, readings: DataFrame | None = None) -> DataFrame:
     """Wide statement rows with every id, term, measure and label.
 
     ``terms="month"`` applies the plan version recorded in the reading's own
     month, per term, falling back to the current plan; ``terms="current"``
     uses current terms only.  ``overrides=True`` measures the delivery gap
     against ``allowance_overrides`` where one exists (gap only).  ``plant``
-    is an exact plant name, or a DataFrame of names to keep.
+    is an exact plant name, or a DataFrame of names to keep.  ``readings``
+    replaces the readings table (for example with a stream).
     """
     if terms not in ("month", "current"):
         raise ValueError("terms must be 'month' or 'current'")
     dim = subscriber_dimension(tables, plant=plant, installations=installations,
                                month_terms=(terms == "month"), overrides=overrides)
-    src = readings if readings is not None else tables.readings
-    src = readings_from(src, from_year, number).select(
-        "installation", "reading_date", "offpeak_text", "peak_text", "loaded_at")
-    rows = src.join(dim, "installation").withColumns(tariff_keys("reading_date"))
-    rows = join_tariffs(rows, tables.tariffs)
-
+    src = (readings if readings is not None else tables.readings)
+    src = (filter_installation_number(filter_from_year(src, from_year), number)
+           .select("installation", "reading_date", "offpeak_text", "peak_text", "loaded_at"))
+    rows = join_tariff(add_calendar_buckets(join_readings(dim, src)), tables.tariffs)
     if terms == "month":
-        version = "try_element_at(month_versions, trunc(reading_date, 'MM'))"
-        resolved = {t: F.expr(f"coalesce({version}.{t}, {t})") for t in TERMS}
-        from_history = F.expr(f"{version} IS NOT NULL")
+        rows = resolve_plan_terms(rows)
     else:
-        resolved = {t: F.col(t) for t in TERMS}
-        from_history = F.lit(False)
-    rows = rows.select(
-        "subscriber_id", "plant_id", "plant_name", "utility_id", "partner_id", "partner_name",
-        "installation", "tax_id", "subscriber_name", "reading_date", "loaded_at",
-        month_start("reading_date").alias("month_start"), "reading_year", "tariff_semester",
-        semester_label("reading_date").alias("semester_label"),
-        "plan_id", "tariff",
-        *[resolved[t].alias(t) for t in TERMS],
-        from_history.alias("from_history"),
-        received_kwh().alias("received_kwh"),
-        (F.col("override_kwh") if overrides else F.expr("CAST(NULL AS INT)")).alias("override_kwh"),
-    )
-    return rows.select(
-        "*",
-        unit_price("monthly_fee", "contracted_kwh").alias("unit_price"),
-        applied_discount_pct("monthly_fee", "contracted_kwh", "tariff").alias("applied_discount_pct"),
-        delivery_gap("received_kwh", "coalesce(override_kwh, contracted_kwh)").alias("gap_kwh"),
-    )
+        rows = rows.withColumn("from_history", F.lit(False))
+    if not overrides:
+        rows = rows.withColumn("override_kwh", F.expr("CAST(NULL AS INT)"))
+    rows = (rows.transform(clean_readings).transform(add_received_kwh).transform(add_semester_label)
+            .transform(add_unit_price).transform(add_applied_discount))
+    return add_delivery_gap(rows, allowance="coalesce(override_kwh, contracted_kwh)")
 
 
 # Output columns of the two statements, in order.
