@@ -9,6 +9,8 @@ Examples::
     python -m meterledger statement-stream --source data/ --landing landing/ \\
         --output out/stream --checkpoint ckpt/stream
     python -m meterledger run --source data/ --query plant_monthly_delivery --output out/pmd
+    python -m meterledger run --source data/ --facts out/facts --query partner_monthly_summary \
+        --output out/partners
 """
 
 from __future__ import annotations
@@ -60,6 +62,7 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--checkpoint")
     p.add_argument("--model")
     p.add_argument("--query")
+    p.add_argument("--facts", help="statement-facts table written by the statement-facts job")
     a = p.parse_args(argv)
     spark = build_session(f"meterledger-{a.job}")
     result: object = a.output
@@ -96,7 +99,8 @@ def main(argv: list[str] | None = None) -> None:
     elif a.job == "readings-validation-stream":
         streams.readings_stream_validation(spark, a.landing, a.output, a.checkpoint).awaitTermination()
     elif a.job == "run":
-        write_rows(_find(a.query)(spark, a.source), a.output)
+        extra = {"facts": a.facts} if a.facts else {}
+        write_rows(_find(a.query)(spark, a.source, **extra), a.output)
     else:
         raise SystemExit(f"unknown job {a.job!r}")
     print(json.dumps({"job": a.job, "result": result}))

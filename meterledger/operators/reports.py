@@ -19,6 +19,15 @@ def _sum_or_null(col: str):
     return F.sum(col)
 
 
+def _exact_mean(col: str):
+    """Mean of the non-null decimals, summed exactly and divided once.
+
+    Averaging doubles depends on the order rows meet, so repeated runs could
+    differ in the last bits; the exact sum makes the mean reproducible.
+    """
+    return F.try_divide(F.sum(col), F.count(col)).cast("double")
+
+
 def plant_monthly_delivery(facts: DataFrame) -> DataFrame:
     """Per plant and month: subscribers served, energy credited and contracted, gap and fees."""
     return (facts.groupBy("plant_id", "month_start")
@@ -41,7 +50,7 @@ def partner_monthly_summary(facts: DataFrame, partners: DataFrame) -> DataFrame:
               .agg(F.count_distinct("subscriber_id").alias("subscribers"),
                    _sum_or_null("received_kwh").alias("received_kwh"),
                    F.sum("monthly_fee").cast("decimal(25,2)").alias("fees"),
-                   F.avg(F.col("applied_discount_pct").cast("double")).alias("mean_applied_discount")))
+                   _exact_mean("applied_discount_pct").alias("mean_applied_discount")))
     names = F.broadcast(partners.select("partner_id", "partner_name"))
     return (totals.join(names, "partner_id", "left")
             .select("partner_id", "partner_name", "month_start", "subscribers", "received_kwh",
@@ -55,7 +64,7 @@ def utility_semester_discount(facts: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("statement_rows"),
                  F.count_if(d.isNull()).alias("null_discount"),
                  F.count_if((d == 0) & (F.col("tariff") != 0)).alias("floored"),
-                 F.avg(d.cast("double")).alias("mean_discount"),
+                 _exact_mean("applied_discount_pct").alias("mean_discount"),
                  F.max(d).alias("max_discount")))
 
 

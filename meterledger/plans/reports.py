@@ -9,64 +9,77 @@ from meterledger.functions import installation_key, tax_digits
 from meterledger.operators import graph, quality, readings as rd, reports, sketches, timeseries
 from meterledger.operators.cleaning import parsed_readings as parse_readings
 from meterledger.operators.terms import monthly_delivery_gap as delivery_gap_rows
+from meterledger.operators.statement import FACT_COLUMNS
 from meterledger.plans.statements import _tables, statement_facts
 
 
 # --- over statement facts -------------------------------------------------
+#
+# Each report takes an optional ``facts`` location: a statement-facts table
+# written once by ``write_statement_facts`` (partitioned by month).  Reports
+# then read that table, pruned to the months and columns they need, instead
+# of rebuilding the statement from the raw tables.
 
-def plant_monthly_delivery(spark: SparkSession, source: str) -> DataFrame:
+def _facts(spark: SparkSession, source: str, facts: str | None = None) -> DataFrame:
+    if facts is not None:
+        # The month partition column comes back last; restore the declared order.
+        return spark.read.parquet(facts).select(*FACT_COLUMNS)
+    return statement_facts(spark, source)
+
+
+def plant_monthly_delivery(spark: SparkSession, source: str, facts: str | None = None) -> DataFrame:
     """Per plant and month: subscribers, energy credited and contracted, gap and fees."""
-    return reports.plant_monthly_delivery(statement_facts(spark, source))
+    return reports.plant_monthly_delivery(_facts(spark, source, facts))
 
 
-def partner_monthly_summary(spark: SparkSession, source: str) -> DataFrame:
+def partner_monthly_summary(spark: SparkSession, source: str, facts: str | None = None) -> DataFrame:
     """Per sales partner and month: subscribers, energy, fees and mean achieved discount."""
     tables = _tables(spark, source)
-    return reports.partner_monthly_summary(statement_facts(spark, tables), tables.partners)
+    return reports.partner_monthly_summary(_facts(spark, tables, facts), tables.partners)
 
 
-def utility_semester_discount(spark: SparkSession, source: str) -> DataFrame:
+def utility_semester_discount(spark: SparkSession, source: str, facts: str | None = None) -> DataFrame:
     """Per utility and half-year: how often and by how much plans beat the tariff."""
-    return reports.utility_semester_discount(statement_facts(spark, source))
+    return reports.utility_semester_discount(_facts(spark, source, facts))
 
 
-def top_shortfall_subscribers(spark: SparkSession, source: str, top: int = 10) -> DataFrame:
+def top_shortfall_subscribers(spark: SparkSession, source: str, top: int = 10, facts: str | None = None) -> DataFrame:
     """Per plant and year, the subscribers who received least against contract."""
-    return reports.top_shortfall_subscribers(statement_facts(spark, source), top)
+    return reports.top_shortfall_subscribers(_facts(spark, source, facts), top)
 
 
-def statement_rollup(spark: SparkSession, source: str, from_year: int = 2023) -> DataFrame:
+def statement_rollup(spark: SparkSession, source: str, from_year: int = 2023, facts: str | None = None) -> DataFrame:
     """Energy and fee totals by partner, plant and half-year with subtotals."""
-    facts = statement_facts(spark, source).withColumn("semester_label", F.concat(
+    rows = _facts(spark, source, facts).withColumn("semester_label", F.concat(
         F.lit("Semestre_"), F.col("tariff_semester").cast("string"), F.lit("_"),
         F.col("reading_year").cast("string")))
-    return reports.statement_rollup(facts, from_year)
+    return reports.statement_rollup(rows, from_year)
 
 
-def approx_installations_per_plant_month(spark: SparkSession, source: str) -> DataFrame:
+def approx_installations_per_plant_month(spark: SparkSession, source: str, facts: str | None = None) -> DataFrame:
     """Approximate distinct installations credited per plant and month."""
-    return sketches.approx_installations_per_plant_month(statement_facts(spark, source))
+    return sketches.approx_installations_per_plant_month(_facts(spark, source, facts))
 
 
-def approx_received_quantiles(spark: SparkSession, source: str) -> DataFrame:
+def approx_received_quantiles(spark: SparkSession, source: str, facts: str | None = None) -> DataFrame:
     """Approximate percentiles of monthly credited energy per plant and year."""
-    return sketches.approx_received_quantiles(statement_facts(spark, source))
+    return sketches.approx_received_quantiles(_facts(spark, source, facts))
 
 
-def approx_discount_quantiles(spark: SparkSession, source: str) -> DataFrame:
+def approx_discount_quantiles(spark: SparkSession, source: str, facts: str | None = None) -> DataFrame:
     """Approximate quartiles of achieved discount per utility and half-year."""
-    return sketches.approx_discount_quantiles(statement_facts(spark, source))
+    return sketches.approx_discount_quantiles(_facts(spark, source, facts))
 
 
-def statement_sample(spark: SparkSession, source: str, seed: int = 42) -> DataFrame:
+def statement_sample(spark: SparkSession, source: str, seed: int = 42, facts: str | None = None) -> DataFrame:
     """Reproducible one-percent sample of statement rows."""
-    return sketches.statement_sample(statement_facts(spark, source), seed=seed)
+    return sketches.statement_sample(_facts(spark, source, facts), seed=seed)
 
 
-def generation_vs_credits(spark: SparkSession, source: str) -> DataFrame:
+def generation_vs_credits(spark: SparkSession, source: str, facts: str | None = None) -> DataFrame:
     """Per plant and month: generator output against energy credited to subscribers."""
     tables = _tables(spark, source)
-    return reports.generation_vs_credits(statement_facts(spark, tables),
+    return reports.generation_vs_credits(_facts(spark, tables, facts),
                                          rd.generation_current(tables.generation), tables.plants)
 
 

@@ -1,20 +1,23 @@
-"""Order-insensitive comparison of result rows from Spark and DuckDB."""
+"""Order-insensitive comparison of result rows from Spark and DuckDB.
+
+Exact values (integers, decimals, text, dates) must match exactly; floating
+point values match within a small relative tolerance, since two engines may
+add the same numbers in different orders.
+"""
 
 from __future__ import annotations
 
 import datetime as dt
 import decimal
 import math
-from collections import Counter
+from collections import Counter, defaultdict
+
+TOLERANCE = 1e-9
 
 
 def _norm(v):
     if v is None:
         return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6)
     if isinstance(v, decimal.Decimal):
         return str(v.normalize()) if v != 0 else "0"
     if isinstance(v, dt.datetime):
@@ -23,13 +26,47 @@ def _norm(v):
         return v.isoformat()
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
-    if isinstance(v, bool):
-        return bool(v)
     return v
 
 
+def _split(row):
+    exact, floats = [], []
+    for v in row:
+        if isinstance(v, float):
+            exact.append("<float>")
+            floats.append(v)
+        else:
+            exact.append(_norm(v))
+    return tuple(exact), floats
+
+
 def as_multiset(rows) -> Counter:
-    return Counter(tuple(_norm(v) for v in row) for row in rows)
+    """Exact parts of the rows, counted (floats replaced by a placeholder)."""
+    return Counter(_split(row)[0] for row in rows)
+
+
+def _close(a: float, b: float) -> bool:
+    if math.isnan(a) or math.isnan(b):
+        return math.isnan(a) and math.isnan(b)
+    return math.isclose(a, b, rel_tol=TOLERANCE, abs_tol=TOLERANCE)
+
+
+def same_rows(left, right) -> bool:
+    """True when both sides hold the same rows, floats within the tolerance."""
+    if as_multiset(left) != as_multiset(right):
+        return False
+    groups = defaultdict(lambda: ([], []))
+    for row in left:
+        key, floats = _split(row)
+        groups[key][0].append(floats)
+    for row in right:
+        key, floats = _split(row)
+        groups[key][1].append(floats)
+    for a, b in groups.values():
+        for fa, fb in zip(sorted(a), sorted(b)):
+            if not all(_close(x, y) for x, y in zip(fa, fb)):
+                return False
+    return True
 
 
 def diff(left, right, limit: int = 5) -> str:

@@ -64,3 +64,15 @@ def test_documents_one_per_line(spark, tiny_dir):
     single = f"{_fresh()}/doc"
     jobs.write_plant_document(spark, tiny_dir, single)
     assert len(spark.read.text(single).collect()) == 1
+
+
+def test_reports_over_a_written_facts_table(spark, tiny_dir):
+    out = f"{_fresh()}/facts"
+    jobs.write_statement_facts(spark, tiny_dir, out)
+    for report in (R.plant_monthly_delivery, R.partner_monthly_summary, R.statement_rollup,
+                   R.utility_semester_discount):
+        from_table = report(spark, tiny_dir, facts=out)
+        rebuilt = report(spark, tiny_dir)
+        assert from_table.exceptAll(rebuilt).count() == 0 and rebuilt.exceptAll(from_table).count() == 0
+    sampled = R.statement_sample(spark, tiny_dir, facts=out)
+    assert sampled.exceptAll(R.statement_sample(spark, tiny_dir)).count() == 0

@@ -10,7 +10,7 @@ import pytest
 
 from meterledger.plans import reports, statements
 from meterledger.sources.tables import TABLE_NAMES
-from tests.compare import as_multiset, diff
+from tests.compare import diff, same_rows
 
 SQL_DIR = os.path.join(os.path.dirname(statements.__file__), "sql")
 NAMES = sorted(f[:-4] for f in os.listdir(SQL_DIR) if f.endswith(".sql"))
@@ -39,4 +39,4 @@ def test_job_matches_sql(name, spark, small_dir, duck):
     df = _job(name)(spark, small_dir)
     got = df.collect()
     assert len(df.columns) == len(duck.sql(sql).columns)
-    assert as_multiset(got) == as_multiset(expected), diff(got, expected)
+    assert same_rows(got, expected), diff(got, expected)
