@@ -90,7 +90,8 @@ def subscriber_dimension(tables: LedgerTables, *, plant: str | DataFrame | None
 def statement_rows(tables: LedgerTables, *, terms: str = "month", from_year: int | None = None,
                    plant: str | DataFrame | None = None,
                    installations: Iterable[str] | None = None, number: int | None = None,
-                   overrides: bool = False, readings: DataFrame | None = None) -> DataFrame:
+                   overrides: bool = False, readings: DataFrame | None = None,
+                   dimension: DataFrame | None = None) -> DataFrame:
     """Wide statement rows with every id, term, measure and label.
 
     ``terms="month"`` applies the plan version recorded in the reading's own
@@ -98,12 +99,15 @@ def statement_rows(tables: LedgerTables, *, terms: str = "month", from_year: int
     uses current terms only.  ``overrides=True`` measures the delivery gap
     against ``allowance_overrides`` where one exists (gap only).  ``plant``
     is an exact plant name, or a DataFrame of names to keep.  ``readings``
-    replaces the readings table (for example with a stream).
+    replaces the readings table (for example with a stream); ``dimension``
+    is a prebuilt ``subscriber_dimension`` with the same options, for jobs
+    that build it once and reuse it.
     """
     if terms not in ("month", "current"):
         raise ValueError("terms must be 'month' or 'current'")
-    dim = subscriber_dimension(tables, plant=plant, installations=installations,
-                               month_terms=(terms == "month"), overrides=overrides)
+    dim = dimension if dimension is not None else subscriber_dimension(
+        tables, plant=plant, installations=installations,
+        month_terms=(terms == "month"), overrides=overrides)
     src = (readings if readings is not None else tables.readings)
     src = (filter_installation_number(filter_from_year(src, from_year), number)
            .select("installation", "reading_date", "offpeak_text", "peak_text", "loaded_at"))

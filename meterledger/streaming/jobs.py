@@ -36,7 +36,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meterledger.functions import month_start, parse_kwh
 from meterledger.operators import readings as rd
-from meterledger.operators.statement import statement_rows
+from meterledger.operators.statement import statement_rows, subscriber_dimension
+from meterledger.sources.sinks import checkpoint_root
 from meterledger.sources.tables import SCHEMAS, LedgerTables
 
 STREAM_FACT_COLUMNS = (
@@ -64,8 +65,16 @@ def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
 # --- row outputs -------------------------------------------------------------
 
 def stream_facts(tables: LedgerTables, stream: DataFrame, from_year: int = 2022) -> DataFrame:
-    """Statement rows of each arriving reading (static subscriber, plan and tariff tables)."""
-    return statement_rows(tables, terms="month", from_year=from_year, readings=stream)
+    """Statement rows of each arriving reading (static subscriber, plan and tariff tables).
+
+    The subscriber dimension (subscribers, plans, links, plants, partners and
+    month versions) is built once when the stream starts and checkpointed to
+    the shared checkpoint folder, so micro-batches join it instead of
+    rebuilding it from the static tables every time.
+    """
+    checkpoint_root(stream.sparkSession)
+    dim = subscriber_dimension(tables).checkpoint(eager=True)
+    return statement_rows(tables, terms="month", from_year=from_year, readings=stream, dimension=dim)
 
 
 def statement_stream(spark: SparkSession, source: str, landing: str, output: str, checkpoint: str,
