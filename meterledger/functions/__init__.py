@@ -8,6 +8,7 @@ which keeps planning fast for jobs with many derived columns.
 """
 
 from meterledger.functions.calendar import (
+    month_index,
     month_label,
     month_start,
     next_month_start,
@@ -20,6 +21,6 @@ from meterledger.functions.money import applied_discount_pct, delivery_gap, unit
 
 __all__ = [
     "installation_key", "tax_digits", "normalized_name", "parse_kwh", "kwh_sql", "received_kwh",
-    "month_start", "next_month_start", "semester", "semester_label", "month_label",
+    "month_start", "month_index", "next_month_start", "semester", "semester_label", "month_label",
     "unit_price", "applied_discount_pct", "delivery_gap",
 ]

@@ -38,6 +38,12 @@ def semester_label(date: str) -> Column:
                   f"CAST(year({d}) AS STRING))")
 
 
+def month_index(date: str) -> Column:
+    """Months since year 0 (``year * 12 + month - 1``), for calendar-distance windows."""
+    d = operand(date)
+    return F.expr(f"year({d}) * 12 + month({d}) - 1")
+
+
 def month_label(date: str) -> Column:
     """Label such as ``2023-03``."""
     return F.expr(f"date_format({operand(date)}, 'yyyy-MM')")

@@ -38,8 +38,3 @@ def parse_kwh(text: str) -> Column:
 def received_kwh(offpeak: str = "offpeak_text", peak: str = "peak_text") -> Column:
     """Off-peak plus peak whole kWh; null when either text is invalid."""
     return F.expr(f"try_add({kwh_sql(offpeak)}, {kwh_sql(peak)})")
-
-
-def kwh_is_valid(text: str) -> Column:
-    """True when ``parse_kwh`` gives a value for the text."""
-    return F.expr(f"({kwh_sql(text)}) IS NOT NULL")

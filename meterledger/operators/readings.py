@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterledger.functions import month_start, parse_kwh, received_kwh
+from meterledger.functions import month_start, next_month_start, parse_kwh, received_kwh
 
 # Order of the current reading: later load wins, then the other columns.
 READING_ORDER = ("loaded_at", "reading_date", "offpeak_text", "peak_text", "source_file")
@@ -89,8 +89,7 @@ def generation_quarantine(generation: DataFrame) -> DataFrame:
 
 def days_late(reading_date: str = "reading_date", loaded_at: str = "loaded_at") -> Column:
     """Days from the first day of the month after the reading's month to the load date."""
-    return F.datediff(F.to_date(F.col(loaded_at)),
-                      F.add_months(F.trunc(F.col(reading_date), "month"), 1)).cast("int")
+    return F.datediff(F.to_date(F.col(loaded_at)), next_month_start(reading_date)).cast("int")
 
 
 def late_readings(readings: DataFrame, days: int = 60) -> DataFrame:

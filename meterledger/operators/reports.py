@@ -13,6 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterledger.functions import month_index
+
 
 def _sum_or_null(col: str):
     """Sum ignoring nulls; null when every value is null (Spark's ``sum``)."""
@@ -90,10 +92,6 @@ def subscriber_yearly_balance(gaps: DataFrame) -> DataFrame:
                  F.count_if(F.col("gap_kwh") < 0).alias("shortfall_months")))
 
 
-def _month_index(col: str = "month_start"):
-    return F.year(col) * 12 + F.month(col)
-
-
 def chronic_shortfall(gaps: DataFrame, min_months: int = 3) -> DataFrame:
     """Runs of at least ``min_months`` consecutive months with a negative monthly gap.
 
@@ -102,7 +100,7 @@ def chronic_shortfall(gaps: DataFrame, min_months: int = 3) -> DataFrame:
     """
     neg = monthly_gaps(gaps).where(F.col("gap_kwh") < 0)
     w = Window.partitionBy("subscriber_id").orderBy("month_start")
-    runs = neg.withColumn("run", _month_index() - F.row_number().over(w))
+    runs = neg.withColumn("run", month_index("month_start") - F.row_number().over(w))
     return (runs.groupBy("subscriber_id", "run")
             .agg(F.min("month_start").alias("run_start"), F.max("month_start").alias("run_end"),
                  F.count(F.lit(1)).cast("int").alias("months"), F.sum("gap_kwh").alias("total_gap"))

@@ -9,10 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def month_index(col: str = "month_start"):
-    """Months since year 0, for calendar-distance window frames."""
-    return F.year(col) * 12 + F.month(col) - 1
+from meterledger.functions import month_index
 
 
 def rolling_received_3m(monthly: DataFrame) -> DataFrame:
@@ -22,7 +19,7 @@ def rolling_received_3m(monthly: DataFrame) -> DataFrame:
     The frame is a calendar range (this month and the two before), so a
     missing month is not replaced by an older one.
     """
-    w = Window.partitionBy("installation").orderBy(month_index()).rangeBetween(-2, 0)
+    w = Window.partitionBy("installation").orderBy(month_index("month_start")).rangeBetween(-2, 0)
     return monthly.select(
         "installation", "month_start", "received_kwh",
         F.avg(F.col("received_kwh").cast("double")).over(w).alias("avg_3m"),
@@ -49,7 +46,7 @@ def reading_outliers(monthly: DataFrame, factor: float = 3.0, floor_kwh: int = 1
 
 def generation_yoy(current_generation: DataFrame) -> DataFrame:
     """Year-over-year change of each generator's monthly output."""
-    w = Window.partitionBy("generator").orderBy(month_index()).rangeBetween(-12, -12)
+    w = Window.partitionBy("generator").orderBy(month_index("month_start")).rangeBetween(-12, -12)
     prior = F.first("generated_kwh").over(w)
     rows = current_generation.select("generator", "month_start", "generated_kwh",
                                      prior.alias("prior_year_kwh"))
