@@ -13,17 +13,24 @@ from pyspark.sql import functions as F
 from meterledger.functions._sql import operand
 
 
-def kwh_sql(text: str) -> str:
+def kwh_sql(text: str, strict: bool = False) -> str:
     """SQL text of ``parse_kwh``."""
     whole = f"trim(substring_index(replace(coalesce({operand(text)}, '0'), '.', ''), ',', 1))"
+    if strict:
+        # The cast raises when the digits exceed 64 bits; junk raises below.
+        value = f"CAST({whole} AS BIGINT)"
+        other = f"raise_error(concat('invalid kWh text: ', coalesce({operand(text)}, 'NULL')))"
+    else:
+        value = f"try_cast({whole} AS BIGINT)"
+        other = "NULL"
     # The common case (a signed run of digits) is tested first, so most
     # values cost one pattern match.
-    return (f"CASE WHEN {whole} RLIKE '^[+-]?[0-9]+$' THEN try_cast({whole} AS BIGINT) "
+    return (f"CAST(CASE WHEN {whole} RLIKE '^[+-]?[0-9]+$' THEN {value} "
             f"WHEN {whole} RLIKE '^[+-]?$' THEN CAST(0 AS BIGINT) "
-            f"ELSE CAST(NULL AS BIGINT) END")
+            f"ELSE {other} END AS BIGINT)")
 
 
-def parse_kwh(text: str) -> Column:
+def parse_kwh(text: str, strict: bool = False) -> Column:
     """Whole kWh spelled by a pt-BR text, as BIGINT.
 
     Null counts as ``'0'``; every ``.`` is removed; what precedes the first
@@ -31,8 +38,9 @@ def parse_kwh(text: str) -> Column:
     optionally signed run of ASCII digits is its value; anything else, or a
     value beyond 64 bits, is null.  ``'1.234,56'`` is 1234, ``'12.5'`` is
     125, ``'-1.234,9'`` is -1234, ``',5'`` is 0, ``'N/D'`` is null.
+    With ``strict=True`` invalid text fails the job instead, naming the text.
     """
-    return F.expr(kwh_sql(text))
+    return F.expr(kwh_sql(text, strict))
 
 
 def received_kwh(offpeak: str = "offpeak_text", peak: str = "peak_text") -> Column:

@@ -25,9 +25,14 @@ def installation_keys(subscribers: DataFrame) -> DataFrame:
     return derive_installations(subscribers).select("subscriber_id", "composite_key", "installation")
 
 
-def clean_readings(readings: DataFrame, offpeak: str = "offpeak_text", peak: str = "peak_text") -> DataFrame:
-    """Add ``offpeak_kwh`` and ``peak_kwh``: whole kWh of the two pt-BR texts (null when invalid)."""
-    return readings.withColumns({"offpeak_kwh": parse_kwh(offpeak), "peak_kwh": parse_kwh(peak)})
+def clean_readings(readings: DataFrame, offpeak: str = "offpeak_text", peak: str = "peak_text",
+                   strict: bool = False) -> DataFrame:
+    """Add ``offpeak_kwh`` and ``peak_kwh``: whole kWh of the two pt-BR texts.
+
+    Invalid text gives null; with ``strict`` it fails the job, naming the text.
+    """
+    return readings.withColumns({"offpeak_kwh": parse_kwh(offpeak, strict),
+                                 "peak_kwh": parse_kwh(peak, strict)})
 
 
 def add_received_kwh(readings: DataFrame) -> DataFrame:

@@ -29,15 +29,18 @@ def resolve_plan_terms(df: DataFrame) -> DataFrame:
     return df.withColumns(cols)
 
 
-def add_unit_price(df: DataFrame) -> DataFrame:
-    """``unit_price``: fee per contracted kWh, exact, half away from zero to 2 places."""
-    return df.withColumn("unit_price", unit_price("monthly_fee", "contracted_kwh"))
+def add_unit_price(df: DataFrame, strict: bool = False) -> DataFrame:
+    """``unit_price``: fee per contracted kWh, exact, half away from zero to 2 places.
+
+    A zero allowance gives null; with ``strict`` it fails the job.
+    """
+    return df.withColumn("unit_price", unit_price("monthly_fee", "contracted_kwh", strict))
 
 
-def add_applied_discount(df: DataFrame) -> DataFrame:
+def add_applied_discount(df: DataFrame, strict: bool = False) -> DataFrame:
     """``applied_discount_pct``: discount against the row's tariff on the unrounded price."""
     return df.withColumn("applied_discount_pct",
-                         applied_discount_pct("monthly_fee", "contracted_kwh", "tariff"))
+                         applied_discount_pct("monthly_fee", "contracted_kwh", "tariff", strict))
 
 
 def add_delivery_gap(df: DataFrame, allowance: str = "contracted_kwh") -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from meterledger.functions import (
@@ -65,6 +66,18 @@ def test_price_and_discount(spark, fee, kwh, tariff, price, discount):
     assert got.d == (Decimal(discount) if discount else None)
 
 
+def test_strict_mode_fails_on_bad_input(spark):
+    ok = spark.createDataFrame([("1.234,56",), (None,), (",5",)], "t STRING")
+    assert [r.v for r in ok.select(parse_kwh("t", strict=True).alias("v")).collect()] == [1234, 0, 0]
+    bad = spark.createDataFrame([("N/D",)], "t STRING")
+    with pytest.raises(PySparkException):
+        bad.select(parse_kwh("t", strict=True)).collect()
+    zero = spark.createDataFrame([(Decimal("800.00"), 0)], "fee DECIMAL(15,2), kwh INT")
+    assert zero.select(unit_price("fee", "kwh").alias("p")).first().p is None
+    with pytest.raises(PySparkException):
+        zero.select(unit_price("fee", "kwh", strict=True)).collect()
+
+
 def test_labels_and_tax_digits(spark):
     df = spark.createDataFrame([("2023-03-01", "123.456.789-01"), ("2024-07-15", None)],
                                "d STRING, t STRING").withColumn("d", F.to_date("d"))
