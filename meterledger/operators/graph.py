@@ -18,19 +18,20 @@ from pyspark.sql import functions as F
 from meterledger.sources.sinks import checkpoint_root
 
 
-def connected_components(nodes: DataFrame, memberships: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(nodes: DataFrame, memberships: DataFrame) -> DataFrame:
     """Smallest node id reachable from each node.
 
     ``nodes`` has a ``node`` column; ``memberships`` has ``node`` and ``key``
     (a node belongs to a key; nodes sharing a key are linked).  Returns
-    ``node``, ``component``.
+    ``node``, ``component``.  Rounds repeat until no label changes, so the
+    result is exact whatever the diameter of the graph.
     """
     spark = nodes.sparkSession
     checkpoint_root(spark)
     edges = memberships.select("node", "key").where(F.col("key").isNotNull()).distinct()
     edges = edges.checkpoint()
     labels = nodes.select("node").distinct().select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         key_label = (edges.join(labels, "node")
                      .groupBy("key").agg(F.min("label").alias("key_label")))
         reached = (edges.join(key_label, "key")

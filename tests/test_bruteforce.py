@@ -330,3 +330,15 @@ def test_missing_reading_months(spark, small_dir):
             m = _next_month(m)
     got = {tuple(r) for r in R.missing_reading_months(spark, small_dir).collect()}
     assert got == want
+
+
+def test_connected_components_on_a_long_chain(spark):
+    from meterledger.operators.graph import connected_components
+    # Node i shares key i with node i + 1: one chain, labels must travel its length.
+    n = 80
+    nodes = spark.range(n).selectExpr("id AS node")
+    keys = (spark.range(n - 1).selectExpr("id AS node", "CAST(id AS STRING) AS key")
+            .unionByName(spark.range(n - 1).selectExpr("id + 1 AS node", "CAST(id AS STRING) AS key")))
+    isolated = spark.range(n, n + 3).selectExpr("id AS node")
+    got = {r.node: r.component for r in connected_components(nodes.unionByName(isolated), keys).collect()}
+    assert got == {**{i: 0 for i in range(n)}, **{i: i for i in range(n, n + 3)}}
