@@ -21,9 +21,26 @@ def join_readings(subscribers: DataFrame, readings: DataFrame) -> DataFrame:
     return readings.join(subscribers, "installation")
 
 
+def plan_terms(plans: DataFrame, plan_history: DataFrame | None = None) -> DataFrame:
+    """Current terms of each plan, with its map of month versions when a history is given.
+
+    Both sides are keyed by plan, so the map joins the plans before the
+    plans meet the subscribers: one shuffle on ``plan_id`` serves both.
+    """
+    terms = plans.select("plan_id", *TERMS)
+    if plan_history is not None:
+        terms = terms.join(month_version_maps(plan_history), "plan_id", "left")
+    return terms
+
+
 def join_plan(df: DataFrame, plans: DataFrame) -> DataFrame:
-    """Current plan terms of each row's plan (inner: a missing plan drops the row)."""
-    return df.join(plans.select("plan_id", *TERMS), "plan_id")
+    """Current plan terms of each row's plan (inner: a missing plan drops the row).
+
+    ``plans`` is the plans table or ``plan_terms``; a ``month_versions``
+    column, when present, comes along.
+    """
+    cols = ["plan_id", *TERMS] + (["month_versions"] if "month_versions" in plans.columns else [])
+    return df.join(plans.select(*cols), "plan_id")
 
 
 def join_plants(df: DataFrame, plant_links: DataFrame, plants: DataFrame) -> DataFrame:

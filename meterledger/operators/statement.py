@@ -40,13 +40,13 @@ from meterledger.operators.filters import (
     filter_plant,
 )
 from meterledger.operators.joins import (
-    join_month_history,
     join_partner,
     join_plan,
     join_plants,
     join_readings,
     join_tariff,
     override_allowance,
+    plan_terms,
 )
 from meterledger.operators.measures import (
     add_applied_discount,
@@ -65,9 +65,12 @@ def subscriber_installations(subscribers: DataFrame, installations: Iterable[str
     return filter_installations(subs, installations)
 
 
-def subscriber_plans(tables: LedgerTables, installations: Iterable[str] | None = None) -> DataFrame:
-    """Subscribers joined to their current plan (inner)."""
-    return join_plan(subscriber_installations(tables.subscribers, installations), tables.plans)
+def subscriber_plans(tables: LedgerTables, installations: Iterable[str] | None = None,
+                     month_terms: bool = False) -> DataFrame:
+    """Subscribers joined to their current plan (inner), with the plan's month
+    versions when ``month_terms``."""
+    plans = plan_terms(tables.plans, tables.plan_history if month_terms else None)
+    return join_plan(subscriber_installations(tables.subscribers, installations), plans)
 
 
 def subscriber_dimension(tables: LedgerTables, *, plant: str | DataFrame | None = None,
@@ -77,13 +80,13 @@ def subscriber_dimension(tables: LedgerTables, *, plant: str | DataFrame | None
     """One row per subscriber x plant link, with everything a statement needs
     except the reading and the tariff."""
     plants = filter_plant(tables.plants, plant)
-    dim = join_plants(subscriber_plans(tables, installations), tables.plant_links, plants)
-    if partner:
-        dim = join_partner(dim, tables.partners)
-    if month_terms:
-        dim = join_month_history(dim, tables.plan_history)
+    dim = subscriber_plans(tables, installations, month_terms=month_terms)
     if overrides:
+        # Keyed by subscriber, like the plant links that follow.
         dim = override_allowance(dim, tables.allowance_overrides)
+    dim = join_plants(dim, tables.plant_links, plants)
+    if partner:
+        dim = join_partner(dim, tables.partners)
     return dim
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterledger.functions import applied_discount_pct, delivery_gap, month_start, received_kwh, unit_price
-from meterledger.operators.history import TERMS, month_version_maps
+from meterledger.operators.history import TERMS
 from meterledger.operators.statement import subscriber_plans
 from meterledger.sources.tables import LedgerTables
 
@@ -19,9 +19,7 @@ def reading_plan_rows(tables: LedgerTables, month_versions: bool = True,
     map of month versions, joined on the subscriber side so the readings
     are shuffled once.
     """
-    dim = subscriber_plans(tables)
-    if month_versions:
-        dim = dim.join(month_version_maps(tables.plan_history), "plan_id", "left")
+    dim = subscriber_plans(tables, month_terms=month_versions)
     src = (readings if readings is not None else tables.readings).select(
         "installation", "reading_date", "offpeak_text", "peak_text")
     return src.join(dim, "installation").withColumn("month_start", month_start("reading_date"))
