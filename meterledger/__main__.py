@@ -34,6 +34,8 @@ def _statement_params(a, number: bool = True) -> dict:
         params["from_year"] = a.from_year
     if number:
         params["number"] = a.number
+    if a.original_names:
+        params["original_names"] = True
     return params
 
 
@@ -63,6 +65,8 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--model")
     p.add_argument("--query")
     p.add_argument("--facts", help="statement-facts table written by the statement-facts job")
+    p.add_argument("--original-names", action="store_true",
+                   help="name statement columns and document keys as the original report does")
     a = p.parse_args(argv)
     spark = build_session(f"meterledger-{a.job}")
     result: object = a.output
@@ -75,7 +79,8 @@ def main(argv: list[str] | None = None) -> None:
     elif a.job == "plant-document":
         jobs.write_plant_document(spark, a.source, a.output, plant=a.plant, generator=a.generator,
                                   from_year=a.from_year or 2023,
-                                  installations=_installations(a.installations))
+                                  installations=_installations(a.installations),
+                                  original_names=a.original_names)
     elif a.job == "plant-documents":
         jobs.write_plant_documents(spark, a.source, a.output, a.from_year or 2023)
     elif a.job == "subscriber-documents":

@@ -143,3 +143,39 @@ FACT_COLUMNS = (
     "contracted_kwh", "monthly_fee", "nominal_discount_pct", "unit_price", "applied_discount_pct",
     "received_kwh", "gap_kwh", "plan_id", "tariff",
 )
+
+# Column names of the original statement and document, for consumers that
+# still read them: our column -> original column, in output order.
+ORIGINAL_COLUMN_NAMES = {
+    "partner_name": "parceiro",
+    "reading_year": "ano",
+    "semester_label": "semestre",
+    "reading_date": "mes_ano",
+    "installation": "instalacao",
+    "tax_id": "cpf_cnpj_beneficiario",
+    "subscriber_name": "nome_beneficiario",
+    "contracted_kwh": "kWhDisponibilizadosMes",
+    "monthly_fee": "valorMensalidade",
+    "nominal_discount_pct": "percent_desc_energia",
+    "unit_price": "valor_kwh",
+    "applied_discount_pct": "percentual_desconto_aplicado",
+    "received_kwh": "edp_total_kwh",
+    "gap_kwh": "edp_dif_recebidos_x_contratado",
+    "plan_id": "id_tbl_plano_assinatura_benef",
+    "tariff": "valor_kwh_edp",
+}
+# Generation series columns and document sections of the original document.
+ORIGINAL_GENERATION_NAMES = {
+    "generator": "numero_instalacao_geradora",
+    "month_label": "mes_ano",
+    "reading_year": "ano",
+    "generated_kwh_text": "total_kwh_gerado",
+}
+ORIGINAL_SECTION_NAMES = {"statements": "detalhamento_beneficiarios", "generation": "geral_usina"}
+
+
+def project_statement(df: DataFrame, columns: Iterable[str],
+                      rename: dict[str, str] | None = None) -> DataFrame:
+    """Select ``columns`` in order, renaming those listed in ``rename``."""
+    rename = rename or {}
+    return df.select(*[F.col(c).alias(rename.get(c, c)) for c in columns])

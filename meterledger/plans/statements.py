@@ -19,6 +19,10 @@ from meterledger.operators.statement import (
     CURRENT_TERMS_COLUMNS,
     FACT_COLUMNS,
     HISTORICAL_TERMS_COLUMNS,
+    ORIGINAL_COLUMN_NAMES,
+    ORIGINAL_GENERATION_NAMES,
+    ORIGINAL_SECTION_NAMES,
+    project_statement,
     statement_rows,
 )
 from meterledger.sources.tables import LedgerTables
@@ -90,20 +94,27 @@ def monthly_delivery_gap(spark: SparkSession, source: str) -> DataFrame:
 
 def current_terms_statement(spark: SparkSession, source: str, plant: str | None = None,
                             installations: Iterable[str] | None = None, from_year: int = 2023,
-                            number: int | None = None) -> DataFrame:
-    """Monthly statement at the plan's current terms, with allowance overrides in the gap."""
+                            number: int | None = None, original_names: bool = False) -> DataFrame:
+    """Monthly statement at the plan's current terms, with allowance overrides in the gap.
+
+    ``original_names`` gives the columns the names of the original report.
+    """
     rows = statement_rows(_tables(spark, source), terms="current", from_year=from_year, plant=plant,
                           installations=installations, number=number, overrides=True)
-    return rows.select(*CURRENT_TERMS_COLUMNS)
+    return project_statement(rows, CURRENT_TERMS_COLUMNS, ORIGINAL_COLUMN_NAMES if original_names else None)
 
 
 def historical_terms_statement(spark: SparkSession, source: str, plant: str | DataFrame | None = None,
                                installations: Iterable[str] | None = None,
-                               from_year: int = 2023) -> DataFrame:
-    """Monthly statement at the terms recorded in the reading's own month."""
+                               from_year: int = 2023, original_names: bool = False) -> DataFrame:
+    """Monthly statement at the terms recorded in the reading's own month.
+
+    ``original_names`` gives the columns the names of the original report.
+    """
     rows = statement_rows(_tables(spark, source), terms="month", from_year=from_year, plant=plant,
                           installations=installations)
-    return rows.select(*HISTORICAL_TERMS_COLUMNS)
+    return project_statement(rows, HISTORICAL_TERMS_COLUMNS,
+                             ORIGINAL_COLUMN_NAMES if original_names else None)
 
 
 def statement_facts(spark: SparkSession, source: str | LedgerTables, from_year: int = 2022,
@@ -143,11 +154,12 @@ def generation_series(spark: SparkSession, source: str, generator: str | None =
 def plant_document(spark: SparkSession, source: str, plant: str | None = None,
                    generator: str | None = None, from_year: int = 2023,
                    installations: Iterable[str] | None = None,
-                   plant_id: int = DEFAULT_PLANT_ID) -> DataFrame:
+                   plant_id: int = DEFAULT_PLANT_ID, original_names: bool = False) -> DataFrame:
     """One JSON document with a plant's statement rows and a generator's series.
 
     Without ``plant`` and ``generator``, the name and generator of
-    ``plant_id`` are used.
+    ``plant_id`` are used.  ``original_names`` writes the keys and section
+    names of the original document.
     """
     tables = _tables(spark, source)
     plant_filter = plant if plant is not None else (
@@ -155,6 +167,12 @@ def plant_document(spark: SparkSession, source: str, plant: str | None = None,
     statements = historical_terms_statement(spark, tables, plant=plant_filter,
                                             installations=installations, from_year=from_year)
     series = generation_series(spark, tables, generator=generator, plant_id=plant_id)
+    if original_names:
+        statements = project_statement(statements, HISTORICAL_TERMS_COLUMNS, ORIGINAL_COLUMN_NAMES)
+        series = project_statement(series, GENERATION_COLUMNS, ORIGINAL_GENERATION_NAMES)
+        return nest_sections({
+            ORIGINAL_SECTION_NAMES["statements"]: (statements, statements.columns),
+            ORIGINAL_SECTION_NAMES["generation"]: (series, series.columns)})
     return nest_sections({"statements": (statements, HISTORICAL_TERMS_COLUMNS),
                           "generation": (series, GENERATION_COLUMNS)})
 

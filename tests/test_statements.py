@@ -88,6 +88,16 @@ def test_plant_document(spark, tables):
     assert '"monthly_fee":5600.00' in doc.document and '"tariff":0.9500' in doc.document
 
 
+def test_original_names(spark, tables):
+    cols = S.historical_terms_statement(spark, tables, original_names=True).columns
+    assert cols[:4] == ["parceiro", "ano", "semestre", "mes_ano"] and cols[-1] == "valor_kwh_edp"
+    doc = json.loads(S.plant_document(spark, tables, plant="ALPHA", generator="9001",
+                                      installations=["1002"], original_names=True).first().document)
+    assert set(doc) == {"detalhamento_beneficiarios", "geral_usina"}
+    assert doc["detalhamento_beneficiarios"][0]["edp_dif_recebidos_x_contratado"] == 500
+    assert {g["mes_ano"] for g in doc["geral_usina"]} == {"2022-12", "2023-01"}
+
+
 def test_empty_sections_are_left_out(spark, tables):
     no_plant = S.plant_document(spark, tables, plant="GAMMA", generator="9001").first().document
     assert "statements" not in json.loads(no_plant)
