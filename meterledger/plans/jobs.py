@@ -17,6 +17,7 @@ from meterledger.operators.quality import subscribers_validation
 from meterledger.operators.terms import monthly_delivery_gap
 from meterledger.plans import statements
 from meterledger.sources import SCHEMAS, LedgerTables, write_documents, write_month_partitioned, write_rows
+from meterledger.sources.sinks import key_bucket
 
 
 def read_raw(spark: SparkSession, path: str, table: str, fmt: str = "parquet") -> DataFrame:
@@ -88,19 +89,24 @@ def ingest_generation(spark: SparkSession, raw: str, output: str, quarantine: st
 def upsert_readings(spark: SparkSession, table: str, batch: DataFrame) -> None:
     """Merge a batch of raw readings into the stored current-reading table.
 
-    Only the months present in the batch are read and rewritten.  The
-    merge keeps the greatest row per installation and month, so running
+    The table is partitioned by month and a hash bucket of the installation
+    and month; only the folders the batch touches are read and rewritten.
+    The merge keeps the greatest row per installation and month, so running
     the same batch twice leaves the table unchanged.
     """
-    batch = batch.checkpoint(eager=True)
-    months = batch.select(F.trunc("reading_date", "month").alias("month_start")).distinct()
+    keys = ["installation", "month_start"]
+    parts = ["month_start", "key_bucket"]
+    batch = (batch.withColumn("month_start", F.trunc("reading_date", "month"))
+             .withColumn("key_bucket", key_bucket(keys)).checkpoint(eager=True))
+    touched = batch.select(*parts).distinct()
     try:
-        stored = spark.read.parquet(table).join(months, "month_start", "left_semi")
+        stored = spark.read.parquet(table).join(touched, parts, "left_semi")
     except AnalysisException:
         stored = spark.createDataFrame([], rd.readings_latest_version(batch).drop("versions").schema)
-    merged = rd.merge_current_readings(stored, batch).checkpoint(eager=True)
-    (merged.repartition("month_start").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("month_start").parquet(table))
+    merged = (rd.merge_current_readings(stored, batch.drop("month_start", "key_bucket"))
+              .withColumn("key_bucket", key_bucket(keys)).checkpoint(eager=True))
+    (merged.repartition(*parts).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(table))
 
 
 def write_subscribers_validation(spark: SparkSession, source: str, output: str) -> str:

@@ -9,7 +9,18 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+# Each month of a keyed table is split into this many folders by a hash of
+# the row key, so merges rewrite only the folders their keys fall in.
+KEY_BUCKETS = 32
+
+
+def key_bucket(keys: list[str], buckets: int = KEY_BUCKETS) -> Column:
+    """Folder number of a row key, ``0 .. buckets - 1``."""
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
 def write_rows(df: DataFrame, path: str, partition_by: list[str] | None = None,

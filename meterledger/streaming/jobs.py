@@ -11,7 +11,8 @@ off:
 * Current-value tables (current reading, current generation, plant-month
   credits) are streaming aggregations in update mode.  Their state lives in
   the checkpoint, and each micro-batch merges the changed keys into a
-  month-partitioned table by overwriting only the months it touched.
+  table partitioned by month and key bucket, overwriting only the folders it
+  touches.
   A replayed batch carries the same full aggregates, so the merge is
   idempotent.
 * Validation writes each micro-batch's valid and quarantined rows under a
@@ -37,7 +38,7 @@ from pyspark.sql.streaming import StreamingQuery
 from meterledger.functions import month_start, parse_kwh
 from meterledger.operators import readings as rd
 from meterledger.operators.statement import statement_rows, subscriber_dimension
-from meterledger.sources.sinks import checkpoint_root
+from meterledger.sources.sinks import checkpoint_root, key_bucket
 from meterledger.sources.tables import SCHEMAS, LedgerTables
 
 STREAM_FACT_COLUMNS = (
@@ -145,21 +146,25 @@ def _existing(spark: SparkSession, table: str) -> DataFrame | None:
 def merge_by_key(batch: DataFrame, table: str, keys: list[str], partition: str = "month_start") -> None:
     """Replace the rows of ``batch``'s keys in a partitioned Parquet table.
 
-    Only the partitions the batch touches are rewritten.  The merged rows are
-    checkpointed (to the shared checkpoint folder) before the write, so the
-    write never reads the files it replaces.
+    The table is partitioned by ``partition`` and a hash bucket of the key,
+    and only the (month, bucket) folders the batch touches are read and
+    rewritten: a late correction for an old month rewrites one bucket of
+    that month, not the whole month.  The merged rows are checkpointed (to
+    the shared checkpoint folder) before the write, so the write never reads
+    the files it replaces.
     """
     spark = batch.sparkSession
-    batch = batch.checkpoint(eager=True)
+    batch = batch.withColumn("key_bucket", key_bucket(keys)).checkpoint(eager=True)
+    parts = [partition, "key_bucket"]
     merged = batch
     current = _existing(spark, table)
     if current is not None:
-        touched = batch.select(partition).distinct()
-        current = current.join(touched, partition, "left_semi")
+        touched = batch.select(*parts).distinct()
+        current = current.join(touched, parts, "left_semi")
         kept = current.join(batch.select(*keys), keys, "left_anti")
         merged = kept.unionByName(batch.select(*current.columns)).checkpoint(eager=True)
-    (merged.repartition(partition).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(table))
+    (merged.repartition(*parts).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(table))
 
 
 def _merge_writer(table: str, keys: list[str], finish: Callable[[DataFrame], DataFrame]):
