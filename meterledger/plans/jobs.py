@@ -105,7 +105,7 @@ def upsert_readings(spark: SparkSession, table: str, batch: DataFrame) -> None:
         stored = spark.createDataFrame([], rd.readings_latest_version(batch).drop("versions").schema)
     merged = (rd.merge_current_readings(stored, batch.drop("month_start", "key_bucket"))
               .withColumn("key_bucket", key_bucket(keys)).checkpoint(eager=True))
-    (merged.repartition(*parts).write.mode("overwrite")
+    (merged.hint("rebalance", *parts).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(table))
 
 

@@ -43,10 +43,12 @@ def write_month_partitioned(df: DataFrame, path: str, month_col: str = "month_st
                             mode: str = "overwrite") -> str:
     """Write a table partitioned by month.
 
-    Rows are clustered by month before the write so each task writes few
-    files per month directory instead of one file per month per task.
+    Rows are clustered by month before the write (a ``rebalance``), so each
+    task writes few files per month directory; adaptive execution splits a
+    month too large for one task and merges small ones, so a month never
+    lands whole in one task.
     """
-    (df.repartition(month_col)
+    (df.hint("rebalance", month_col)
        .write.mode(mode).partitionBy(month_col).parquet(path))
     return path
 

@@ -163,7 +163,7 @@ def merge_by_key(batch: DataFrame, table: str, keys: list[str], partition: str =
         current = current.join(touched, parts, "left_semi")
         kept = current.join(batch.select(*keys), keys, "left_anti")
         merged = kept.unionByName(batch.select(*current.columns)).checkpoint(eager=True)
-    (merged.repartition(*parts).write.mode("overwrite")
+    (merged.hint("rebalance", *parts).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(table))
 
 
