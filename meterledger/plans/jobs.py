@@ -86,25 +86,30 @@ def ingest_generation(spark: SparkSession, raw: str, output: str, quarantine: st
             "quarantined": spark.read.parquet(quarantine).count()}
 
 
-def upsert_readings(spark: SparkSession, table: str, batch: DataFrame) -> None:
+def upsert_readings(spark: SparkSession, table: str, batch: DataFrame, key_buckets: int = 1) -> None:
     """Merge a batch of raw readings into the stored current-reading table.
 
-    The table is partitioned by month and a hash bucket of the installation
-    and month; only the folders the batch touches are read and rewritten.
+    The table is partitioned by month and, when ``key_buckets`` is above 1,
+    a hash bucket of the installation and month (keep the count for the life
+    of the table); only the folders the batch touches are read and rewritten.
     The merge keeps the greatest row per installation and month, so running
     the same batch twice leaves the table unchanged.
     """
     keys = ["installation", "month_start"]
-    parts = ["month_start", "key_bucket"]
-    batch = (batch.withColumn("month_start", F.trunc("reading_date", "month"))
-             .withColumn("key_bucket", key_bucket(keys)).checkpoint(eager=True))
+    parts = ["month_start", "key_bucket"] if key_buckets > 1 else ["month_start"]
+    batch = batch.withColumn("month_start", F.trunc("reading_date", "month"))
+    if key_buckets > 1:
+        batch = batch.withColumn("key_bucket", key_bucket(keys, key_buckets))
+    batch = batch.checkpoint(eager=True)
     touched = batch.select(*parts).distinct()
     try:
         stored = spark.read.parquet(table).join(touched, parts, "left_semi")
     except AnalysisException:
         stored = spark.createDataFrame([], rd.readings_latest_version(batch).drop("versions").schema)
-    merged = (rd.merge_current_readings(stored, batch.drop("month_start", "key_bucket"))
-              .withColumn("key_bucket", key_bucket(keys)).checkpoint(eager=True))
+    merged = rd.merge_current_readings(stored, batch.drop(*parts))
+    if key_buckets > 1:
+        merged = merged.withColumn("key_bucket", key_bucket(keys, key_buckets))
+    merged = merged.checkpoint(eager=True)
     (merged.hint("rebalance", *parts).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(table))
 

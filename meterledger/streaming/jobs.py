@@ -11,8 +11,8 @@ off:
 * Current-value tables (current reading, current generation, plant-month
   credits) are streaming aggregations in update mode.  Their state lives in
   the checkpoint, and each micro-batch merges the changed keys into a
-  table partitioned by month and key bucket, overwriting only the folders it
-  touches.
+  table partitioned by month (and, for large tables, a key bucket),
+  overwriting only the folders it touches.
   A replayed batch carries the same full aggregates, so the merge is
   idempotent.
 * Validation writes each micro-batch's valid and quarantined rows under a
@@ -143,19 +143,24 @@ def _existing(spark: SparkSession, table: str) -> DataFrame | None:
         return None
 
 
-def merge_by_key(batch: DataFrame, table: str, keys: list[str], partition: str = "month_start") -> None:
+def merge_by_key(batch: DataFrame, table: str, keys: list[str], partition: str = "month_start",
+                 key_buckets: int = 1) -> None:
     """Replace the rows of ``batch``'s keys in a partitioned Parquet table.
 
-    The table is partitioned by ``partition`` and a hash bucket of the key,
-    and only the (month, bucket) folders the batch touches are read and
-    rewritten: a late correction for an old month rewrites one bucket of
-    that month, not the whole month.  The merged rows are checkpointed (to
-    the shared checkpoint folder) before the write, so the write never reads
-    the files it replaces.
+    The table is partitioned by ``partition`` and, when ``key_buckets`` is
+    above 1, by a hash bucket of the key as well; only the folders the batch
+    touches are read and rewritten, so with buckets a late correction for an
+    old month rewrites one bucket of that month.  The bucket count is part of
+    the table's layout: keep it for the life of the table.  The merged rows
+    are checkpointed (to the shared checkpoint folder) before the write, so
+    the write never reads the files it replaces.
     """
     spark = batch.sparkSession
-    batch = batch.withColumn("key_bucket", key_bucket(keys)).checkpoint(eager=True)
-    parts = [partition, "key_bucket"]
+    parts = [partition]
+    if key_buckets > 1:
+        batch = batch.withColumn("key_bucket", key_bucket(keys, key_buckets))
+        parts.append("key_bucket")
+    batch = batch.checkpoint(eager=True)
     merged = batch
     current = _existing(spark, table)
     if current is not None:
@@ -167,14 +172,15 @@ def merge_by_key(batch: DataFrame, table: str, keys: list[str], partition: str =
      .option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(table))
 
 
-def _merge_writer(table: str, keys: list[str], finish: Callable[[DataFrame], DataFrame]):
+def _merge_writer(table: str, keys: list[str], finish: Callable[[DataFrame], DataFrame],
+                  key_buckets: int):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_by_key(finish(batch), table, keys)
+        merge_by_key(finish(batch), table, keys, key_buckets=key_buckets)
     return write_batch
 
 
 def readings_current_stream(spark: SparkSession, landing: str, table: str, checkpoint: str,
-                            available_now: bool = True) -> StreamingQuery:
+                            available_now: bool = True, key_buckets: int = 1) -> StreamingQuery:
     """Keep the current reading per installation and month as reloads stream in."""
     stream = landed(spark, landing)
     agg = (stream.groupBy("installation", month_start("reading_date").alias("month_start"))
@@ -188,12 +194,12 @@ def readings_current_stream(spark: SparkSession, landing: str, table: str, check
                             "versions")
 
     writer = (agg.writeStream.outputMode("update")
-              .foreachBatch(_merge_writer(table, ["installation", "month_start"], finish)))
+              .foreachBatch(_merge_writer(table, ["installation", "month_start"], finish, key_buckets)))
     return _start(writer, checkpoint, available_now)
 
 
 def generation_current_stream(spark: SparkSession, landing: str, table: str, checkpoint: str,
-                              available_now: bool = True) -> StreamingQuery:
+                              available_now: bool = True, key_buckets: int = 1) -> StreamingQuery:
     """Keep each generator's current monthly output as the generation report streams in."""
     stream = landed(spark, landing, table="generation")
     agg = (stream.groupBy("generator", month_start("reading_date").alias("month_start"))
@@ -207,18 +213,19 @@ def generation_current_stream(spark: SparkSession, landing: str, table: str, che
                             F.col("v.loaded_at").alias("loaded_at"), "versions")
 
     writer = (agg.writeStream.outputMode("update")
-              .foreachBatch(_merge_writer(table, ["generator", "month_start"], finish)))
+              .foreachBatch(_merge_writer(table, ["generator", "month_start"], finish, key_buckets)))
     return _start(writer, checkpoint, available_now)
 
 
 def plant_month_credits_stream(spark: SparkSession, source: str, landing: str, table: str,
-                               checkpoint: str, available_now: bool = True) -> StreamingQuery:
+                               checkpoint: str, available_now: bool = True,
+                               key_buckets: int = 1) -> StreamingQuery:
     """Running per-plant monthly credited energy; late rows update their own month."""
     facts = stream_facts(LedgerTables.load(spark, source), landed(spark, landing))
     agg = (facts.groupBy("plant_id", "month_start")
            .agg(F.count(F.lit(1)).alias("statement_rows"), F.sum("received_kwh").alias("received_kwh")))
     writer = (agg.writeStream.outputMode("update")
-              .foreachBatch(_merge_writer(table, ["plant_id", "month_start"], lambda b: b)))
+              .foreachBatch(_merge_writer(table, ["plant_id", "month_start"], lambda b: b, key_buckets)))
     return _start(writer, checkpoint, available_now)
 
 

@@ -6,6 +6,8 @@ import json
 import os
 import tempfile
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from meterledger.plans import jobs
@@ -30,16 +32,17 @@ def test_ingest_readings_counts_and_partitions(spark, odd_dir):
     assert bad.where(F.col("reason") == "").count() == 0
 
 
-def test_upsert_is_idempotent_on_a_stored_table(spark, small_dir):
+@pytest.mark.parametrize("buckets", [1, 4])
+def test_upsert_is_idempotent_on_a_stored_table(spark, small_dir, buckets):
     table = f"{_fresh()}/current"
     readings = read_table(spark, small_dir, "readings")
     cutoff = F.col("loaded_at") < F.lit("2024-01-01").cast("timestamp_ntz")
-    jobs.upsert_readings(spark, table, readings.where(cutoff))
-    jobs.upsert_readings(spark, table, readings.where(~cutoff))
+    jobs.upsert_readings(spark, table, readings.where(cutoff), key_buckets=buckets)
+    jobs.upsert_readings(spark, table, readings.where(~cutoff), key_buckets=buckets)
     columns = ["installation", "month_start", "reading_date", "offpeak_text", "peak_text", "loaded_at",
                "source_file"]
     first = spark.read.parquet(table).select(*columns).collect()
-    jobs.upsert_readings(spark, table, readings.where(~cutoff))
+    jobs.upsert_readings(spark, table, readings.where(~cutoff), key_buckets=buckets)
     again = spark.read.parquet(table).select(*columns)
     want = R.readings_latest_version(spark, small_dir).select(*columns)
     assert sorted(map(tuple, again.collect()), key=str) == sorted(map(tuple, first), key=str)
