@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterledger.llm import contamination, lines, mixing, quality, sentences, sharding, similar, token_counts
+from meterledger.llm import (contamination, language_model, lines, mixing, quality, sentences, sharding, similar,
+                             token_counts)
 
 SHARDS = 16
 VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -78,3 +79,16 @@ def document_tokens(spark: SparkSession, source: str, vocabulary: str | None = N
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
     return (token_counts.count_tokens(_table(spark, source, "documents"), path)
             .withColumnRenamed("id", "doc_id"))
+
+
+def document_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Log probability of every document under a bigram model of six sevenths of them."""
+    documents = _table(spark, source, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
+    model = language_model.train(documents.where(~held_out))
+    scored = language_model.score(documents, model)
+    return scored.select(
+        F.col("id").alias("doc_id"),
+        F.coalesce(F.crc32(F.col("id").cast("string").cast("binary")) % 7 == 2, F.lit(False)).alias("held_out"),
+        "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"), "score", "perplexity")
