@@ -97,11 +97,11 @@ def _counts(parts: int, keys_of: Callable) -> Callable:
     return run
 
 
-def _part_of(hashes: np.ndarray, parts: int) -> np.ndarray:
+def part_of(hashes: np.ndarray, parts: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int32)
 
 
-def _store(folder: str, values: np.ndarray) -> str:
+def store_array(folder: str, values: np.ndarray) -> str:
     """Write an array under a new name, so that a repeated task disturbs nothing."""
     name = uuid.uuid4().hex
     system, path = fs.FileSystem.from_uri(folder)
@@ -111,7 +111,7 @@ def _store(folder: str, values: np.ndarray) -> str:
     return name
 
 
-def _load(folder: str, name: str, kind: type) -> np.ndarray:
+def load_array(folder: str, name: str, kind: type) -> np.ndarray:
     """Map a stored array into memory; one in a remote store is copied first, and its copy ends with the process."""
     system, path = fs.FileSystem.from_uri(folder)
     if isinstance(system, fs.LocalFileSystem):
@@ -143,7 +143,7 @@ _SCHEMAS = {4: pa.schema([("part", pa.int32()), ("file", pa.string()), ("size",
                           ("keys", pa.binary()), ("counts", pa.binary())])}
 
 
-def _by_part(rows: DataFrame, parts: int) -> DataFrame:
+def by_part(rows: DataFrame, parts: int) -> DataFrame:
     return rows.repartition(parts, "part").sortWithinPartitions("part")
 
 
@@ -190,7 +190,7 @@ class Reader:
 
     def _array(self, name: str, kind: type) -> np.ndarray:
         if (name, kind) not in self.open:
-            self.open[name, kind] = _load(self.model.folder, name, kind)
+            self.open[name, kind] = load_array(self.model.folder, name, kind)
         return self.open[name, kind]
 
     def _parts(self, part: np.ndarray) -> Iterator[tuple[int, slice]]:
@@ -202,7 +202,7 @@ class Reader:
     def find_words(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Number (-1 if unknown) and training count of each of the sorted ``hashes``."""
         number, count = np.full(len(hashes), -1, dtype=np.int64), np.zeros(len(hashes), dtype=np.int64)
-        for p, own in self._parts(_part_of(hashes, self.model.parts)):
+        for p, own in self._parts(part_of(hashes, self.model.parts)):
             name, size = self.model.words.get(p, ("", 0))
             if size:
                 stored = self._array(name, np.uint64)
@@ -251,7 +251,7 @@ def _bigram_keys(model: BigramModel) -> Callable:
             distinct, back = np.unique(tokens, return_inverse=True)
             number = reader.find_words(distinct)[0].astype(np.uint64)[back]
             before = _before(number)
-            return _part_of(_before(tokens), model.parts), (before << np.uint64(32)) | number
+            return part_of(_before(tokens), model.parts), (before << np.uint64(32)) | number
         return find
     return start
 
@@ -266,12 +266,12 @@ def train(documents: DataFrame, text_col: str = "text") -> BigramModel:
     texts = documents.select(F.col(text_col).alias("text"))
 
     def word_keys() -> Callable:
-        return lambda tokens: (_part_of(tokens, parts), tokens)
+        return lambda tokens: (part_of(tokens, parts), tokens)
 
     def store_words(part: int, keys: np.ndarray, counts: np.ndarray) -> Iterator[tuple]:
-        yield part, _store(folder, np.concatenate((keys, counts.view(np.uint64)))), len(keys), [int(counts.sum())]
+        yield part, store_array(folder, np.concatenate((keys, counts.view(np.uint64)))), len(keys), [int(counts.sum())]
 
-    stored = _by_part(texts.mapInArrow(_counts(parts, word_keys), COUNTED), parts).mapInArrow(
+    stored = by_part(texts.mapInArrow(_counts(parts, word_keys), COUNTED), parts).mapInArrow(
         _merge(store_words, ["part", "file", "size", "sums"]), STORED).collect()  # a row for each part
     model = BigramModel(folder, parts, {r.part: (r.file, r.size) for r in stored}, {}, {},
                         tokens=sum(r.sums[0] for r in stored), distinct=sum(r.size for r in stored))
@@ -284,7 +284,7 @@ def train(documents: DataFrame, text_col: str = "text") -> BigramModel:
         before = (keys >> np.uint64(32)).astype(np.int64) - first[part]
         stats = [np.bincount(before, weights=counts, minlength=size)] + [
             np.bincount(before[own], minlength=size) for own in (counts == 1, counts == 2, counts >= 3)]
-        name = _store(folder, np.concatenate([s.astype(np.uint64) for s in stats] + [keys, counts.view(np.uint64)]))
+        name = store_array(folder, np.concatenate([s.astype(np.uint64) for s in stats] + [keys, counts.view(np.uint64)]))
         words, histories = np.unique(keys & np.uint64(0xFFFFFFFF), return_counts=True)
         edges = np.searchsorted(words.astype(np.int64), first)
         for p in range(parts):
@@ -293,7 +293,7 @@ def train(documents: DataFrame, text_col: str = "text") -> BigramModel:
                 yield (p, name if p == part else None, _count_of_counts(counts) if p == part else None,
                        words[own].tobytes(), histories[own].astype(np.uint32).tobytes())
 
-    followed = _by_part(texts.mapInArrow(_counts(parts, _bigram_keys(model)), COUNTED), parts).mapInArrow(
+    followed = by_part(texts.mapInArrow(_counts(parts, _bigram_keys(model)), COUNTED), parts).mapInArrow(
         _merge(store_followers, ["part", "file", "sums", "keys", "counts"]),
         "part int, file string, sums array<long>, keys binary, counts binary").checkpoint()
     named = followed.where("file IS NOT NULL").select("part", "file", "sums").collect()
@@ -303,9 +303,9 @@ def train(documents: DataFrame, text_col: str = "text") -> BigramModel:
     def store_histories(part: int, keys: np.ndarray, counts: np.ndarray) -> Iterator[tuple]:
         dense = np.zeros(model.words[part][1], dtype=np.uint32)
         dense[keys.astype(np.int64) - first[part]] = counts
-        yield part, _store(folder, dense), len(keys), [*_count_of_counts(counts), int((counts >= 3).sum()), int(counts.sum())]
+        yield part, store_array(folder, dense), len(keys), [*_count_of_counts(counts), int((counts >= 3).sum()), int(counts.sum())]
 
-    last = _by_part(followed.where("octet_length(keys) > 0").select("part", "keys", "counts"), parts).mapInArrow(
+    last = by_part(followed.where("octet_length(keys) > 0").select("part", "keys", "counts"), parts).mapInArrow(
         _merge(store_histories, ["part", "file", "size", "sums"]), STORED).collect()
     model.histories = {r.part: r.file for r in last}
     n = [sum(r.sums[k] for r in last) for k in range(6)]

@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterledger.llm import (contamination, language_model, lines, mixing, quality, sentences, sharding, similar,
-                             token_counts)
+from meterledger.llm import (contamination, language_model, lines, mixing, quality, repeats, sentences, sharding,
+                             similar, token_counts)
 
 SHARDS = 16
 VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -92,3 +92,10 @@ def document_scores(spark: SparkSession, source: str) -> DataFrame:
         F.coalesce(F.crc32(F.col("id").cast("string").cast("binary")) % 7 == 2, F.lit(False)).alias("held_out"),
         "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
         F.col("unigram_score").alias("base_score"), "score", "perplexity")
+
+
+def texts_without_repeated_strings(spark: SparkSession, source: str) -> DataFrame:
+    """What is left of every document without strings of 400 bytes that occur more than once."""
+    cut = repeats.remove_repeated_strings(_table(spark, source, "documents"), length=400)
+    return cut.select(F.col("id").alias("doc_id"), "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).cast("long").alias("n_removed"),
+                      F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
