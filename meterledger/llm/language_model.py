@@ -14,22 +14,18 @@ Words never seen share one unknown word's probability.
 
 from __future__ import annotations
 
-import os
-import tempfile
-import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterledger.llm.hashing import mix, text_blocks, words_of
+from meterledger.llm.hashing import text_blocks, words_of
+from meterledger.llm.names import array_folder, by_part, load_array, part_of, store_array
 from meterledger.llm.shipping import ship_package
-from meterledger.sources.sinks import scratch_path
 
 # Hash of the token that ends a text.
 END = np.uint64(0x5DEECE66D)
@@ -97,33 +93,6 @@ def _counts(parts: int, keys_of: Callable) -> Callable:
     return run
 
 
-def part_of(hashes: np.ndarray, parts: int) -> np.ndarray:
-    return ((hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int32)
-
-
-def store_array(folder: str, values: np.ndarray) -> str:
-    """Write an array under a new name, so that a repeated task disturbs nothing."""
-    name = uuid.uuid4().hex
-    system, path = fs.FileSystem.from_uri(folder)
-    system.create_dir(path)
-    with system.open_output_stream(f"{path}/{name}") as out:
-        out.write(np.ascontiguousarray(values).view(np.uint8).data)
-    return name
-
-
-def load_array(folder: str, name: str, kind: type) -> np.ndarray:
-    """Map a stored array into memory; one in a remote store is copied first, and its copy ends with the process."""
-    system, path = fs.FileSystem.from_uri(folder)
-    if isinstance(system, fs.LocalFileSystem):
-        return np.memmap(f"{path}/{name}", dtype=kind, mode="r")
-    with tempfile.NamedTemporaryFile() as copy:
-        with system.open_input_stream(f"{path}/{name}") as source:
-            while block := source.read(1 << 24):
-                copy.write(block)
-        copy.flush()
-        return np.memmap(copy.name, dtype=kind, mode="r")
-
-
 def _merge(finish: Callable, schema: list[str]) -> Callable:
     """Add up the counts of each part and hand its sorted keys and counts to ``finish``, which makes output rows."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,10 +112,6 @@ _SCHEMAS = {4: pa.schema([("part", pa.int32()), ("file", pa.string()), ("size",
                           ("keys", pa.binary()), ("counts", pa.binary())])}
 
 
-def by_part(rows: DataFrame, parts: int) -> DataFrame:
-    return rows.repartition(parts, "part").sortWithinPartitions("part")
-
-
 def _count_of_counts(counts: np.ndarray) -> list[int]:
     return [int((counts == k).sum()) for k in (1, 2, 3, 4)]
 
@@ -260,8 +225,7 @@ def train(documents: DataFrame, text_col: str = "text") -> BigramModel:
     """Count ``documents`` and store the model in the shared checkpoint folder."""
     spark = documents.sparkSession
     ship_package(spark)
-    folder = scratch_path(spark, "bigrams")
-    folder = folder if "://" in folder else "file://" + folder.removeprefix("file:")
+    folder = array_folder(spark, "bigrams")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = documents.select(F.col(text_col).alias("text"))
 

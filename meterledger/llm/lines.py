@@ -132,7 +132,9 @@ def remove_common_lines(documents: DataFrame, min_lines: int = 2, common: int =
               .where("size(lines) > 0").checkpoint())
     own = F.struct("id", "text_hash")
     held = listed.select(own.alias("later"), F.explode(F.array_distinct("lines")).alias("line")).distinct()
-    shared = held.groupBy("line").agg(F.count(F.lit(1)).alias("holders"), F.min("later").alias("partner")).where("holders > 1")
+    # Written before it is joined, so that adaptive execution can split the partition of a frequent line.
+    shared = (held.groupBy("line").agg(F.count(F.lit(1)).alias("holders"), F.min("later").alias("partner"))
+              .where("holders > 1").checkpoint())
     leads = (held.join(shared, "line").where("later > partner")
              .groupBy("later", "partner").agg(F.min("holders").alias("holders")))
     rarest = leads.groupBy("later").agg(F.min("holders").alias("rarest"))

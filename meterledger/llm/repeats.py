@@ -25,9 +25,7 @@ Strings never cross texts.  A null text is empty.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass, field
-from itertools import groupby
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -35,9 +33,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterledger.llm.hashing import EXACT, hash_ranges, mix, text_blocks
-from meterledger.llm.language_model import by_part, load_array, part_of, store_array
+from meterledger.llm.names import Names, array_folder, repeated_names
 from meterledger.llm.shipping import ship_package
-from meterledger.sources.sinks import scratch_path
 
 # A perfect difference cover: every shift below 273 is a difference of two of these, modulo 273.
 PERIOD = 273
@@ -45,103 +42,10 @@ COVER = np.array([0, 1, 3, 7, 15, 31, 63, 90, 116, 127, 136, 181, 194, 204, 233,
 # Pieces end where the hash of this many bytes is 0 modulo PIECE.
 CUT_BYTES = 16
 PIECE = 64
-# Names that a task gathers before it sorts them.
-PENDING = 2_000_000
+# Bytes of text looked at together.
 TEXTS_BLOCK = 1 << 20
 
 
-@dataclass
-class Names:
-    """Names that occur more than once, each with the mark of its first holder."""
-
-    folder: str
-    parts: int
-    files: dict[int, tuple[str, int]]
-    opened: dict[int, np.ndarray] = field(default_factory=dict)
-
-    def find(self, names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Whether each name is repeated, and the mark stored with it."""
-        order = np.argsort(names)
-        keys = names[order]
-        known, marks = np.zeros(len(names), dtype=bool), np.zeros(len(names), dtype=np.uint64)
-        edges = np.searchsorted(part_of(keys, self.parts), np.arange(self.parts + 1))
-        for p in np.flatnonzero(np.diff(edges)):
-            file, size = self.files.get(int(p), ("", 0))
-            if size:
-                if p not in self.opened:
-                    self.opened[p] = load_array(self.folder, file, np.uint64)
-                stored, own = self.opened[p], slice(edges[p], edges[p + 1])
-                at = np.minimum(np.searchsorted(stored[:size], keys[own]), size - 1)
-                known[order[own]] = stored[at] == keys[own]
-                marks[order[own]] = stored[size + at]
-        return known, marks
-
-
-def _group(names: np.ndarray, marks: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct names in order, with the least mark and the number of occurrences of each."""
-    order = np.argsort(names, kind="stable")
-    names = names[order]
-    first = np.flatnonzero(np.concatenate(([True], names[1:] != names[:-1])))
-    return names[first], np.minimum.reduceat(marks[order], first), np.add.reduceat(counts[order], first)
-
-
-def _gather(parts: int, name_texts: Callable) -> Callable:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, marks, size = [], [], 0
-
-        def flush() -> pa.RecordBatch:
-            keys, least, counts = _group(np.concatenate(names), np.concatenate(marks), np.ones(size, dtype=np.int64))
-            edges = np.searchsorted(part_of(keys, parts), np.arange(parts + 1))
-            own = [slice(edges[p], edges[p + 1]) for p in range(parts)]
-            marked = least.any()
-            return pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(parts, dtype=np.int32)), pa.array([keys[o].tobytes() for o in own], pa.binary()),
-                 pa.array([least[o].tobytes() if marked else b"" for o in own], pa.binary()),
-                 pa.array([np.minimum(counts[o], 2).astype(np.uint8).tobytes() for o in own], pa.binary())],
-                names=["part", "names", "marks", "counts"])
-
-        for batch in batches:
-            for row, offsets, data in text_blocks(batch["text"], TEXTS_BLOCK):
-                ids = batch["mark"].to_numpy(zero_copy_only=False)[row:row + len(offsets) - 1].view(np.uint64)
-                for own, own_marks in name_texts(data, offsets, ids):
-                    names.append(own)
-                    marks.append(own_marks)
-                    size += len(own)
-                if size > PENDING:
-                    yield flush()
-                    names, marks, size = [], [], 0
-        if size:
-            yield flush()
-    return run
-
-
-def _keep_repeated(folder: str) -> Callable:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (r for b in batches for r in zip(b["part"].to_pylist(), b["names"], b["marks"], b["counts"]))
-        for part, own in groupby(rows, key=lambda r: r[0]):
-            names, marks, counts = [], [], []
-            for _, n, m, c in own:
-                names.append(np.frombuffer(n.as_buffer(), dtype=np.uint64))
-                stored = np.frombuffer(m.as_buffer(), dtype=np.uint64)
-                marks.append(stored if len(stored) else np.zeros(len(names[-1]), dtype=np.uint64))
-                counts.append(np.frombuffer(c.as_buffer(), dtype=np.uint8).astype(np.int64))
-            keys, least, total = _group(np.concatenate(names), np.concatenate(marks), np.concatenate(counts))
-            keys, least = keys[total > 1], least[total > 1]
-            if len(keys):
-                file = store_array(folder, np.concatenate((keys, least)))
-                yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([file]), pa.array([len(keys)])],
-                                                 names=["part", "file", "size"])
-    return run
-
-
-def _repeated(texts: DataFrame, folder: str, parts: int, name_texts: Callable) -> Names:
-    """Sort the names that ``name_texts`` gives to places of the texts, and keep those that occur twice or more."""
-    named = texts.mapInArrow(_gather(parts, name_texts), "part int, names binary, marks binary, counts binary")
-    rows = (by_part(named.where("octet_length(names) > 0"), parts)
-            .mapInArrow(_keep_repeated(folder), "part int, file string, size long").collect())  # a row for each part
-    return Names(folder, parts, {r.part: (r.file, r.size) for r in rows})
-
-
 def sampled(offsets: np.ndarray, reach: int) -> np.ndarray:
     """Positions of the difference cover in each text that have ``reach`` bytes after them."""
     found = []
@@ -211,35 +115,39 @@ def remove_repeated_strings(documents: DataFrame, length: int = 400, id_col: str
         raise ValueError("length must be at least 300 bytes")
     spark = documents.sparkSession
     ship_package(spark)
-    folder = scratch_path(spark, "repeats")
-    folder = folder if "://" in folder else "file://" + folder.removeprefix("file:")
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    folder = array_folder(spark, "repeats")
     texts = documents.select(F.col(id_col).alias("id"), F.xxhash64(id_col, text_col).alias("mark"), F.col(text_col).alias("text"))
 
-    def name_samples(data, offsets, ids):
-        at = sampled(offsets, length - PERIOD + 1)
-        yield _name(data, at, at + length - PERIOD + 1), np.zeros(len(at), dtype=np.uint64)
+    def blocks(batch: pa.RecordBatch) -> Iterator[tuple]:
+        for row, offsets, data in text_blocks(batch["text"], TEXTS_BLOCK):
+            yield row, data, offsets, batch["mark"].to_numpy(zero_copy_only=False)[row:row + len(offsets) - 1].view(np.uint64)
+
+    def name_samples(batch: pa.RecordBatch) -> Iterator[tuple]:
+        for _, data, offsets, _ in blocks(batch):
+            at = sampled(offsets, length - PERIOD + 1)
+            yield _name(data, at, at + length - PERIOD + 1), None
 
-    samples = _repeated(texts, folder, parts, name_samples)
+    samples = repeated_names(texts, folder, name_samples)
 
-    def name_pieces(data, offsets, ids):
-        first, stop = _pieces(data, offsets, length, samples)
-        yield _name(data, first, stop + length - 1), _marks(first, offsets, ids)
+    def name_pieces(batch: pa.RecordBatch) -> Iterator[tuple]:
+        for _, data, offsets, ids in blocks(batch):
+            first, stop = _pieces(data, offsets, length, samples)
+            yield _name(data, first, stop + length - 1), _marks(first, offsets, ids)
 
-    pieces = _repeated(texts, folder, parts, name_pieces)
+    pieces = repeated_names(texts, folder, name_pieces)
 
-    def name_starts(data, offsets, ids):
-        first, stop, known, own = _settle(data, offsets, ids, length, samples, pieces)
-        at = _spread(first[~known | own], stop[~known | own])
-        yield _name(data, at, at + length), np.zeros(len(at), dtype=np.uint64)
+    def name_starts(batch: pa.RecordBatch) -> Iterator[tuple]:
+        for _, data, offsets, ids in blocks(batch):
+            first, stop, known, own = _settle(data, offsets, ids, length, samples, pieces)
+            at = _spread(first[~known | own], stop[~known | own])
+            yield _name(data, at, at + length), None
 
-    starts = _repeated(texts, folder, parts, name_starts)
+    starts = repeated_names(texts, folder, name_starts)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("first", pa.int64()), ("stop", pa.int64())]))
         for batch in batches:
-            for row, offsets, data in text_blocks(batch["text"], TEXTS_BLOCK):
-                ids = batch["mark"].to_numpy(zero_copy_only=False)[row:row + len(offsets) - 1].view(np.uint64)
+            for row, data, offsets, ids in blocks(batch):
                 first, stop, known, _ = _settle(data, offsets, ids, length, samples, pieces)
                 single = _spread(first[~known], stop[~known])
                 single = single[starts.find(_name(data, single, single + length))[0]] if len(single) else single

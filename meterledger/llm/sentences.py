@@ -110,10 +110,11 @@ def remove_repeated_passages(documents: DataFrame, min_sentences: int = 2, min_w
                              f"id {id_type}, text_hash long, runs array<struct<run:long,sentences:int>>")
             .select("id", "text_hash", F.posexplode("runs").alias("at", "r"))
             .select("id", "text_hash", "at", "r.run", "r.sentences").where("sentences > 0"))
-    repeated = runs.groupBy("run").count().where("count > 1").select("run")
+    # Written before they are joined, so that adaptive execution can split the partition of a frequent run.
+    repeated = runs.groupBy("run").count().where("count > 1").select("run").checkpoint()
     found = runs.join(repeated, "run").checkpoint()
     place = F.struct("id", "text_hash", "at")
-    firsts = found.groupBy("run").agg(F.min(place).alias("first"))
+    firsts = found.groupBy("run").agg(F.min(place).alias("first")).checkpoint()
     repeats = (found.join(firsts, "run").where(place > F.col("first"))
                .groupBy(F.col("id").alias("r_id"), F.col("text_hash").alias("r_hash"))
                .agg(F.collect_set(F.struct("at", "sentences")).alias("repeats")))

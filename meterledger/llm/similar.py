@@ -39,6 +39,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterledger.llm.hashing import mix, shingle_hashes, text_blocks, words_of
+from meterledger.llm.names import array_folder, repeated_names
 from meterledger.llm.shipping import ship_package
 from meterledger.operators.graph import connected_components
 from meterledger.sources.sinks import checkpoint_root
@@ -217,8 +218,9 @@ def similar_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     of the group; its own for a document without links) and ``keep`` (true for
     the one document of a group that has the smallest id).
     """
-    ship_package(documents.sparkSession)
-    checkpoint_root(documents.sparkSession)
+    spark = documents.sparkSession
+    ship_package(spark)
+    checkpoint_root(spark)
     texts = documents.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"),
                              F.col(text_col).alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
@@ -228,14 +230,27 @@ def similar_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str =
 
     node = F.xxhash64("print", "size").alias("node")
     classes = (profiles.where("size > 0").groupBy(node)
-               .agg(F.min(F.struct("id", "text_hash")).alias("first"), F.first("signatures").alias("signatures")))
-    signed = classes.select("node", F.explode("signatures").alias("signature"))
-    hubs = (signed.groupBy("signature").agg(F.min("node").alias("hub"), F.max("node").alias("other"))
-            .where("hub < other").select("signature", "hub"))
+               .agg(F.min(F.struct("id", "text_hash")).alias("first"), F.first("signatures").alias("signatures"))
+               .checkpoint())
+
+    def name_rows(batch: pa.RecordBatch) -> Iterator[tuple]:
+        yield batch["signatures"].flatten().to_numpy(zero_copy_only=False).view(np.uint64), None
+
+    repeated = repeated_names(classes.select("signatures"), array_folder(spark, "signatures"), name_rows)
+
+    def keep_repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = batch["signatures"].flatten().to_numpy(zero_copy_only=False)
+            owner = np.repeat(batch["node"].to_numpy(), batch["signatures"].value_lengths().to_numpy(zero_copy_only=False))
+            known = repeated.find(found.view(np.uint64))[0]
+            yield pa.RecordBatch.from_arrays([pa.array(owner[known]), pa.array(found[known])], names=["node", "signature"])
+
+    signed = classes.select("node", "signatures").mapInArrow(keep_repeated, "node long, signature long")
+    hubs = signed.groupBy("signature").agg(F.min("node").alias("hub")).checkpoint()
     members = signed.join(hubs, "signature").select("hub", "node").distinct().checkpoint()
 
     sized = (members.join(profiles.where("size > 0").select(node, "size").distinct(), "node")
-             .groupBy("hub").agg(F.ceil(F.sum("size") / BLOCK_TOKENS).cast("int").alias("blocks")))
+             .groupBy("hub").agg(F.ceil(F.sum("size") / BLOCK_TOKENS).cast("int").alias("blocks")).checkpoint())
     wanted = (members.join(sized, "hub").groupBy("node").agg(F.collect_list(F.struct("hub", "blocks")).alias("hubs"))
               .join(classes.select("node", "first"), "node")
               .select("node", "hubs", F.col("first.id").alias("id"), F.col("first.text_hash").alias("text_hash")))
