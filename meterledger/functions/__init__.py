@@ -16,11 +16,11 @@ from meterledger.functions.calendar import (
     semester_label,
 )
 from meterledger.functions.keys import installation_key, normalized_name, tax_digits
-from meterledger.functions.kwh import kwh_sql, parse_kwh, received_kwh
+from meterledger.functions.kwh import kwh_sql, parse_kwh, received_kwh, sum_kwh
 from meterledger.functions.money import applied_discount_pct, delivery_gap, unit_price
 
 __all__ = [
-    "installation_key", "tax_digits", "normalized_name", "parse_kwh", "kwh_sql", "received_kwh",
+    "installation_key", "tax_digits", "normalized_name", "parse_kwh", "kwh_sql", "received_kwh", "sum_kwh",
     "month_start", "month_index", "next_month_start", "semester", "semester_label", "month_label",
     "unit_price", "applied_discount_pct", "delivery_gap",
 ]

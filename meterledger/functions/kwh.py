@@ -25,8 +25,8 @@ def kwh_sql(text: str, strict: bool = False) -> str:
         other = "NULL"
     # The common case (a signed run of digits) is tested first, so most
     # values cost one pattern match.
-    return (f"CAST(CASE WHEN {whole} RLIKE '^[+-]?[0-9]+$' THEN {value} "
-            f"WHEN {whole} RLIKE '^[+-]?$' THEN CAST(0 AS BIGINT) "
+    return (f"CAST(CASE WHEN {whole} RLIKE '^[+-]?[0-9]+\\\\z' THEN {value} "
+            f"WHEN {whole} RLIKE '^[+-]?\\\\z' THEN CAST(0 AS BIGINT) "
             f"ELSE {other} END AS BIGINT)")
 
 
@@ -43,6 +43,16 @@ def parse_kwh(text: str, strict: bool = False) -> Column:
     return F.expr(kwh_sql(text, strict))
 
 
+def sum_kwh(column: str | Column) -> Column:
+    """Sum of whole kWh as BIGINT; null where the total is beyond 64 bits.
+
+    Adding up decimals lets single readings near the 64-bit limit pass
+    without stopping a report.
+    """
+    value = F.col(column) if isinstance(column, str) else column
+    return F.sum(value.cast("decimal(38,0)")).try_cast("bigint")
+
+
 def received_kwh(offpeak: str = "offpeak_text", peak: str = "peak_text") -> Column:
     """Off-peak plus peak whole kWh; null when either text is invalid."""
     return F.expr(f"try_add({kwh_sql(offpeak)}, {kwh_sql(peak)})")

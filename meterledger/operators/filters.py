@@ -47,12 +47,5 @@ def filter_installation_number(df: DataFrame, number: int | None,
     """
     if number is None:
         return df
-    return df.where(F.expr(f"{column} RLIKE '^[0-9]+$' AND "
+    return df.where(F.expr(rf"{column} RLIKE '^[0-9]+\\z' AND "
                            f"try_cast({column} AS DECIMAL(38,0)) = CAST({int(number)} AS DECIMAL(38,0))"))
-
-
-def filter_generator(df: DataFrame, generator: str | None, column: str = "generator") -> DataFrame:
-    """Rows of one generating installation, compared as exact text."""
-    if generator is None:
-        return df
-    return df.where(F.col(column) == F.lit(generator))

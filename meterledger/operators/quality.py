@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterledger.functions import installation_key, month_start, normalized_name, received_kwh, tax_digits
+from meterledger.functions import installation_key, month_start, normalized_name, received_kwh, sum_kwh, tax_digits
 from meterledger.operators.cleaning import add_calendar_buckets
 from meterledger.operators.statement import subscriber_dimension
 from meterledger.sources.tables import LedgerTables
@@ -72,7 +72,7 @@ def subscribers_validation(subscribers: DataFrame, plans: DataFrame, partners: D
     codes = [
         ("no_key", F.col("composite_key").isNull()),
         ("empty_installation", inst == ""),
-        ("not_digits", (inst != "") & ~inst.rlike(r"^[0-9]+$")),
+        ("not_digits", (inst != "") & ~inst.rlike(r"^[0-9]+\z")),
         ("shared_installation", F.coalesce(F.col("shared"), F.lit(False))),
         ("bad_tax_id", F.col("tax_digits").isNull() | ~digits_len.isin(11, 14)),
         ("no_plan", F.col("plan_known").isNull()),
@@ -93,8 +93,7 @@ def orphan_readings(readings: DataFrame, subscribers: DataFrame) -> DataFrame:
                         .agg(F.count(F.lit(1)).alias("row_count"),
                              F.min(month_start("reading_date")).alias("first_month"),
                              F.max(month_start("reading_date")).alias("last_month"),
-                             F.sum(received_kwh())
-                             .alias("received_kwh")))
+                             sum_kwh(received_kwh()).alias("received_kwh")))
     claimed = _with_installation(subscribers).select("installation").where(F.col("installation").isNotNull())
     return per_installation.join(claimed, "installation", "left_anti")
 
@@ -110,23 +109,16 @@ def subscribers_without_readings(subscribers: DataFrame, readings: DataFrame) ->
 def missing_reading_months(subscribers: DataFrame, readings: DataFrame) -> DataFrame:
     """Calendar months with no reading strictly inside a subscriber's reading history.
 
-    Readings collapse to distinct installation-months first; the months
-    between the first and last are generated per subscriber from the
-    calendar (bounded by the history's span), and present months are
-    removed with an anti join.
+    Readings collapse to the set of months of each installation, at most one
+    entry for each calendar month, which is taken out of the full sequence
+    between the first and the last.
     """
-    months = readings.select("installation", month_start("reading_date").alias("month_start")).distinct()
+    months = readings.groupBy("installation").agg(F.collect_set(month_start("reading_date")).alias("months"))
     subs = _with_installation(subscribers).select("subscriber_id", "installation").where(
         F.col("installation").isNotNull())
-    present = months.join(subs, "installation")
-    spans = present.groupBy("subscriber_id", "installation").agg(
-        F.min("month_start").alias("first"), F.max("month_start").alias("last"))
-    inner = spans.where(F.add_months("first", 1) < F.col("last")).select(
-        "subscriber_id", "installation",
-        F.explode(F.sequence(F.add_months("first", 1), F.add_months("last", -1),
-                             F.expr("interval 1 month"))).alias("month_start"))
-    return inner.join(present.select("subscriber_id", "month_start"), ["subscriber_id", "month_start"],
-                      "left_anti").select("subscriber_id", "installation", "month_start")
+    gaps = F.array_except(F.sequence(F.array_min("months"), F.array_max("months"), F.expr("interval 1 month")), "months")
+    return (subs.join(months.where("size(months) > 0"), "installation")
+            .select("subscriber_id", "installation", F.explode(gaps).alias("month_start")))
 
 
 def untariffed_readings(tables: LedgerTables) -> DataFrame:

@@ -26,14 +26,31 @@ def _ordered(cols) -> Column:
     return F.struct(*[F.col(c) for c in cols])
 
 
+def reading_versions(readings: DataFrame) -> DataFrame:
+    """One row per installation and month: the current reading and how many versions it had.
+
+    Takes raw readings, or rows that this function made of parts of them:
+    batches can be reduced one by one and the results reduced again.
+    """
+    return _versions(readings, "installation", READING_ORDER)
+
+
+def generation_versions(generation: DataFrame) -> DataFrame:
+    """As ``reading_versions``, per generator and month of the generation report."""
+    return _versions(generation, "generator", GENERATION_ORDER)
+
+
+def _versions(rows: DataFrame, key: str, order: tuple[str, ...]) -> DataFrame:
+    count = F.sum("versions") if "versions" in rows.columns else F.count(F.lit(1))
+    latest = (rows.groupBy(key, month_start("reading_date").alias("month_start"))
+              .agg(F.max(_ordered(order)).alias("v"), count.alias("versions")))
+    columns = [c for c in (*order[1:], "loaded_at") if c != "source_file"] + (["source_file"] if "source_file" in order else [])
+    return latest.select(key, "month_start", *[F.col(f"v.{c}").alias(c) for c in columns], "versions")
+
+
 def readings_latest_version(readings: DataFrame) -> DataFrame:
     """One current reading per installation and month, with the number of versions."""
-    latest = (readings.groupBy("installation", month_start("reading_date").alias("month_start"))
-              .agg(F.max(_ordered(READING_ORDER)).alias("v"), F.count(F.lit(1)).alias("versions")))
-    return latest.select("installation", "month_start",
-                         *[F.col(f"v.{c}").alias(c) for c in
-                           ("reading_date", "offpeak_text", "peak_text", "loaded_at", "source_file")],
-                         "versions")
+    return reading_versions(readings)
 
 
 def merge_current_readings(stored: DataFrame, batch: DataFrame) -> DataFrame:
@@ -74,12 +91,9 @@ def validate_readings(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def generation_current(generation: DataFrame) -> DataFrame:
     """Current row per generator and month, with parsed generated and peak kWh."""
-    latest = (generation.groupBy("generator", month_start("reading_date").alias("month_start"))
-              .agg(F.max(_ordered(GENERATION_ORDER)).alias("v"), F.count(F.lit(1)).alias("versions")))
-    return latest.select("generator", "month_start", F.col("v.reading_date").alias("reading_date"),
-                         parse_kwh("v.offpeak_text").alias("generated_kwh"),
-                         parse_kwh("v.peak_text").alias("peak_kwh"),
-                         F.col("v.loaded_at").alias("loaded_at"), "versions")
+    return generation_versions(generation).select(
+        "generator", "month_start", "reading_date", parse_kwh("offpeak_text").alias("generated_kwh"),
+        parse_kwh("peak_text").alias("peak_kwh"), "loaded_at", "versions")
 
 
 def generation_quarantine(generation: DataFrame) -> DataFrame:
@@ -115,13 +129,16 @@ def load_latency_by_month(readings: DataFrame, days: int = 60) -> DataFrame:
 
 def duplicate_readings(readings: DataFrame) -> DataFrame:
     """Installation-months reported more than once: exact reloads versus corrections."""
-    whole = F.struct(*[F.col(c) for c in readings.columns])
-    return (readings.groupBy("installation", month_start("reading_date").alias("month_start"))
-            .agg(F.count(F.lit(1)).alias("row_count"),
-                 F.count_distinct(whole).alias("distinct_rows"),
-                 F.count_distinct(F.struct("offpeak_text", "peak_text")).alias("distinct_values"),
-                 F.min("loaded_at").alias("first_loaded"),
-                 F.max("loaded_at").alias("last_loaded"))
+    key = ["installation", "month_start"]
+    rows = (readings.withColumn("month_start", month_start("reading_date"))
+            .groupBy(*key, *[c for c in readings.columns if c != "installation"]).agg(F.count(F.lit(1)).alias("copies")))
+    values = rows.groupBy(*key, "offpeak_text", "peak_text").agg(
+        F.sum("copies").alias("row_count"), F.count(F.lit(1)).alias("distinct_rows"),
+        F.min("loaded_at").alias("first_loaded"), F.max("loaded_at").alias("last_loaded"))
+    return (values.groupBy(*key)
+            .agg(F.sum("row_count").alias("row_count"), F.sum("distinct_rows").alias("distinct_rows"),
+                 F.count(F.lit(1)).alias("distinct_values"), F.min("first_loaded").alias("first_loaded"),
+                 F.max("last_loaded").alias("last_loaded"))
             .where(F.col("row_count") > 1))
 
 

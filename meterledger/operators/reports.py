@@ -13,12 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterledger.functions import month_index
-
-
-def _sum_or_null(col: str):
-    """Sum ignoring nulls; null when every value is null (Spark's ``sum``)."""
-    return F.sum(col)
+from meterledger.functions import month_index, sum_kwh
 
 
 def _exact_mean(col: str):
@@ -35,9 +30,9 @@ def plant_monthly_delivery(facts: DataFrame) -> DataFrame:
     return (facts.groupBy("plant_id", "month_start")
             .agg(F.count_distinct("subscriber_id").alias("subscribers"),
                  F.count(F.lit(1)).alias("statement_rows"),
-                 _sum_or_null("received_kwh").alias("received_kwh"),
+                 sum_kwh("received_kwh").alias("received_kwh"),
                  F.sum(F.col("contracted_kwh").cast("bigint")).alias("contracted_kwh"),
-                 _sum_or_null("gap_kwh").alias("gap_kwh"),
+                 sum_kwh("gap_kwh").alias("gap_kwh"),
                  F.sum("monthly_fee").cast("decimal(25,2)").alias("fees")))
 
 
@@ -50,7 +45,7 @@ def partner_monthly_summary(facts: DataFrame, partners: DataFrame) -> DataFrame:
     """
     totals = (facts.groupBy("partner_id", "month_start")
               .agg(F.count_distinct("subscriber_id").alias("subscribers"),
-                   _sum_or_null("received_kwh").alias("received_kwh"),
+                   sum_kwh("received_kwh").alias("received_kwh"),
                    F.sum("monthly_fee").cast("decimal(25,2)").alias("fees"),
                    _exact_mean("applied_discount_pct").alias("mean_applied_discount")))
     names = F.broadcast(partners.select("partner_id", "partner_name"))
@@ -72,12 +67,12 @@ def utility_semester_discount(facts: DataFrame) -> DataFrame:
 
 def monthly_gaps(gaps: DataFrame, null_as_zero: bool = False) -> DataFrame:
     """One row per subscriber and month with the month's summed values."""
-    gap = F.sum("gap_kwh")
+    gap = sum_kwh("gap_kwh")
     if null_as_zero:
         gap = F.coalesce(gap, F.lit(0).cast("bigint"))
     return (gaps.groupBy("subscriber_id", "month_start")
             .agg(gap.alias("gap_kwh"),
-                 F.sum("received_kwh").alias("received_kwh"),
+                 sum_kwh("received_kwh").alias("received_kwh"),
                  F.sum(F.col("contracted_kwh").cast("bigint")).alias("contracted_kwh")))
 
 
@@ -86,9 +81,9 @@ def subscriber_yearly_balance(gaps: DataFrame) -> DataFrame:
     monthly = monthly_gaps(gaps)
     return (monthly.groupBy("subscriber_id", F.year("month_start").alias("reading_year"))
             .agg(F.count(F.lit(1)).alias("months"),
-                 F.sum("received_kwh").alias("received_kwh"),
+                 sum_kwh("received_kwh").alias("received_kwh"),
                  F.sum("contracted_kwh").alias("contracted_kwh"),
-                 F.sum("gap_kwh").alias("gap_kwh"),
+                 sum_kwh("gap_kwh").alias("gap_kwh"),
                  F.count_if(F.col("gap_kwh") < 0).alias("shortfall_months")))
 
 
@@ -103,7 +98,7 @@ def chronic_shortfall(gaps: DataFrame, min_months: int = 3) -> DataFrame:
     runs = neg.withColumn("run", month_index("month_start") - F.row_number().over(w))
     return (runs.groupBy("subscriber_id", "run")
             .agg(F.min("month_start").alias("run_start"), F.max("month_start").alias("run_end"),
-                 F.count(F.lit(1)).cast("int").alias("months"), F.sum("gap_kwh").alias("total_gap"))
+                 F.count(F.lit(1)).cast("int").alias("months"), sum_kwh("gap_kwh").alias("total_gap"))
             .where(F.col("months") >= min_months)
             .select("subscriber_id", "run_start", "run_end", "months", "total_gap"))
 
@@ -140,7 +135,7 @@ def top_shortfall_subscribers(facts: DataFrame, top: int = 10) -> DataFrame:
     ``top`` rows per group in each task before the shuffle.
     """
     totals = (facts.groupBy("plant_id", "reading_year", "subscriber_id")
-              .agg(F.sum("gap_kwh").alias("total_gap"))
+              .agg(sum_kwh("gap_kwh").alias("total_gap"))
               .where(F.col("total_gap") < 0))
     w = Window.partitionBy("plant_id", "reading_year").orderBy("total_gap", "subscriber_id")
     return (totals.withColumn("position", F.row_number().over(w))
@@ -157,10 +152,14 @@ def statement_rollup(facts: DataFrame, from_year: int = 2023) -> DataFrame:
             F.lit("Semestre_"), F.col("tariff_semester").cast("string"), F.lit("_"),
             F.col("reading_year").cast("string")))
     level = F.lit(3) - sum(F.grouping(k).cast("int") for k in keys)
-    return (rows.rollup(*keys)
+    # Totals of the lowest level first, so that the rollup repeats few rows.
+    totals = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"),
+                                     F.sum(F.col("received_kwh").cast("decimal(38,0)")).alias("received_kwh"),
+                                     F.sum("monthly_fee").alias("monthly_fee"))
+    return (totals.rollup(*keys)
             .agg(level.alias("rollup_level"),
-                 F.count(F.lit(1)).alias("statement_rows"),
-                 F.sum("received_kwh").alias("received_kwh"),
+                 F.sum("rows").alias("statement_rows"),
+                 sum_kwh("received_kwh").alias("received_kwh"),
                  F.sum("monthly_fee").cast("decimal(25,2)").alias("fees"))
             .select(F.col("rollup_level").cast("int"), *keys, "statement_rows", "received_kwh", "fees"))
 
@@ -214,7 +213,7 @@ def cancellations_by_plant(subscribers: DataFrame, plant_links: DataFrame, plant
 def generation_vs_credits(facts: DataFrame, current_generation: DataFrame, plants: DataFrame) -> DataFrame:
     """Per plant and month: energy its generator produced against energy credited."""
     credited = (facts.groupBy("plant_id", "month_start")
-                .agg(F.sum("received_kwh").alias("credited_kwh"), F.lit(True).alias("_has_facts")))
+                .agg(sum_kwh("received_kwh").alias("credited_kwh")))
     produced = (current_generation.select("generator", "month_start", "generated_kwh")
                 .join(plants.where(F.col("generator").isNotNull()).select("plant_id", "generator"),
                       "generator")

@@ -103,5 +103,4 @@ SAMPLE_COLUMNS = ("subscriber_id", "plant_id", "month_start", "reading_date", "i
 
 def statement_sample(facts: DataFrame, seed: int = 42, fraction: float = 0.01) -> DataFrame:
     """Reproducible random sample of statement rows for manual billing audits."""
-    sampled = bernoulli_sample(facts, fraction, seed)
-    return sampled.select(*SAMPLE_COLUMNS)
+    return bernoulli_sample(facts.select(*SAMPLE_COLUMNS), fraction, seed)

@@ -1,32 +1,28 @@
 """Batch jobs that read the ledger tables and write their results.
 
 Each job takes explicit input and output locations.  Writes go through
-Spark's commit protocol; month-partitioned tables are rewritten only in the
-months a run touches.
+Spark's commit protocol.  Tables that grow load by load keep every load in a
+folder of its own, and no load touches the folder of another.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import hashlib
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from meterledger.operators import models as md
 from meterledger.operators import readings as rd
 from meterledger.operators.quality import subscribers_validation
 from meterledger.operators.terms import monthly_delivery_gap
 from meterledger.plans import statements
-from meterledger.sources import SCHEMAS, LedgerTables, write_documents, write_month_partitioned, write_rows
-from meterledger.sources.sinks import key_bucket
+from meterledger.sources import LedgerTables, read_files, write_documents, write_month_partitioned, write_rows
 
 
 def read_raw(spark: SparkSession, path: str, table: str, fmt: str = "parquet") -> DataFrame:
-    """Raw files of one table (Parquet, CSV with a header, or any Spark format)
-    read with the table's declared schema."""
-    reader = spark.read.schema(SCHEMAS[table])
-    if fmt == "csv":
-        return reader.option("header", "true").csv(path)
-    return reader.format(fmt).load(path)
+    """Raw files of one table (Parquet, CSV with a header, or any Spark format) with its declared columns."""
+    return read_files(spark, path, table, fmt)
 
 
 def write_current_terms_statement(spark: SparkSession, source: str, output: str, **params) -> str:
@@ -59,59 +55,50 @@ def write_subscriber_documents(spark: SparkSession, source: str, output: str, fr
     return write_documents(statements.subscriber_documents(spark, source, from_year), output)
 
 
-def ingest_readings(spark: SparkSession, raw: str, output: str, quarantine: str,
-                    fmt: str = "parquet") -> dict[str, int]:
-    """Load raw utility files with the declared schema, keep valid rows, quarantine the rest.
+def _load_folder(table: str, raw: str, load: str | None) -> str:
+    """Folder of one load; by default each raw path is a load of its own."""
+    return f"{table.rstrip('/')}/load={load or hashlib.sha256(raw.encode()).hexdigest()[:16]}"
+
 
-    Valid rows go to a table partitioned by month; invalid rows keep their
-    original columns plus the failing column names.  Returns the counts of
-    read, valid and quarantined rows, taken from the written tables.
+def ingest_readings(spark: SparkSession, raw: str, output: str, quarantine: str,
+                    fmt: str = "parquet", load: str | None = None) -> dict[str, int]:
+    """Add raw utility files to the readings table and quarantine their invalid rows.
+
+    Every load keeps its rows in a folder of its own in both tables, with the
+    valid ones partitioned by month.  Loading the same path (or ``load`` id)
+    again replaces that load alone, so a rerun changes nothing and a late file
+    for an old month adds its rows.  Returns the counts of rows read from the
+    files and of rows written as valid and as quarantined.
     """
-    valid, bad = rd.validate_readings(read_raw(spark, raw, "readings", fmt))
-    write_month_partitioned(valid, output)
-    write_rows(bad, quarantine)
-    n_valid = spark.read.parquet(output).count()
-    n_bad = spark.read.parquet(quarantine).count()
-    return {"read": n_valid + n_bad, "valid": n_valid, "quarantined": n_bad}
+    rows = read_raw(spark, raw, "readings", fmt)
+    valid, bad = rd.validate_readings(rows)
+    kept, held = (_load_folder(table, raw, load) for table in (output, quarantine))
+    write_month_partitioned(valid, kept)
+    write_rows(bad, held)
+    return {"read": rows.count(), "valid": spark.read.parquet(kept).count(), "quarantined": spark.read.parquet(held).count()}
 
 
 def ingest_generation(spark: SparkSession, raw: str, output: str, quarantine: str,
-                      fmt: str = "parquet") -> dict[str, int]:
-    """Load the generation report, write the current row per generator and month,
-    and quarantine rows whose generated kWh is invalid."""
-    gen = read_raw(spark, raw, "generation", fmt)
-    write_rows(rd.generation_current(gen), output)
-    write_rows(rd.generation_quarantine(gen), quarantine)
-    return {"current": spark.read.parquet(output).count(),
-            "quarantined": spark.read.parquet(quarantine).count()}
-
-
-def upsert_readings(spark: SparkSession, table: str, batch: DataFrame, key_buckets: int = 1) -> None:
-    """Merge a batch of raw readings into the stored current-reading table.
-
-    The table is partitioned by month and, when ``key_buckets`` is above 1,
-    a hash bucket of the installation and month (keep the count for the life
-    of the table); only the folders the batch touches are read and rewritten.
-    The merge keeps the greatest row per installation and month, so running
-    the same batch twice leaves the table unchanged.
+                      fmt: str = "parquet", load: str | None = None) -> dict[str, int]:
+    """Add a generation report to the table that ``read_current_generation`` reads, and quarantine its invalid rows.
+
+    Loads are kept apart as in ``ingest_readings``.
+    """
+    rows = read_raw(spark, raw, "generation", fmt)
+    kept, held = (_load_folder(table, raw, load) for table in (output, quarantine))
+    write_rows(rd.generation_versions(rows), kept)
+    write_rows(rd.generation_quarantine(rows), held)
+    return {"read": rows.count(), "current": spark.read.parquet(kept).count(), "quarantined": spark.read.parquet(held).count()}
+
+
+def upsert_readings(spark: SparkSession, table: str, batch: DataFrame) -> None:
+    """Merge a batch of raw readings into the current-reading table.
+
+    The batch becomes a new folder; nothing stored is changed, so a job that
+    stops halfway loses no row.  ``read_current_readings`` picks the greatest
+    row per installation and month, which a repeated batch does not alter.
     """
-    keys = ["installation", "month_start"]
-    parts = ["month_start", "key_bucket"] if key_buckets > 1 else ["month_start"]
-    batch = batch.withColumn("month_start", F.trunc("reading_date", "month"))
-    if key_buckets > 1:
-        batch = batch.withColumn("key_bucket", key_bucket(keys, key_buckets))
-    batch = batch.checkpoint(eager=True)
-    touched = batch.select(*parts).distinct()
-    try:
-        stored = spark.read.parquet(table).join(touched, parts, "left_semi")
-    except AnalysisException:
-        stored = spark.createDataFrame([], rd.readings_latest_version(batch).drop("versions").schema)
-    merged = rd.merge_current_readings(stored, batch.drop(*parts))
-    if key_buckets > 1:
-        merged = merged.withColumn("key_bucket", key_bucket(keys, key_buckets))
-    merged = merged.checkpoint(eager=True)
-    (merged.hint("rebalance", *parts).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(table))
+    write_rows(rd.reading_versions(batch), f"{table.rstrip('/')}/batch={uuid.uuid4().hex}")
 
 
 def write_subscribers_validation(spark: SparkSession, source: str, output: str) -> str:

@@ -6,21 +6,9 @@ is retried without leaving partial files in the committed output.
 
 from __future__ import annotations
 
-import os
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-
-# Each month of a keyed table is split into this many folders by a hash of
-# the row key, so merges rewrite only the folders their keys fall in.
-KEY_BUCKETS = 32
-
-
-def key_bucket(keys: list[str], buckets: int = KEY_BUCKETS) -> Column:
-    """Folder number of a row key, ``0 .. buckets - 1``."""
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+from pyspark.sql import DataFrame, SparkSession
 
 
 def write_rows(df: DataFrame, path: str, partition_by: list[str] | None = None,
@@ -80,10 +68,8 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/meterledger/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can use the path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a folder holds anything, in any store that Spark reads."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    return system.exists(folder) and len(system.listStatus(folder)) > 0

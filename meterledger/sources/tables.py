@@ -12,6 +12,7 @@ import os
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 # Column layout of each table, as Spark DDL.
 SCHEMAS: dict[str, str] = {
@@ -55,12 +56,34 @@ def table_path(source: str, name: str) -> str:
     return os.path.join(source, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, source: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read one ledger table with its declared schema."""
+def check_columns(found: StructType, name: str) -> None:
+    """Raise an error that names every declared column of table ``name`` that is missing or has another type."""
+    have = {f.name: f.dataType.simpleString() for f in found}
+    want = {f.name: f.dataType.simpleString() for f in StructType.fromDDL(SCHEMAS[name])}
+    wrong = [f"{c} is {have[c]}, not {t}" if c in have else f"{c} ({t}) is missing"
+             for c, t in want.items() if have.get(c) != t]
+    if wrong:
+        raise ValueError(f"table {name}: {'; '.join(wrong)}; found columns {', '.join(have)}")
+
+
+def read_files(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Files of table ``name``, with its declared columns and no others.
+
+    A missing, renamed or retyped column is an error.  CSV files need a header
+    with the declared columns in the declared order.
+    """
     if name not in SCHEMAS:
         raise KeyError(f"unknown table {name!r}; known: {', '.join(TABLE_NAMES)}")
-    path = table_path(source, name) if fmt == "parquet" else os.path.join(source, name)
-    return spark.read.schema(SCHEMAS[name]).format(fmt).load(path)
+    if fmt == "csv":
+        return (spark.read.schema(SCHEMAS[name]).option("header", "true").option("enforceSchema", "false").csv(path))
+    found = spark.read.format(fmt).load(path)
+    check_columns(found.schema, name)
+    return found.select(*StructType.fromDDL(SCHEMAS[name]).names)
+
+
+def read_table(spark: SparkSession, source: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Read one ledger table of a source folder."""
+    return read_files(spark, table_path(source, name) if fmt == "parquet" else os.path.join(source, name), name, fmt)
 
 
 @dataclass
@@ -93,12 +116,6 @@ class LedgerTables:
             self.frames[name] = read_table(self.spark, self.source, name, self.fmt)
         return self.frames[name]
 
-    def with_table(self, name: str, df: DataFrame) -> "LedgerTables":
-        """A copy of this handle with one table replaced."""
-        frames = dict(self.frames)
-        frames[name] = df
-        return LedgerTables(spark=self.spark, source=self.source, fmt=self.fmt, frames=frames)
-
     subscribers = property(lambda self: self.table("subscribers"))
     readings = property(lambda self: self.table("readings"))
     plans = property(lambda self: self.table("plans"))

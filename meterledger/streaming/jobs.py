@@ -1,7 +1,7 @@
 """Structured Streaming jobs over the utility's landed report files.
 
 The utility drops report files into a landing folder; the file source picks
-them up oldest first, ``max_files`` per micro-batch.  Every job keeps its
+them up oldest first.  Every job keeps its
 progress in a checkpoint folder, so a stopped job resumes where it left
 off:
 
@@ -9,16 +9,13 @@ off:
   go to the Parquet file sink, whose commit log makes each row land once
   even when a micro-batch is replayed after a failure.
 * Current-value tables (current reading, current generation, plant-month
-  credits) are streaming aggregations in update mode.  Their state lives in
-  the checkpoint, and each micro-batch merges the changed keys into a
-  table partitioned by month (and, for large tables, a key bucket),
-  overwriting only the folders it touches.
-  A replayed batch carries the same full aggregates, so the merge is
-  idempotent.
+  credits) reduce each micro-batch to one row per key and write it to a folder
+  named for the batch id.  Readers reduce the batches again.  A replay writes
+  its own folder anew and touches no other, so no crash can lose or double a row.
 * Validation writes each micro-batch's valid and quarantined rows under a
   folder named for the batch id; a replay overwrites that folder.
 
-Without a watermark, aggregation and de-duplication state keep every key:
+Without a watermark, de-duplication state keeps every row:
 late rows and reloads may arrive months later and must still count.  On a
 cluster, set ``spark.sql.streaming.stateStore.providerClass`` to the RocksDB
 provider so that state lives off-heap and spills to local disk.
@@ -30,16 +27,15 @@ import os
 from collections.abc import Callable
 from decimal import Decimal
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from meterledger.functions import month_start, parse_kwh
+from meterledger.functions import sum_kwh
 from meterledger.operators import readings as rd
 from meterledger.operators.statement import statement_rows, subscriber_dimension
-from meterledger.sources.sinks import checkpoint_root, key_bucket
-from meterledger.sources.tables import SCHEMAS, LedgerTables
+from meterledger.sources.sinks import checkpoint_root, folder_exists
+from meterledger.sources.tables import SCHEMAS, LedgerTables, read_files
 
 STREAM_FACT_COLUMNS = (
     "subscriber_id", "plant_id", "month_start", "reading_date", "installation", "contracted_kwh",
@@ -49,11 +45,18 @@ ALERT_COLUMNS = ("subscriber_id", "plant_id", "reading_date", "received_kwh", "c
                  "gap_kwh", "loaded_at")
 
 
-def landed(spark: SparkSession, landing: str, table: str = "readings", max_files: int = 4) -> DataFrame:
-    """Stream of the report files landed in a folder, read with the table's declared schema."""
-    return (spark.readStream.schema(SCHEMAS[table])
-            .option("maxFilesPerTrigger", max_files)
-            .parquet(landing))
+def landed(spark: SparkSession, landing: str, table: str = "readings", max_files: int | None = None) -> DataFrame:
+    """Stream of the report files landed in a folder, with the table's declared columns.
+
+    Files that are there when the stream starts are checked against them.
+    ``max_files`` limits a micro-batch; by default it takes all files that have landed.
+    """
+    if folder_exists(spark, landing):
+        read_files(spark, landing, table)
+    reader = spark.readStream.schema(SCHEMAS[table])
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(landing)
 
 
 def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -79,9 +82,10 @@ def stream_facts(tables: LedgerTables, stream: DataFrame, from_year: int = 2022)
 
 
 def statement_stream(spark: SparkSession, source: str, landing: str, output: str, checkpoint: str,
-                     available_now: bool = True, partition_by_month: bool = True) -> StreamingQuery:
+                     available_now: bool = True, partition_by_month: bool = True,
+                     max_files: int | None = None) -> StreamingQuery:
     """Append the statement rows of arriving readings to a Parquet table."""
-    facts = stream_facts(LedgerTables.load(spark, source), landed(spark, landing))
+    facts = stream_facts(LedgerTables.load(spark, source), landed(spark, landing, max_files=max_files))
     writer = facts.select(*STREAM_FACT_COLUMNS).writeStream.format("parquet").outputMode("append")
     if partition_by_month:
         writer = writer.partitionBy("month_start")
@@ -90,9 +94,10 @@ def statement_stream(spark: SparkSession, source: str, landing: str, output: str
 
 def shortfall_alerts_stream(spark: SparkSession, source: str, landing: str, output: str,
                             checkpoint: str, available_now: bool = True,
-                            threshold: float = 0.2) -> StreamingQuery:
+                            threshold: float = 0.2,
+                            max_files: int | None = None) -> StreamingQuery:
     """Alert on statement rows whose gap is below ``-threshold`` times the allowance."""
-    facts = stream_facts(LedgerTables.load(spark, source), landed(spark, landing))
+    facts = stream_facts(LedgerTables.load(spark, source), landed(spark, landing, max_files=max_files))
     c = F.col("contracted_kwh")
     alerts = facts.where(c.isNotNull() & (c > 0)
                          & (F.col("gap_kwh") < -F.lit(Decimal(str(threshold))) * c))
@@ -101,24 +106,27 @@ def shortfall_alerts_stream(spark: SparkSession, source: str, landing: str, outp
 
 
 def late_arrival_stream(spark: SparkSession, landing: str, output: str, checkpoint: str,
-                        days: int = 60, available_now: bool = True) -> StreamingQuery:
+                        days: int = 60, available_now: bool = True,
+                        max_files: int | None = None) -> StreamingQuery:
     """Flag readings loaded more than ``days`` after their month, as they arrive."""
-    late = rd.late_readings(landed(spark, landing), days)
+    late = rd.late_readings(landed(spark, landing, max_files=max_files), days)
     writer = late.writeStream.format("parquet").outputMode("append").option("path", output)
     return _start(writer, checkpoint, available_now)
 
 
 def readings_stream_dedup(spark: SparkSession, landing: str, output: str, checkpoint: str,
-                          available_now: bool = True) -> StreamingQuery:
+                          available_now: bool = True,
+                          max_files: int | None = None) -> StreamingQuery:
     """Drop readings equal in every column to one already passed, however late."""
-    stream = landed(spark, landing)
+    stream = landed(spark, landing, max_files=max_files)
     unique = stream.dropDuplicates(stream.columns)
     writer = unique.writeStream.format("parquet").outputMode("append").option("path", output)
     return _start(writer, checkpoint, available_now)
 
 
 def readings_stream_validation(spark: SparkSession, landing: str, output: str, checkpoint: str,
-                               available_now: bool = True) -> StreamingQuery:
+                               available_now: bool = True,
+                               max_files: int | None = None) -> StreamingQuery:
     """Split arriving readings into valid rows and quarantined rows with a reason.
 
     Each micro-batch writes ``valid/batch=<id>`` and ``quarantine/batch=<id>``;
@@ -129,106 +137,81 @@ def readings_stream_validation(spark: SparkSession, landing: str, output: str, c
         valid.write.mode("overwrite").parquet(os.path.join(output, "valid", f"batch={batch_id}"))
         quarantine.write.mode("overwrite").parquet(os.path.join(output, "quarantine", f"batch={batch_id}"))
 
-    writer = landed(spark, landing).writeStream.foreachBatch(write_batch)
+    writer = landed(spark, landing, max_files=max_files).writeStream.foreachBatch(write_batch)
     return _start(writer, checkpoint, available_now)
 
 
 # --- current-value tables ------------------------------------------------------
 
-def _existing(spark: SparkSession, table: str) -> DataFrame | None:
-    """The stored table, or None before its first write."""
-    try:
-        return spark.read.parquet(table)
-    except AnalysisException:
-        return None
-
-
-def merge_by_key(batch: DataFrame, table: str, keys: list[str], partition: str = "month_start",
-                 key_buckets: int = 1) -> None:
-    """Replace the rows of ``batch``'s keys in a partitioned Parquet table.
-
-    The table is partitioned by ``partition`` and, when ``key_buckets`` is
-    above 1, by a hash bucket of the key as well; only the folders the batch
-    touches are read and rewritten, so with buckets a late correction for an
-    old month rewrites one bucket of that month.  The bucket count is part of
-    the table's layout: keep it for the life of the table.  The merged rows
-    are checkpointed (to the shared checkpoint folder) before the write, so
-    the write never reads the files it replaces.
-    """
-    spark = batch.sparkSession
-    parts = [partition]
-    if key_buckets > 1:
-        batch = batch.withColumn("key_bucket", key_bucket(keys, key_buckets))
-        parts.append("key_bucket")
-    batch = batch.checkpoint(eager=True)
-    merged = batch
-    current = _existing(spark, table)
-    if current is not None:
-        touched = batch.select(*parts).distinct()
-        current = current.join(touched, parts, "left_semi")
-        kept = current.join(batch.select(*keys), keys, "left_anti")
-        merged = kept.unionByName(batch.select(*current.columns)).checkpoint(eager=True)
-    (merged.hint("rebalance", *parts).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(table))
-
-
-def _merge_writer(table: str, keys: list[str], finish: Callable[[DataFrame], DataFrame],
-                  key_buckets: int):
+def _write_batches(table: str, reduce: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+    """Write each micro-batch, reduced, to a folder named for its id; a replay writes the same folder again."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_by_key(finish(batch), table, keys, key_buckets=key_buckets)
+        reduce(batch).write.mode("overwrite").parquet(os.path.join(table, f"batch={batch_id}"))
     return write_batch
 
 
 def readings_current_stream(spark: SparkSession, landing: str, table: str, checkpoint: str,
-                            available_now: bool = True, key_buckets: int = 1) -> StreamingQuery:
-    """Keep the current reading per installation and month as reloads stream in."""
-    stream = landed(spark, landing)
-    agg = (stream.groupBy("installation", month_start("reading_date").alias("month_start"))
-           .agg(F.max(F.struct(*[F.col(c) for c in rd.READING_ORDER])).alias("v"),
-                F.count(F.lit(1)).alias("versions")))
-
-    def finish(batch: DataFrame) -> DataFrame:
-        return batch.select("installation", "month_start",
-                            *[F.col(f"v.{c}").alias(c) for c in
-                              ("reading_date", "offpeak_text", "peak_text", "loaded_at", "source_file")],
-                            "versions")
-
-    writer = (agg.writeStream.outputMode("update")
-              .foreachBatch(_merge_writer(table, ["installation", "month_start"], finish, key_buckets)))
+                            available_now: bool = True, max_files: int | None = None) -> StreamingQuery:
+    """Keep the current reading per installation and month as reloads stream in; see ``read_current_readings``."""
+    writer = landed(spark, landing, max_files=max_files).writeStream.foreachBatch(_write_batches(table, rd.reading_versions))
     return _start(writer, checkpoint, available_now)
 
 
+def read_current_readings(spark: SparkSession, table: str) -> DataFrame:
+    """The current reading per installation and month of a table kept by a stream or by upserts."""
+    return rd.reading_versions(spark.read.parquet(table).drop("batch"))
+
+
 def generation_current_stream(spark: SparkSession, landing: str, table: str, checkpoint: str,
-                              available_now: bool = True, key_buckets: int = 1) -> StreamingQuery:
-    """Keep each generator's current monthly output as the generation report streams in."""
-    stream = landed(spark, landing, table="generation")
-    agg = (stream.groupBy("generator", month_start("reading_date").alias("month_start"))
-           .agg(F.max(F.struct(*[F.col(c) for c in rd.GENERATION_ORDER])).alias("v"),
-                F.count(F.lit(1)).alias("versions")))
-
-    def finish(batch: DataFrame) -> DataFrame:
-        return batch.select("generator", "month_start", F.col("v.reading_date").alias("reading_date"),
-                            parse_kwh("v.offpeak_text").alias("generated_kwh"),
-                            parse_kwh("v.peak_text").alias("peak_kwh"),
-                            F.col("v.loaded_at").alias("loaded_at"), "versions")
-
-    writer = (agg.writeStream.outputMode("update")
-              .foreachBatch(_merge_writer(table, ["generator", "month_start"], finish, key_buckets)))
-    return _start(writer, checkpoint, available_now)
+                              available_now: bool = True, max_files: int | None = None) -> StreamingQuery:
+    """Keep each generator's current monthly output as reports stream in; see ``read_current_generation``."""
+    stream = landed(spark, landing, "generation", max_files)
+    return _start(stream.writeStream.foreachBatch(_write_batches(table, rd.generation_versions)), checkpoint, available_now)
+
+
+def read_current_generation(spark: SparkSession, table: str) -> DataFrame:
+    """The current output per generator and month of a table kept by a stream or by loads."""
+    return rd.generation_current(spark.read.parquet(table))
+
+
+def _month_credits(facts: DataFrame) -> DataFrame:
+    count = F.sum("statement_rows") if "statement_rows" in facts.columns else F.count(F.lit(1))
+    return facts.groupBy("plant_id", "month_start").agg(count.alias("statement_rows"), sum_kwh("received_kwh").alias("received_kwh"))
 
 
 def plant_month_credits_stream(spark: SparkSession, source: str, landing: str, table: str,
                                checkpoint: str, available_now: bool = True,
-                               key_buckets: int = 1) -> StreamingQuery:
-    """Running per-plant monthly credited energy; late rows update their own month."""
-    facts = stream_facts(LedgerTables.load(spark, source), landed(spark, landing))
-    agg = (facts.groupBy("plant_id", "month_start")
-           .agg(F.count(F.lit(1)).alias("statement_rows"), F.sum("received_kwh").alias("received_kwh")))
-    writer = (agg.writeStream.outputMode("update")
-              .foreachBatch(_merge_writer(table, ["plant_id", "month_start"], lambda b: b, key_buckets)))
+                               max_files: int | None = None) -> StreamingQuery:
+    """Running per-plant monthly credited energy; see ``read_plant_month_credits``.
+
+    Each micro-batch is joined and added up as a batch query, where adaptive
+    execution splits the readings of an installation with many meters.
+    """
+    tables = LedgerTables.load(spark, source)
+    checkpoint_root(spark)
+    dimension = subscriber_dimension(tables).checkpoint(eager=True)
+
+    def credits(batch: DataFrame) -> DataFrame:
+        return _month_credits(statement_rows(tables, terms="month", from_year=2022, readings=batch, dimension=dimension))
+
+    writer = landed(spark, landing, max_files=max_files).writeStream.foreachBatch(_write_batches(table, credits))
     return _start(writer, checkpoint, available_now)
 
 
+def read_plant_month_credits(spark: SparkSession, table: str) -> DataFrame:
+    """Credited energy per plant and month, added up over the batches of the stream."""
+    return _month_credits(spark.read.parquet(table))
+
+
+def compact(current: DataFrame, table: str) -> None:
+    """Write what one of the readers above returns, still unparsed, as the first batch of a new table.
+
+    Stop the stream, compact into a new folder, and start the stream again with
+    that folder as its table.  The old folder stays as it is.
+    """
+    current.write.parquet(os.path.join(table, "batch=-1"))
+
+
 def read_validation(spark: SparkSession, output: str, part: str = "valid") -> DataFrame:
     """All rows written by ``readings_stream_validation`` for one output part."""
     return spark.read.parquet(os.path.join(output, part)).drop("batch")

@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from meterledger.functions import (
+    sum_kwh,
     applied_discount_pct,
     installation_key,
     month_label,
@@ -85,3 +86,15 @@ def test_labels_and_tax_digits(spark):
                      tax_digits("t").alias("x")).collect()
     assert [tuple(r) for r in rows] == [("Semestre_1_2023", "2023-03", "12345678901"),
                                         ("Semestre_2_2024", "2024-07", None)]
+
+
+def test_a_newline_after_digits_is_no_number(spark):
+    row = spark.sql("SELECT '12\\n' AS a, '-\\n' AS b").select(parse_kwh("a").alias("a"), parse_kwh("b").alias("b")).first()
+    assert tuple(row) == (None, None)
+
+
+def test_readings_near_the_limit_add_up_without_an_error(spark):
+    top = 2**63 - 1
+    rows = spark.createDataFrame([(top,), (top,), (-top,), (None,)], "kwh long")
+    assert rows.agg(sum_kwh("kwh")).first()[0] == top
+    assert rows.where("kwh > 0").agg(sum_kwh("kwh")).first()[0] is None

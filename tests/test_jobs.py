@@ -10,10 +10,12 @@ import pytest
 
 from pyspark.sql import functions as F
 
+from meterledger.operators import readings as rd
 from meterledger.plans import jobs
 from meterledger.plans import reports as R
 from meterledger.plans import statements as S
 from meterledger.sources.tables import read_table
+from meterledger.streaming import jobs as streams
 
 
 def _fresh() -> str:
@@ -27,26 +29,72 @@ def test_ingest_readings_counts_and_partitions(spark, odd_dir):
     total = read_table(spark, odd_dir, "readings").count()
     assert counts["read"] == total == counts["valid"] + counts["quarantined"]
     assert counts["quarantined"] > 0
-    assert any(n.startswith("month_start=") for n in os.listdir(f"{out}/valid"))
+    assert "month_start" in spark.read.parquet(f"{out}/valid").columns
+    assert jobs.ingest_readings(spark, raw, f"{out}/valid", f"{out}/bad") == counts
+    assert spark.read.parquet(f"{out}/valid").count() == counts["valid"]
     bad = spark.read.parquet(f"{out}/bad")
     assert bad.where(F.col("reason") == "").count() == 0
 
 
-@pytest.mark.parametrize("buckets", [1, 4])
-def test_upsert_is_idempotent_on_a_stored_table(spark, small_dir, buckets):
+def test_each_load_keeps_its_rows(spark, small_dir):
+    out = _fresh()
+    readings = read_table(spark, small_dir, "readings")
+    for year in (2023, 2024):
+        readings.where(F.year("reading_date") == year).write.parquet(f"{out}/raw{year}")
+        jobs.ingest_readings(spark, f"{out}/raw{year}", f"{out}/valid", f"{out}/bad")
+    late = readings.where(F.year("reading_date") == 2023).limit(5)  # a late file for months already loaded
+    late.write.parquet(f"{out}/late")
+    counts = jobs.ingest_readings(spark, f"{out}/late", f"{out}/valid", f"{out}/bad")
+    assert counts["read"] == 5
+    stored = spark.read.parquet(f"{out}/valid").count() + spark.read.parquet(f"{out}/bad").count()
+    assert stored == readings.where(F.year("reading_date").isin(2023, 2024)).count() + 5
+
+
+def test_files_with_other_columns_are_refused(spark, small_dir):
+    out = _fresh()
+    readings = read_table(spark, small_dir, "readings").limit(10)
+    readings.withColumnRenamed("offpeak_text", "offpeak").write.parquet(f"{out}/renamed")
+    with pytest.raises(ValueError, match="offpeak_text"):
+        jobs.read_raw(spark, f"{out}/renamed", "readings")
+    readings.withColumn("reading_date", F.col("reading_date").cast("string")).write.parquet(f"{out}/retyped")
+    with pytest.raises(ValueError, match="reading_date is string"):
+        jobs.read_raw(spark, f"{out}/retyped", "readings")
+    swapped = ["installation", "reading_date", "peak_text", "offpeak_text", "loaded_at", "source_file"]
+    readings.select(*swapped).write.option("header", "true").csv(f"{out}/swapped")
+    with pytest.raises(Exception, match="(?i)header"):
+        jobs.read_raw(spark, f"{out}/swapped", "readings", "csv").collect()
+
+
+def test_upserts_keep_the_current_reading(spark, small_dir):
     table = f"{_fresh()}/current"
     readings = read_table(spark, small_dir, "readings")
     cutoff = F.col("loaded_at") < F.lit("2024-01-01").cast("timestamp_ntz")
-    jobs.upsert_readings(spark, table, readings.where(cutoff), key_buckets=buckets)
-    jobs.upsert_readings(spark, table, readings.where(~cutoff), key_buckets=buckets)
-    columns = ["installation", "month_start", "reading_date", "offpeak_text", "peak_text", "loaded_at",
-               "source_file"]
-    first = spark.read.parquet(table).select(*columns).collect()
-    jobs.upsert_readings(spark, table, readings.where(~cutoff), key_buckets=buckets)
-    again = spark.read.parquet(table).select(*columns)
-    want = R.readings_latest_version(spark, small_dir).select(*columns)
-    assert sorted(map(tuple, again.collect()), key=str) == sorted(map(tuple, first), key=str)
-    assert again.exceptAll(want).count() == 0 and want.exceptAll(again).count() == 0
+    want = R.readings_latest_version(spark, small_dir).drop("versions")
+    jobs.upsert_readings(spark, table, readings.where(cutoff))
+    for _ in range(2):  # the second time changes nothing
+        jobs.upsert_readings(spark, table, readings.where(~cutoff))
+        got = streams.read_current_readings(spark, table).select(*want.columns)
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_a_batch_that_stopped_halfway_loses_nothing(spark, small_dir):
+    table = f"{_fresh()}/current"
+    readings = read_table(spark, small_dir, "readings")
+    parts = readings.withColumn("part", F.pmod(F.hash("installation", "source_file"), F.lit(3)))
+    write = streams._write_batches(table, rd.reading_versions)
+    for k in (0, 1, 2):
+        write(parts.where(F.col("part") == k).drop("part"), k)
+
+    def stopped(batch):
+        raise RuntimeError("executor lost")
+
+    with pytest.raises(RuntimeError):
+        streams._write_batches(table, stopped)(readings, 1)
+    write(parts.where(F.col("part") == 1).drop("part"), 1)  # the replay
+    got, want = streams.read_current_readings(spark, table), R.readings_latest_version(spark, small_dir)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    streams.compact(got, f"{table}-new")
+    assert streams.read_current_readings(spark, f"{table}-new").exceptAll(want).count() == 0
 
 
 def test_statement_facts_written_by_month(spark, tiny_dir):
