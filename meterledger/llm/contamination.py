@@ -21,7 +21,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterledger.llm.rows import without_rows
 from meterledger.llm.words import NOT_ALPHANUMERIC, lower_ascii, split_words, window_hashes
+from meterledger.sources.sinks import checkpoint_root
 
 # Windows of one broadcast: about 200 bytes each, so 100 MB at most.
 BROADCAST_WINDOWS = 500_000
@@ -96,10 +98,9 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, size: int = 1
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, size: int = 10,
                       id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``documents`` without those that hold a benchmark window."""
-    bad = (find_contamination(documents, benchmark, size, id_col, text_col).where("size(hit_words) > 0")
-           .select(F.col("id").alias("bad_id"), F.col("text_hash").alias("bad_hash")))
-    return documents.join(bad, documents[id_col].eqNullSafe(bad["bad_id"])
-                          & (F.xxhash64(documents[text_col]) == bad["bad_hash"]), "left_anti")
+    checkpoint_root(documents.sparkSession)
+    found = find_contamination(documents, benchmark, size, id_col, text_col)
+    return without_rows(documents, found.where("size(hit_words) > 0"), id_col, text_col)
 
 
 def cut_contaminated(documents: DataFrame, benchmark: DataFrame, size: int = 10,

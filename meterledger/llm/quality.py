@@ -23,6 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterledger.llm.rows import without_rows
 from meterledger.llm.words import WHITE_SPACE, split_words, window_hashes
 from meterledger.sources.sinks import checkpoint_root
 
@@ -142,9 +143,6 @@ def judge(documents: DataFrame, labels: DataFrame, risk: float = 0.002, error: f
 def drop_rejected(documents: DataFrame, labels: DataFrame, risk: float = 0.002, error: float = 0.05,
                   id_col: str = "doc_id", stratum_col: str = "lang", text_col: str = "text") -> DataFrame:
     """``documents`` without those that a rule rejects."""
-    bad = (judge(documents, labels, risk, error, id_col, stratum_col, text_col).where("NOT kept")
-           .select(F.col("id").alias("bad_id"), F.col("text_hash").alias("bad_hash"),
-                   F.col("stratum").alias("bad_stratum")))
-    return documents.join(bad, documents[id_col].eqNullSafe(bad["bad_id"])
-                          & (F.xxhash64(documents[text_col]) == bad["bad_hash"])
-                          & (F.coalesce(documents[stratum_col].cast("string"), F.lit("")) == bad["bad_stratum"]), "left_anti")
+    # Rows that repeat id and text differ in stratum at most; the strictest verdict holds for all of them.
+    verdicts = judge(documents, labels, risk, error, id_col, stratum_col, text_col)
+    return without_rows(documents, verdicts.where("NOT kept"), id_col, text_col)

@@ -39,7 +39,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterledger.llm.hashing import mix, shingle_hashes, text_blocks, words_of
-from meterledger.llm.names import array_folder, repeated_names
+from meterledger.llm.names import Names, array_folder, repeated_names
+from meterledger.llm.rows import without_rows
 from meterledger.llm.shipping import ship_package
 from meterledger.operators.graph import connected_components
 from meterledger.sources.sinks import checkpoint_root
@@ -110,29 +111,30 @@ def token_sets(texts: pa.Array, shingle: int) -> Iterator[np.ndarray]:
             yield np.unique(shingle_hashes(words[a:b], shingle))
 
 
-def _profiles(shingle: int, percent: int):
+def _profiles(shingle: int):
+    """Size and fingerprint of each token set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, prints, found = [], [], []
+            sizes, prints = [], []
             for tokens in token_sets(batch["text"], shingle):
                 sizes.append(len(tokens))
                 prints.append(mix(tokens).sum(dtype=np.uint64))
-                found.append(signatures(tokens, percent))
-            ends = np.cumsum([0] + [len(x) for x in found]).astype(np.int32)
-            flat = np.concatenate(found or [np.empty(0, dtype=np.uint64)]).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [batch["id"], batch["text_hash"], pa.array(sizes, pa.int64()),
-                 pa.array(np.array(prints, dtype=np.uint64).view(np.int64)),
-                 pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))],
-                names=["id", "text_hash", "size", "print", "signatures"])
+                 pa.array(np.array(prints, dtype=np.uint64).view(np.int64))], names=["id", "text_hash", "size", "print"])
     return run
 
 
-def _sets(shingle: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            blobs = pa.array([x.tobytes() for x in token_sets(batch["text"], shingle)], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch["node"], batch["hubs"], blobs], names=["node", "hubs", "tokens"])
+def _signed(shingle: int, percent: int, copies: Names):
+    """Signatures and fingerprint of each text that is the first with its token set."""
+    def run(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.uint64]]:
+        marks = batch["mark"].to_numpy().view(np.uint64)
+        sets = list(token_sets(batch["text"], shingle))
+        prints = np.array([mix(x).sum(dtype=np.uint64) for x in sets], dtype=np.uint64)
+        repeated, first = copies.find(prints)
+        for k in np.flatnonzero(~repeated | (first == marks)):
+            if len(sets[k]):
+                yield signatures(sets[k], percent), prints[k]
     return run
 
 
@@ -170,17 +172,17 @@ def linked(left: list[np.ndarray], right: list[np.ndarray], percent: int) -> np.
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
-        yield from zip(*(batch[k].to_pylist() for k in ("hub", "low", "high", "node", "block", "tokens")))
+        yield from zip(*(batch[k].to_pylist() for k in ("hub", "low", "high", "node", "block")), batch["text"])
 
 
-def _links(percent: int):
+def _links(shingle: int, percent: int):
     """Compare the members of each pair of blocks of a hub; emit the links that connect them."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         nodes, keys = [], []
         for (_, low, high), members in groupby(_rows(batches), key=lambda r: r[:3]):
             sides: tuple[dict, dict] = ({}, {})
-            for _, _, _, node, block, tokens in members:
-                sides[block != low][node] = np.frombuffer(tokens, dtype=np.uint64)
+            for _, _, _, node, block, text in members:
+                sides[block != low][node] = next(token_sets(pa.array([text.as_py()]), shingle))
             left, right = sides[0], sides[0] if low == high else sides[1]
             if not left or not right or (low == high and len(left) < 2):
                 continue
@@ -224,47 +226,48 @@ def similar_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     texts = documents.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"),
                              F.col(text_col).alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
-    profiles = texts.mapInArrow(
-        _profiles(shingle, percent),
-        f"id {id_type}, text_hash long, size long, print long, signatures array<long>").checkpoint()
-
-    node = F.xxhash64("print", "size").alias("node")
-    classes = (profiles.where("size > 0").groupBy(node)
-               .agg(F.min(F.struct("id", "text_hash")).alias("first"), F.first("signatures").alias("signatures"))
-               .checkpoint())
+    profiles = texts.mapInArrow(_profiles(shingle), f"id {id_type}, text_hash long, size long, print long").checkpoint()
 
-    def name_rows(batch: pa.RecordBatch) -> Iterator[tuple]:
-        yield batch["signatures"].flatten().to_numpy(zero_copy_only=False).view(np.uint64), None
-
-    repeated = repeated_names(classes.select("signatures"), array_folder(spark, "signatures"), name_rows)
+    # Of equal token sets only the first text enters the join.
+    folder = array_folder(spark, "similar")
+    mark = F.xxhash64("id", "text_hash").alias("mark")
+    copies = repeated_names(profiles.where("size > 0").select("print", mark), folder, lambda batch: [
+        (batch["print"].to_numpy().view(np.uint64), batch["mark"].to_numpy().view(np.uint64))])
+    signed = _signed(shingle, percent, copies)
+    marked = texts.select(mark, "text")
+    repeated = repeated_names(marked, folder, lambda batch: ((found, None) for found, _ in signed(batch)))
 
     def keep_repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = batch["signatures"].flatten().to_numpy(zero_copy_only=False)
-            owner = np.repeat(batch["node"].to_numpy(), batch["signatures"].value_lengths().to_numpy(zero_copy_only=False))
-            known = repeated.find(found.view(np.uint64))[0]
-            yield pa.RecordBatch.from_arrays([pa.array(owner[known]), pa.array(found[known])], names=["node", "signature"])
-
-    signed = classes.select("node", "signatures").mapInArrow(keep_repeated, "node long, signature long")
-    hubs = signed.groupBy("signature").agg(F.min("node").alias("hub")).checkpoint()
-    members = signed.join(hubs, "signature").select("hub", "node").distinct().checkpoint()
+            rows = [*signed(batch)]
+            found = np.concatenate([r[0] for r in rows] or [np.empty(0, np.uint64)])
+            owner = np.repeat(np.array([r[1] for r in rows], dtype=np.uint64), [len(r[0]) for r in rows])
+            known = repeated.find(found)[0]
+            yield pa.RecordBatch.from_arrays([pa.array(owner[known].view(np.int64)), pa.array(found[known].view(np.int64))],
+                                             names=["node", "signature"])
+
+    node = F.col("print").alias("node")
+    classes = (profiles.where("size > 0").groupBy(node)
+               .agg(F.min(F.struct("id", "text_hash")).alias("first"), F.max("size").alias("size")).checkpoint())
+    shared = marked.mapInArrow(keep_repeated, "node long, signature long").checkpoint()
+    hubs = shared.groupBy("signature").agg(F.min("node").alias("hub")).checkpoint()
+    members = shared.join(hubs, "signature").select("hub", "node").distinct().checkpoint()
 
-    sized = (members.join(profiles.where("size > 0").select(node, "size").distinct(), "node")
+    sized = (members.join(classes.select("node", "size"), "node")
              .groupBy("hub").agg(F.ceil(F.sum("size") / BLOCK_TOKENS).cast("int").alias("blocks")).checkpoint())
     wanted = (members.join(sized, "hub").groupBy("node").agg(F.collect_list(F.struct("hub", "blocks")).alias("hubs"))
               .join(classes.select("node", "first"), "node")
               .select("node", "hubs", F.col("first.id").alias("id"), F.col("first.text_hash").alias("text_hash")))
-    sets = (texts.join(wanted, texts["id"].eqNullSafe(wanted["id"]) & (texts["text_hash"] == wanted["text_hash"]))
-            .select("node", "hubs", "text")
-            .mapInArrow(_sets(shingle), "node long, hubs array<struct<hub:long,blocks:int>>, tokens binary"))
+    found = (texts.join(wanted, texts["id"].eqNullSafe(wanted["id"]) & (texts["text_hash"] == wanted["text_hash"]))
+             .select("node", "hubs", "text"))
     block = F.pmod(F.xxhash64("node", F.lit(1)), F.col("blocks")).cast("int")
-    pairs = (sets.select("node", "tokens", F.inline("hubs"))
+    pairs = (found.select("node", "text", F.inline("hubs"))
              .withColumn("block", block)
              .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("hub", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"),
-                     "node", "block", "tokens"))
+                     "node", "block", "text"))
     links = (pairs.repartition("hub", "low", "high").sortWithinPartitions("hub", "low", "high")
-             .mapInArrow(_links(percent), "node long, key long").checkpoint())
+             .mapInArrow(_links(shingle, percent), "node long, key long").checkpoint())
 
     parts = connected_components(links.select("node"), links)
     named = profiles.where("size > 0").select("id", "text_hash", node)
@@ -286,9 +289,13 @@ def drop_similar(documents: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     Rows that repeat both id and text are one document, of which one row stays.
     """
-    kept = (similar_groups(documents, id_col, text_col, shingle, percent).where("keep")
-            .select(F.col("id").alias("kept_id"), F.col("text_hash").alias("kept_hash")).distinct())
-    hashed = documents.withColumn("kept_text_hash", F.xxhash64(text_col))
-    return (hashed.join(kept, hashed[id_col].eqNullSafe(kept["kept_id"])
-                        & (hashed["kept_text_hash"] == kept["kept_hash"]), "left_semi")
+    groups = similar_groups(documents, id_col, text_col, shingle, percent).checkpoint()
+    left = without_rows(documents, groups.where("NOT keep"), id_col, text_col)
+    repeated = groups.where("keep").groupBy("id", "text_hash").count().where("count > 1").checkpoint()
+    if repeated.isEmpty():
+        return left
+    once = (left.withColumn("kept_text_hash", F.xxhash64(text_col))
+            .join(repeated.select(F.col("id").alias("kept_id"), F.col("text_hash").alias("kept_hash")),
+                  left[id_col].eqNullSafe(F.col("kept_id")) & (F.col("kept_text_hash") == F.col("kept_hash")), "left_semi")
             .dropDuplicates([id_col, "kept_text_hash"]).drop("kept_text_hash"))
+    return without_rows(left, repeated, id_col, text_col).unionByName(once)
