@@ -36,6 +36,8 @@ def _statement_params(a, number: bool = True) -> dict:
         params["number"] = a.number
     if a.original_names:
         params["original_names"] = True
+    if a.strict:
+        params["strict"] = True
     return params
 
 
@@ -67,6 +69,8 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--facts", help="statement-facts table written by the statement-facts job")
     p.add_argument("--original-names", action="store_true",
                    help="name statement columns and document keys as the original report does")
+    p.add_argument("--strict", action="store_true",
+                   help="stop a statement at an invalid kWh text or a zero allowance")
     a = p.parse_args(argv)
     spark = build_session(f"meterledger-{a.job}")
     result: object = a.output

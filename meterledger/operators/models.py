@@ -15,21 +15,37 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterledger.sources.sinks import checkpoint_root
+
 CHURN_FEATURES = (
     "months", "mean_ratio", "shortfall_share", "zero_share", "mean_gap", "contracted_kwh",
-    "monthly_fee", "unit_price", "months_since_last", "first_reading_age", "tenure_months",
-    "has_readings", "has_plan",
+    "monthly_fee", "unit_price", "months_since_last", "first_reading_age", "has_readings", "has_plan",
 )
 
 
+def _subscriber_months(gaps: DataFrame) -> DataFrame:
+    """Energy received and contracted per subscriber and month.
+
+    ``gaps`` comes from current readings, one per installation and month, so a
+    subscriber record that is repeated counts once.
+    """
+    return (gaps.groupBy("subscriber_id", "month_start")
+            .agg(F.max("received_kwh").alias("received"), F.max("contracted_kwh").alias("contracted")))
+
+
+def _last_months(monthly: DataFrame, months: int) -> DataFrame:
+    """Rows of the last ``months`` calendar months that the data covers."""
+    last = monthly.agg(F.max("month_start").alias("m")).scalar()
+    return monthly.where(F.col("month_start") > F.add_months(last, -months))
+
+
 def subscriber_delivery_features(subscribers: DataFrame, gaps: DataFrame, plans: DataFrame) -> DataFrame:
     """One feature row per subscriber from its delivery history and plan.
 
     Status and cancellation date are never used.  A subscriber without
     readings gets neutral values and ``has_readings = 0``.
     """
-    monthly = (gaps.groupBy("subscriber_id", "month_start")
-               .agg(F.sum("received_kwh").alias("received"), F.max("contracted_kwh").alias("contracted")))
+    monthly = _subscriber_months(gaps)
     horizon = monthly.agg(F.max("month_start").alias("m")).scalar()
     per_sub = (monthly.groupBy("subscriber_id")
                .agg(F.count(F.lit(1)).alias("months"),
@@ -48,9 +64,8 @@ def subscriber_delivery_features(subscribers: DataFrame, gaps: DataFrame, plans:
                               F.col("monthly_fee").cast("double").alias("monthly_fee"),
                               F.try_divide(F.col("monthly_fee"), F.col("contracted_kwh")).cast("double")
                               .alias("unit_price"), F.lit(1.0).alias("has_plan"))
-    subs = subscribers.select("subscriber_id", "plan_id", "signed_on")
+    subs = subscribers.select("subscriber_id", "plan_id")
     feats = (subs.join(per_sub, "subscriber_id", "left").join(plan_terms, "plan_id", "left")
-             .withColumn("tenure_months", F.months_between(horizon, F.col("signed_on")))
              .withColumn("has_readings", F.col("months").isNotNull().cast("double")))
     fill = {c: 0.0 for c in CHURN_FEATURES}
     fill["months_since_last"] = 60.0
@@ -76,11 +91,16 @@ def churn_risk_model(subscribers: DataFrame, gaps: DataFrame, plans: DataFrame,
     Subscribers with status ATIVO or CANCELADO are labelled by status; odd
     ids train the model and even ids are scored.  The fitted pipeline is
     stored at ``model_path`` when given.
+
+    The strongest sign is that readings have stopped, so a high risk mostly
+    means a subscriber who is leaving or has left without being marked so; the
+    achieved share of the allowance adds less.
     """
+    checkpoint_root(subscribers.sparkSession)
     feats = subscriber_delivery_features(subscribers, gaps, plans)
     labelled = (subscribers.where(F.col("status").isin("ATIVO", "CANCELADO"))
                 .select("subscriber_id", (F.col("status") == "CANCELADO").cast("double").alias("label"))
-                .join(feats, "subscriber_id"))
+                .join(feats, "subscriber_id").checkpoint())
     model = train_churn_model(labelled.where(F.col("subscriber_id") % 2 == 1))
     if model_path:
         model.write().overwrite().save(model_path)
@@ -118,33 +138,40 @@ def generation_forecast(current_generation: DataFrame, plants: DataFrame, horizo
                     F.round("forecast_kwh", 1).alias("forecast_kwh")))
 
 
-def delivery_forecast(gaps: DataFrame, links: DataFrame, gen_forecast: DataFrame) -> DataFrame:
-    """Next month's credited energy per subscriber, and whether it falls short.
+def _plant_seasons(current_generation: DataFrame, plants: DataFrame) -> DataFrame:
+    """Mean output of each plant's generator per calendar month."""
+    return (current_generation.where(F.col("generated_kwh").isNotNull())
+            .join(plants.where(F.col("generator").isNotNull()).select("plant_id", "generator"), "generator")
+            .groupBy("plant_id", F.month("month_start").alias("calendar_month"))
+            .agg(F.avg(F.col("generated_kwh").cast("double")).alias("output")))
+
+
+def delivery_forecast(gaps: DataFrame, links: DataFrame, current_generation: DataFrame, plants: DataFrame,
+                      recent: int = 3) -> DataFrame:
+    """Credited energy per subscriber in the month after the data's last, and whether it falls short.
 
-    The subscriber's recent level (mean of its last three months) is scaled
-    by its plant's forecast seasonality for the next month relative to the
-    plant's recent generation; without a plant forecast the level is used.
+    A subscriber's level is its mean over the last ``recent`` months of the
+    data; one without a reading in them has ended and gets no forecast.  The
+    level is scaled by the usual output of the subscriber's plants in the coming
+    calendar month relative to their usual output in the months of the level.
+    ``gaps`` comes from current readings.
     """
-    monthly = (gaps.groupBy("subscriber_id", "month_start")
-               .agg(F.sum("received_kwh").alias("received"), F.max("contracted_kwh").alias("contracted")))
-    w = Window.partitionBy("subscriber_id").orderBy(F.col("month_start").desc())
-    recent = (monthly.withColumn("pos", F.row_number().over(w)).where(F.col("pos") <= 3)
+    monthly = _subscriber_months(gaps).where(F.col("received").isNotNull())
+    months = _last_months(monthly, recent)
+    coming = F.add_months(monthly.agg(F.max("month_start").alias("m")).scalar(), 1)
+    seasons = _plant_seasons(current_generation, plants)
+    ahead = seasons.where(F.col("calendar_month") == F.month(coming)).select("plant_id", F.col("output").alias("next_output"))
+    usual = (links.select("subscriber_id", "plant_id").distinct().join(seasons, "plant_id").join(ahead, "plant_id")
+             .groupBy("subscriber_id", "calendar_month")
+             .agg(F.sum("output").alias("output"), F.sum("next_output").alias("next_output")))
+    levels = (months.withColumn("calendar_month", F.month("month_start"))
+              .join(usual, ["subscriber_id", "calendar_month"], "left")
               .groupBy("subscriber_id")
               .agg(F.avg(F.col("received").cast("double")).alias("level"),
-                   F.max("month_start").alias("last_month"),
+                   F.try_divide(F.avg("next_output"), F.avg("output")).alias("scale"),
                    F.max_by("contracted", "month_start").alias("contracted_kwh")))
-    plant_next = (gen_forecast.where(F.col("months_ahead") == 1).where(F.col("plant_id").isNotNull())
-                  .groupBy("plant_id").agg(F.avg("forecast_kwh").alias("plant_next")))
-    plant_level = (gen_forecast.where(F.col("plant_id").isNotNull())
-                   .groupBy("plant_id").agg(F.avg("forecast_kwh").alias("plant_mean")))
-    scale = (links.select("subscriber_id", "plant_id").distinct()
-             .join(plant_next, "plant_id").join(plant_level, "plant_id")
-             .groupBy("subscriber_id")
-             .agg(F.avg(F.col("plant_next") / F.col("plant_mean")).alias("season_scale")))
-    out = (recent.join(scale, "subscriber_id", "left")
-           .select("subscriber_id", F.add_months("last_month", 1).alias("forecast_month"),
-                   F.round(F.col("level") * F.coalesce("season_scale", F.lit(1.0)), 1).alias("forecast_kwh"),
-                   "contracted_kwh"))
+    out = levels.select("subscriber_id", coming.alias("forecast_month"),
+                        F.round(F.col("level") * F.coalesce("scale", F.lit(1.0)), 1).alias("forecast_kwh"), "contracted_kwh")
     return out.withColumn("expected_gap", F.col("forecast_kwh") - F.col("contracted_kwh")).withColumn(
         "shortfall_warning", F.col("forecast_kwh") < F.col("contracted_kwh") * 0.8)
 
@@ -198,27 +225,50 @@ def consumption_profile_clusters(monthly: DataFrame, subscriber_installations: D
     total = sum(F.col(m) for m in months)
     shaped = shaped.where(total > 0).select("subscriber_id", *[(F.col(m) / total).alias(f"m{m}") for m in months])
     vec = VectorAssembler(inputCols=[f"m{m}" for m in months], outputCol="features").transform(shaped)
+    checkpoint_root(vec.sparkSession)
+    vec = vec.checkpoint()
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(vec)
     return model.transform(vec).select("subscriber_id", "cluster",
                                        F.array(*[F.round(f"m{m}", 4) for m in months]).alias("profile"))
 
 
-def allowance_recommendation(gaps: DataFrame, quantile: float = 0.2, lookback: int = 12) -> DataFrame:
-    """Monthly allowance that the subscriber's deliveries met in most recent months.
+def plant_coverage(monthly: DataFrame, links: DataFrame, current_generation: DataFrame, plants: DataFrame) -> DataFrame:
+    """Share of the energy credited to a plant's subscribers that its generator produced, at most 1.
 
-    The recommendation is the ``quantile`` of the subscriber's monthly
-    credited energy over its last ``lookback`` months with readings, so
-    deliveries reached it in about 80% of them.
+    Both are totals over the months of ``monthly``.  The energy of a subscriber
+    with several plants is divided evenly among them.
     """
-    monthly = (gaps.groupBy("subscriber_id", "month_start")
-               .agg(F.sum("received_kwh").alias("received"), F.max("contracted_kwh").alias("contracted")))
-    w = Window.partitionBy("subscriber_id").orderBy(F.col("month_start").desc())
-    recent = monthly.withColumn("pos", F.row_number().over(w)).where(F.col("pos") <= lookback)
-    return (recent.groupBy("subscriber_id")
-            .agg(F.max_by("contracted", "month_start").alias("contracted_kwh"),
-                 F.count("received").alias("months_used"),
-                 F.percentile("received", quantile).alias("q"))
-            .select("subscriber_id", "contracted_kwh", "months_used",
-                    (F.floor(F.greatest(F.col("q"), F.lit(0.0)) / 50) * 50).cast("bigint")
-                    .alias("recommended_kwh")))
+    pairs = links.select("subscriber_id", "plant_id").distinct()
+    shares = pairs.join(pairs.groupBy("subscriber_id").agg(F.count(F.lit(1)).alias("plants")), "subscriber_id")
+    credited = (monthly.groupBy("subscriber_id").agg(F.sum(F.col("received").cast("double")).alias("received"))
+                .join(shares, "subscriber_id")
+                .groupBy("plant_id").agg(F.sum(F.col("received") / F.col("plants")).alias("credited")))
+    first, last = (monthly.agg(f("month_start").alias("m")).scalar() for f in (F.min, F.max))
+    produced = (current_generation.where(F.col("month_start").between(first, last))
+                .join(plants.where(F.col("generator").isNotNull()).select("plant_id", "generator"), "generator")
+                .groupBy("plant_id").agg(F.sum(F.col("generated_kwh").cast("double")).alias("produced")))
+    share = F.when(F.col("credited") > F.col("produced"), F.col("produced") / F.col("credited")).otherwise(1.0)
+    return credited.join(produced, "plant_id").select("plant_id", share.alias("coverage"))
 
+
+def allowance_recommendation(gaps: DataFrame, links: DataFrame, current_generation: DataFrame, plants: DataFrame,
+                             quantile: float = 0.2, lookback: int = 12) -> DataFrame:
+    """Monthly allowance that the subscriber's plants can meet in most months.
+
+    The ``quantile`` of the subscriber's credited energy over the last
+    ``lookback`` months of the data was reached in about 80% of them.  Where its
+    plants credited more than they produced, it is lowered to the share that
+    production covers.  ``gaps`` comes from current readings.
+    """
+    monthly = _last_months(_subscriber_months(gaps), lookback)
+    covered = (links.select("subscriber_id", "plant_id").distinct()
+               .join(plant_coverage(monthly, links, current_generation, plants), "plant_id")
+               .groupBy("subscriber_id").agg(F.avg("coverage").alias("coverage")))
+    met = (monthly.groupBy("subscriber_id")
+           .agg(F.max_by("contracted", "month_start").alias("contracted_kwh"),
+                F.count("received").alias("months_used"),
+                F.percentile("received", quantile).alias("q")))
+    level = F.greatest(F.col("q"), F.lit(0.0)) * F.coalesce("coverage", F.lit(1.0))
+    return met.join(covered, "subscriber_id", "left").select(
+        "subscriber_id", "contracted_kwh", "months_used", F.round("coverage", 4).alias("plant_coverage"),
+        (F.floor(level / 50) * 50).cast("bigint").alias("recommended_kwh"))

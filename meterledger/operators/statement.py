@@ -94,7 +94,7 @@ def statement_rows(tables: LedgerTables, *, terms: str = "month", from_year: int
                    plant: str | DataFrame | None = None,
                    installations: Iterable[str] | None = None, number: int | None = None,
                    overrides: bool = False, readings: DataFrame | None = None,
-                   dimension: DataFrame | None = None) -> DataFrame:
+                   dimension: DataFrame | None = None, strict: bool = False) -> DataFrame:
     """Wide statement rows with every id, term, measure and label.
 
     ``terms="month"`` applies the plan version recorded in the reading's own
@@ -104,7 +104,8 @@ def statement_rows(tables: LedgerTables, *, terms: str = "month", from_year: int
     is an exact plant name, or a DataFrame of names to keep.  ``readings``
     replaces the readings table (for example with a stream); ``dimension``
     is a prebuilt ``subscriber_dimension`` with the same options, for jobs
-    that build it once and reuse it.
+    that build it once and reuse it.  ``strict`` stops the job at an invalid
+    kWh text or a zero allowance, which otherwise give null.
     """
     if terms not in ("month", "current"):
         raise ValueError("terms must be 'month' or 'current'")
@@ -121,8 +122,8 @@ def statement_rows(tables: LedgerTables, *, terms: str = "month", from_year: int
         rows = rows.withColumn("from_history", F.lit(False))
     if not overrides:
         rows = rows.withColumn("override_kwh", F.expr("CAST(NULL AS INT)"))
-    rows = (rows.transform(clean_readings).transform(add_received_kwh).transform(add_semester_label)
-            .transform(add_unit_price).transform(add_applied_discount))
+    rows = (rows.transform(clean_readings, strict=strict).transform(add_received_kwh).transform(add_semester_label)
+            .transform(add_unit_price, strict).transform(add_applied_discount, strict))
     return add_delivery_gap(rows, allowance="coalesce(override_kwh, contracted_kwh)")
 
 

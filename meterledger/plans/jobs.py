@@ -12,11 +12,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterledger.operators import models as md
 from meterledger.operators import readings as rd
 from meterledger.operators.quality import subscribers_validation
-from meterledger.operators.terms import monthly_delivery_gap
-from meterledger.plans import statements
+from meterledger.plans import models, statements
 from meterledger.sources import LedgerTables, read_files, write_documents, write_month_partitioned, write_rows
 
 
@@ -109,6 +107,4 @@ def write_subscribers_validation(spark: SparkSession, source: str, output: str)
 
 def train_and_score_churn(spark: SparkSession, source: str, model_path: str, output: str) -> str:
     """Train the churn model, store it, and write held-out risk scores."""
-    t = LedgerTables.load(spark, source)
-    scores = md.churn_risk_model(t.subscribers, monthly_delivery_gap(t), t.plans, model_path)
-    return write_rows(scores, output)
+    return write_rows(models.churn_risk_model(spark, source, model_path), output)

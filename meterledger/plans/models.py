@@ -10,12 +10,14 @@ from meterledger.operators import models
 from meterledger.operators import readings as rd
 from meterledger.operators.terms import monthly_delivery_gap
 from meterledger.plans.statements import _tables
+from meterledger.sources.tables import LedgerTables
 
 
 def churn_risk_model(spark: SparkSession, source: str, model_path: str | None = None) -> DataFrame:
     """Cancellation risk of held-out (even-id) subscribers, learned from odd ids."""
     t = _tables(spark, source)
-    return models.churn_risk_model(t.subscribers, monthly_delivery_gap(t), t.plans, model_path)
+    gaps = monthly_delivery_gap(t, rd.readings_latest_version(t.readings))
+    return models.churn_risk_model(t.subscribers, gaps, t.plans, model_path)
 
 
 def generation_forecast(spark: SparkSession, source: str, horizon: int = 6) -> DataFrame:
@@ -24,12 +26,16 @@ def generation_forecast(spark: SparkSession, source: str, horizon: int = 6) -> D
     return models.generation_forecast(rd.generation_current(t.generation), t.plants, horizon)
 
 
+def _current_deliveries(t: LedgerTables) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Delivery gaps from current readings, links to existing plants, current generation and plants."""
+    links = t.plant_links.join(t.plants.select("plant_id"), "plant_id", "left_semi")
+    return (monthly_delivery_gap(t, rd.readings_latest_version(t.readings)), links,
+            rd.generation_current(t.generation), t.plants)
+
+
 def delivery_forecast(spark: SparkSession, source: str) -> DataFrame:
     """Each subscriber's credited energy forecast for next month, with a shortfall warning."""
-    t = _tables(spark, source)
-    gen = models.generation_forecast(rd.generation_current(t.generation), t.plants)
-    links = t.plant_links.join(t.plants.select("plant_id"), "plant_id", "left_semi")
-    return models.delivery_forecast(monthly_delivery_gap(t), links, gen)
+    return models.delivery_forecast(*_current_deliveries(_tables(spark, source)))
 
 
 def _installation_plants(t) -> DataFrame:
@@ -53,5 +59,5 @@ def consumption_profile_clusters(spark: SparkSession, source: str, k: int = 4) -
 
 
 def allowance_recommendation(spark: SparkSession, source: str) -> DataFrame:
-    """Monthly allowance each subscriber's deliveries reliably meet."""
-    return models.allowance_recommendation(monthly_delivery_gap(_tables(spark, source)))
+    """Monthly allowance that each subscriber's plants reliably meet."""
+    return models.allowance_recommendation(*_current_deliveries(_tables(spark, source)))

@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterledger.functions import month_label
+from meterledger.functions import month_label, month_start
 from meterledger.operators import cleaning, history, terms
 from meterledger.operators.documents import nest_sections, rows_to_json_array
 from meterledger.operators.statement import (
@@ -94,25 +94,29 @@ def monthly_delivery_gap(spark: SparkSession, source: str) -> DataFrame:
 
 def current_terms_statement(spark: SparkSession, source: str, plant: str | None = None,
                             installations: Iterable[str] | None = None, from_year: int = 2023,
-                            number: int | None = None, original_names: bool = False) -> DataFrame:
+                            number: int | None = None, original_names: bool = False,
+                            strict: bool = False) -> DataFrame:
     """Monthly statement at the plan's current terms, with allowance overrides in the gap.
 
-    ``original_names`` gives the columns the names of the original report.
+    ``original_names`` gives the columns the names of the original report;
+    ``strict`` stops the job at an invalid kWh text or a zero allowance.
     """
     rows = statement_rows(_tables(spark, source), terms="current", from_year=from_year, plant=plant,
-                          installations=installations, number=number, overrides=True)
+                          installations=installations, number=number, overrides=True, strict=strict)
     return project_statement(rows, CURRENT_TERMS_COLUMNS, ORIGINAL_COLUMN_NAMES if original_names else None)
 
 
 def historical_terms_statement(spark: SparkSession, source: str, plant: str | DataFrame | None = None,
                                installations: Iterable[str] | None = None,
-                               from_year: int = 2023, original_names: bool = False) -> DataFrame:
+                               from_year: int = 2023, original_names: bool = False,
+                               strict: bool = False) -> DataFrame:
     """Monthly statement at the terms recorded in the reading's own month.
 
-    ``original_names`` gives the columns the names of the original report.
+    ``original_names`` gives the columns the names of the original report;
+    ``strict`` stops the job at an invalid kWh text or a zero allowance.
     """
     rows = statement_rows(_tables(spark, source), terms="month", from_year=from_year, plant=plant,
-                          installations=installations)
+                          installations=installations, strict=strict)
     return project_statement(rows, HISTORICAL_TERMS_COLUMNS,
                              ORIGINAL_COLUMN_NAMES if original_names else None)
 
@@ -129,8 +133,8 @@ def _plant_generators(tables: LedgerTables, plant_id: int) -> DataFrame:
     return tables.plants.where(F.col("plant_id") == plant_id).select("generator")
 
 
-def _generation_rows(generation: DataFrame) -> DataFrame:
-    return generation.select("generator", month_label("reading_date").alias("month_label"),
+def _generation_rows(generation: DataFrame, *more: Column) -> DataFrame:
+    return generation.select(*more, "generator", month_label("reading_date").alias("month_label"),
                              F.year("reading_date").alias("reading_year"),
                              F.col("offpeak_text").alias("generated_kwh_text"))
 
@@ -190,6 +194,21 @@ def plant_documents(spark: SparkSession, source: str, from_year: int = 2023) ->
         "plant_id", "plant_name", "document")
 
 
+def plant_month_documents(spark: SparkSession, source: str, from_year: int = 2023) -> DataFrame:
+    """One JSON document per plant and month with the month's statement rows and generator output.
+
+    The documents of a plant together hold what its one large document holds,
+    and none grows with the length of the history.
+    """
+    tables = _tables(spark, source)
+    rows = statement_rows(tables, terms="month", from_year=from_year)
+    owners = tables.plants.where(F.col("generator").isNotNull()).select("plant_id", "generator")
+    series = (_generation_rows(tables.generation, month_start("reading_date").alias("month_start"))
+              .join(owners, "generator"))
+    return nest_sections({"statements": (rows, HISTORICAL_TERMS_COLUMNS),
+                          "generation": (series, GENERATION_COLUMNS)}, by=["plant_id", "month_start"])
+
+
 def subscriber_documents(spark: SparkSession, source: str, from_year: int = 2023) -> DataFrame:
     """One JSON array of statement rows per subscriber, for billing portals."""
     rows = statement_rows(_tables(spark, source), terms="month", from_year=from_year)

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from meterledger.operators import models as md
+from meterledger.operators.terms import monthly_delivery_gap
+from meterledger.plans import jobs
 from meterledger.plans import models as M
-from meterledger.sources.tables import read_table
+from meterledger.sources.tables import LedgerTables, read_table
 
 
 def test_churn_model_held_out_auc(spark, small_dir):
@@ -43,10 +46,49 @@ def test_anomaly_score_flags_a_spike(spark):
     assert max(abs(v) for k, v in scores.items() if k != dt.date(2024, 1, 1)) < 3
 
 
+GAPS = "subscriber_id BIGINT, month_start DATE, received_kwh BIGINT, contracted_kwh INT"
+LINKS = "subscriber_id BIGINT, plant_id BIGINT"
+PLANTS = "plant_id BIGINT, generator STRING"
+GENERATION = "generator STRING, month_start DATE, generated_kwh BIGINT"
+
+
+def test_delivery_forecast_follows_the_season_and_leaves_out_ended_subscribers(spark):
+    months = [dt.date(y, m, 1) for y in (2023, 2024) for m in range(1, 13)]
+    rows = [(1, m, 300, 400) for m in months] * 2  # a repeated subscriber record
+    rows += [(2, m, 300, 400) for m in months[:12]] + [(3, m, 300, 400) for m in months]
+    gaps = spark.createDataFrame(rows, GAPS)
+    generation = spark.createDataFrame([("G", m, 2000 if m.month == 1 else 1000) for m in months], GENERATION)
+    found = {r.subscriber_id: r for r in md.delivery_forecast(
+        gaps, spark.createDataFrame([(1, 7), (2, 7)], LINKS), generation,
+        spark.createDataFrame([(7, "G")], PLANTS)).collect()}
+    assert set(found) == {1, 3}  # subscriber 2 has had no reading for a year
+    assert {r.forecast_month for r in found.values()} == {dt.date(2025, 1, 1)}
+    assert found[1].forecast_kwh == 600 and not found[1].shortfall_warning
+    assert found[3].forecast_kwh == 300 and found[3].shortfall_warning
+
+
 def test_allowance_recommendation_is_met_most_months(spark):
-    rows = [(1, dt.date(2024, m, 1), 1000 + 10 * m, 1000) for m in range(1, 13)]
-    gaps = spark.createDataFrame(rows, "subscriber_id BIGINT, month_start DATE, received_kwh BIGINT, "
-                                       "contracted_kwh INT").withColumn("gap_kwh", F.lit(0))
-    rec = md.allowance_recommendation(gaps).first()
-    met = sum(1 for _, _, received, _ in rows if received >= rec.recommended_kwh)
-    assert rec.months_used == 12 and met >= 9 and rec.recommended_kwh % 50 == 0
+    rows = [(s, dt.date(2024, m, 1), 1000 + 10 * m, 1000) for m in range(1, 13) for s in (1, 2)]
+    links = spark.createDataFrame([(1, 7), (2, 8)], LINKS)
+    plants = spark.createDataFrame([(7, "G"), (8, "H")], PLANTS)
+    generation = spark.createDataFrame([(g, dt.date(2024, m, 1), kwh) for m in range(1, 13)
+                                        for g, kwh in (("G", 2000), ("H", 500))], GENERATION)
+    found = {r.subscriber_id: r for r in md.allowance_recommendation(
+        spark.createDataFrame(rows * 2, GAPS), links, generation, plants).collect()}
+    rec = found[1]
+    met = sum(1 for s, _, received, _ in rows if s == 1 and received >= rec.recommended_kwh)
+    assert rec.months_used == 12 and met >= 9 and rec.recommended_kwh == 1000
+    assert found[2].recommended_kwh == 450  # its plant produces less than half of what it credits
+
+
+def test_learned_jobs_run_over_the_tables(spark, tiny_dir, tmp_path):
+    assert M.delivery_forecast(spark, tiny_dir).select("forecast_month").distinct().count() == 1
+    assert M.allowance_recommendation(spark, tiny_dir).where("recommended_kwh < 0").isEmpty()
+    shapes = M.consumption_profile_clusters(spark, tiny_dir)
+    assert shapes.where(F.abs(F.aggregate("profile", F.lit(0.0), lambda a, x: a + x) - 1) > 0.01).isEmpty()
+    jobs.train_and_score_churn(spark, tiny_dir, str(tmp_path / "model"), str(tmp_path / "scores"))
+    t = LedgerTables.load(spark, tiny_dir)
+    features = md.subscriber_delivery_features(t.subscribers, monthly_delivery_gap(t), t.plans)
+    scored = PipelineModel.load(str(tmp_path / "model")).transform(features)
+    assert scored.count() == features.count()
+    assert spark.read.parquet(str(tmp_path / "scores")).count() > 0

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import json
+from collections import Counter
 from decimal import Decimal as D
 
 import pytest
+from pyspark.sql import functions as F
 
 from meterledger.plans import statements as S
+from meterledger.sources.tables import LedgerTables
 from tests.ledger_fixture import INSTALLATIONS, ledger
 
 
@@ -125,3 +128,21 @@ def test_month_terms_and_asof(spark, tables):
     assert (mar.contracted_kwh, mar.monthly_fee, mar.matches_month_rule) == (1200, D("900.00"), False)
     jan = asof[("1001", "2023-01-01")]
     assert jan.version_changed_at is None and jan.matches_month_rule is True
+
+
+def test_month_documents_hold_the_rows_of_the_plant_documents(spark, tiny_dir):
+    def rows(documents):
+        found = Counter()
+        for r in documents.collect():
+            for section, items in json.loads(r.document).items():
+                found.update((r.plant_id, section, json.dumps(x, sort_keys=True)) for x in items)
+        return found
+    assert rows(S.plant_month_documents(spark, tiny_dir)) == rows(S.plant_documents(spark, tiny_dir))
+
+
+def test_strict_statement_stops_at_invalid_text(spark, tables):
+    bad = tables.readings.withColumn("peak_text", F.lit("N/D"))
+    ledger_with_bad_text = LedgerTables.of(spark, **{**tables.frames, "readings": bad})
+    assert S.historical_terms_statement(spark, ledger_with_bad_text).count() > 0
+    with pytest.raises(Exception, match="invalid kWh text: N/D"):
+        S.historical_terms_statement(spark, ledger_with_bad_text, strict=True).collect()
