@@ -24,6 +24,21 @@ from meterledger.sources import write_rows
 from meterledger.streaming import jobs as streams
 
 
+# Streams that join the landed reports to the ledger tables, and those that read the reports alone.
+LEDGER_STREAMS = {
+    "statement-stream": streams.statement_stream,
+    "shortfall-alerts-stream": streams.shortfall_alerts_stream,
+    "plant-month-credits-stream": streams.plant_month_credits_stream,
+}
+REPORT_STREAMS = {
+    "readings-current-stream": streams.readings_current_stream,
+    "readings-validation-stream": streams.readings_stream_validation,
+    "readings-dedup-stream": streams.readings_stream_dedup,
+    "late-arrival-stream": streams.late_arrival_stream,
+    "generation-current-stream": streams.generation_current_stream,
+}
+
+
 def _installations(text: str | None):
     return [s for s in text.split(",")] if text else None
 
@@ -101,12 +116,10 @@ def main(argv: list[str] | None = None) -> None:
         jobs.write_subscribers_validation(spark, a.source, a.output)
     elif a.job == "churn-model":
         jobs.train_and_score_churn(spark, a.source, a.model, a.output)
-    elif a.job == "statement-stream":
-        streams.statement_stream(spark, a.source, a.landing, a.output, a.checkpoint).awaitTermination()
-    elif a.job == "readings-current-stream":
-        streams.readings_current_stream(spark, a.landing, a.output, a.checkpoint).awaitTermination()
-    elif a.job == "readings-validation-stream":
-        streams.readings_stream_validation(spark, a.landing, a.output, a.checkpoint).awaitTermination()
+    elif a.job in LEDGER_STREAMS:
+        LEDGER_STREAMS[a.job](spark, a.source, a.landing, a.output, a.checkpoint).awaitTermination()
+    elif a.job in REPORT_STREAMS:
+        REPORT_STREAMS[a.job](spark, a.landing, a.output, a.checkpoint).awaitTermination()
     elif a.job == "run":
         extra = {"facts": a.facts} if a.facts else {}
         write_rows(_find(a.query)(spark, a.source, **extra), a.output)

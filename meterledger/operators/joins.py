@@ -54,15 +54,6 @@ def join_partner(df: DataFrame, partners: DataFrame) -> DataFrame:
     return df.join(F.broadcast(partners.select("partner_id", "partner_name")), "partner_id")
 
 
-def join_month_history(df: DataFrame, plan_history: DataFrame) -> DataFrame:
-    """Each row's plan with its map of month versions (left: plans without history keep null).
-
-    The lookup of the reading's own month happens later, per row, so this
-    join stays on the plan key and never meets the readings.
-    """
-    return df.join(month_version_maps(plan_history), "plan_id", "left")
-
-
 def override_allowance(df: DataFrame, overrides: DataFrame) -> DataFrame:
     """The subscriber's allowance override, if any, as ``override_kwh`` (left)."""
     return df.join(overrides.select("subscriber_id", "override_kwh"), "subscriber_id", "left")

@@ -20,7 +20,7 @@ _MONTH_VERSION = "try_element_at(month_versions, trunc(reading_date, 'MM'))"
 def resolve_plan_terms(df: DataFrame) -> DataFrame:
     """Per term, the value of the month's recorded version, else the current plan.
 
-    Needs ``month_versions`` (see ``join_month_history``).  A null term of the
+    Needs ``month_versions`` (see ``joins.plan_terms``).  A null term of the
     month's version falls back to the current plan, never to an earlier
     version; ``from_history`` tells whether the month has a version.
     """

@@ -144,9 +144,12 @@ def top_shortfall_subscribers(facts: DataFrame, top: int = 10) -> DataFrame:
 
 
 def statement_rollup(facts: DataFrame, from_year: int = 2023) -> DataFrame:
-    """Energy and fee totals by partner, plant and half-year, with subtotals and a grand total."""
+    """Energy and fee totals by partner, plant and half-year, with subtotals and a grand total.
+
+    The year is a bound on the month, so a facts table partitioned by month is pruned.
+    """
     keys = ("partner_id", "plant_id", "semester_label")
-    rows = facts.where(F.col("reading_year") >= from_year)
+    rows = facts.where(F.col("month_start") >= F.lit(dt.date(from_year, 1, 1)))
     if "semester_label" not in rows.columns:
         rows = rows.withColumn("semester_label", F.concat(
             F.lit("Semestre_"), F.col("tariff_semester").cast("string"), F.lit("_"),

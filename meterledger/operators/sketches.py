@@ -67,7 +67,7 @@ def _uniform(seed: int, cols: list[str], index) -> F.Column:
     return (h.bitwiseAND(F.lit((1 << 53) - 1))).cast("double") / float(1 << 53)
 
 
-# Copies of one row are decided in chunks of this size, spread over tasks.
+# Copies of one row are decided in chunks of this size, which bounds the memory of a decision.
 SAMPLE_CHUNK = 1024
 
 
@@ -77,8 +77,7 @@ def bernoulli_sample(rows: DataFrame, fraction: float, seed: int) -> DataFrame:
     The decision of a row is a hash of its values, the seed and its copy
     index among identical rows, so the same seed and input give the same
     sample whatever the partitioning.  Identical rows are first counted
-    with a map-side partial aggregate; a group of many copies is split
-    into chunks of ``SAMPLE_CHUNK`` copies that are decided in parallel.
+    with a map-side partial aggregate, so they cross the shuffle once per task.
     """
     cols = rows.columns
     copies = rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
@@ -86,14 +85,12 @@ def bernoulli_sample(rows: DataFrame, fraction: float, seed: int) -> DataFrame:
         *cols, "_copies",
         F.explode(F.sequence(F.lit(0).cast("bigint"),
                              F.floor((F.col("_copies") - 1) / SAMPLE_CHUNK))).alias("_chunk"))
-    many = F.col("_copies") > SAMPLE_CHUNK
-    spread = chunked.where(many).repartition("_chunk", *cols[:1]).unionByName(chunked.where(~many))
     size = F.least(F.lit(SAMPLE_CHUNK).cast("bigint"), F.col("_copies") - F.col("_chunk") * SAMPLE_CHUNK)
     kept = F.aggregate(
         F.sequence(F.lit(0).cast("bigint"), size - 1), F.lit(0),
         lambda acc, i: acc + F.when(
             _uniform(seed, cols, F.col("_chunk") * SAMPLE_CHUNK + i) < fraction, 1).otherwise(0))
-    decided = spread.select(*cols, kept.alias("_kept")).where(F.col("_kept") > 0)
+    decided = chunked.select(*cols, kept.alias("_kept")).where(F.col("_kept") > 0)
     return decided.select(F.explode(F.array_repeat(F.struct(*cols), F.col("_kept"))).alias("r")).select("r.*")
 
 

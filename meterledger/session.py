@@ -7,7 +7,8 @@ its session (the command line does).  They matter at large scale:
   shuffle partitions and splits the partition of a hot installation in the
   readings join;
 * the RocksDB state store keeps streaming state off-heap, since the
-  current-value and de-duplication jobs keep every key.
+  current-value and de-duplication jobs keep every key;
+* checkpoints that no job refers to any more are removed from the shared folder.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }

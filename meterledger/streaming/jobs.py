@@ -26,6 +26,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -179,6 +180,11 @@ def _month_credits(facts: DataFrame) -> DataFrame:
     return facts.groupBy("plant_id", "month_start").agg(count.alias("statement_rows"), sum_kwh("received_kwh").alias("received_kwh"))
 
 
+def batch_credits(tables: LedgerTables, dimension: DataFrame, batch: DataFrame) -> DataFrame:
+    """Credited energy per plant and month of a micro-batch of readings."""
+    return _month_credits(statement_rows(tables, terms="month", from_year=2022, readings=batch, dimension=dimension))
+
+
 def plant_month_credits_stream(spark: SparkSession, source: str, landing: str, table: str,
                                checkpoint: str, available_now: bool = True,
                                max_files: int | None = None) -> StreamingQuery:
@@ -190,11 +196,8 @@ def plant_month_credits_stream(spark: SparkSession, source: str, landing: str, t
     tables = LedgerTables.load(spark, source)
     checkpoint_root(spark)
     dimension = subscriber_dimension(tables).checkpoint(eager=True)
-
-    def credits(batch: DataFrame) -> DataFrame:
-        return _month_credits(statement_rows(tables, terms="month", from_year=2022, readings=batch, dimension=dimension))
-
-    writer = landed(spark, landing, max_files=max_files).writeStream.foreachBatch(_write_batches(table, credits))
+    writer = landed(spark, landing, max_files=max_files).writeStream.foreachBatch(
+        _write_batches(table, partial(batch_credits, tables, dimension)))
     return _start(writer, checkpoint, available_now)
 
 

@@ -170,7 +170,7 @@ def test_statement_sample_is_reproducible_and_binomial(spark, small_dir, facts):
     assert all(population[row] >= c for row, c in a.items())
 
 
-def test_bernoulli_sample_splits_large_copy_groups(spark):
+def test_bernoulli_sample_of_many_equal_rows(spark):
     from meterledger.operators.sketches import SAMPLE_CHUNK, bernoulli_sample
     copies = 5 * SAMPLE_CHUNK + 17
     df = spark.range(copies).selectExpr("1 AS k", "'same' AS v").unionByName(

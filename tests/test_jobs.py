@@ -7,9 +7,9 @@ import os
 import tempfile
 
 import pytest
-
 from pyspark.sql import functions as F
 
+from meterledger import __main__ as command_line
 from meterledger.operators import readings as rd
 from meterledger.plans import jobs
 from meterledger.plans import reports as R
@@ -127,3 +127,41 @@ def test_reports_over_a_written_facts_table(spark, tiny_dir):
         assert from_table.exceptAll(rebuilt).count() == 0 and rebuilt.exceptAll(from_table).count() == 0
     sampled = R.statement_sample(spark, tiny_dir, facts=out)
     assert sampled.exceptAll(R.statement_sample(spark, tiny_dir)).count() == 0
+
+
+def test_generation_loads_keep_the_current_row(spark, small_dir):
+    out = _fresh()
+    raw = os.path.join(small_dir, "generation.parquet")
+    for _ in range(2):  # the second load replaces the first
+        counts = jobs.ingest_generation(spark, raw, f"{out}/current", f"{out}/bad")
+        assert counts["read"] == read_table(spark, small_dir, "generation").count()
+        assert counts["quarantined"] == R.generation_quarantine(spark, small_dir).count()
+        got, want = streams.read_current_generation(spark, f"{out}/current"), R.generation_ingest(spark, small_dir)
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_written_tables_hold_the_rows_of_their_queries(spark, tiny_dir):
+    out = _fresh()
+    for write, query in ((jobs.write_current_terms_statement, S.current_terms_statement),
+                         (jobs.write_historical_terms_statement, S.historical_terms_statement),
+                         (jobs.write_subscribers_validation, R.subscribers_validation)):
+        path = f"{out}/{query.__name__}"
+        write(spark, tiny_dir, path)
+        got, want = spark.read.parquet(path), query(spark, tiny_dir)
+        assert got.count() == want.count() > 0 and got.exceptAll(want).count() == 0
+    jobs.write_plant_documents(spark, tiny_dir, f"{out}/documents")
+    assert spark.read.text(f"{out}/documents").count() == S.plant_documents(spark, tiny_dir).count()
+
+
+def test_command_line(spark, tiny_dir, monkeypatch, capsys):
+    monkeypatch.setattr(command_line, "build_session", lambda name: spark)
+    out = _fresh()
+    command_line.main(["run", "--source", tiny_dir, "--query", "plant_monthly_delivery", "--output", f"{out}/report"])
+    assert spark.read.parquet(f"{out}/report").count() == R.plant_monthly_delivery(spark, tiny_dir).count()
+    read_table(spark, tiny_dir, "readings").write.parquet(f"{out}/landing")
+    command_line.main(["late-arrival-stream", "--landing", f"{out}/landing", "--output", f"{out}/late",
+                       "--checkpoint", f"{out}/progress"])
+    assert spark.read.parquet(f"{out}/late").count() == R.late_readings(spark, tiny_dir).count()
+    assert json.loads(capsys.readouterr().out.splitlines()[-1])["job"] == "late-arrival-stream"
+    with pytest.raises(SystemExit):
+        command_line.main(["no-such-job"])

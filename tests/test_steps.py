@@ -5,12 +5,14 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal as D
 
+import pytest
 from pyspark.sql import functions as F
 
 from meterledger.operators import filters, joins, measures
 from meterledger.operators.cleaning import add_calendar_buckets
-from meterledger.operators.statement import statement_rows
+from meterledger.operators.statement import statement_rows, subscriber_dimension
 from meterledger.sources.tables import SCHEMAS, LedgerTables
+from meterledger.streaming.jobs import batch_credits
 from tests.ledger_fixture import ROWS, ledger
 
 
@@ -38,8 +40,7 @@ def test_joins_keep_multiplicity(spark):
     assert linked.where("subscriber_id = 526").count() == 2
     partnered = joins.join_partner(linked, t.partners)
     assert partnered.where("subscriber_id = 6").count() == 0
-    with_history = joins.join_month_history(subs, t.plan_history)
-    assert with_history.count() == subs.count()
+    assert joins.plan_terms(t.plans, t.plan_history).count() == t.plans.count()
     rows = add_calendar_buckets(spark.createDataFrame(
         [(1, dt.date(2023, 7, 1)), (1, dt.date(2024, 7, 1)), (1, dt.date(2022, 9, 1))],
         "utility_id BIGINT, reading_date DATE"))
@@ -61,9 +62,30 @@ def test_measures(spark):
         (D("0.80"), D("15.79"), -200), (D("1.01"), D("0.00"), 1100)]
 
 
-def test_hot_installation_join_is_split(spark):
-    """One installation holds well over a third of the readings; adaptive
-    execution must split its partition of the readings join."""
+@pytest.fixture
+def split_early(spark):
+    """Settings under which adaptive execution splits even the small partitions of a test."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    old = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in old.items():
+        if v is None:
+            spark.conf.unset(k)
+        else:
+            spark.conf.set(k, v)
+
+
+def hot_ledger(spark):
+    """A ledger, and readings of which one installation holds two thirds."""
     base = ledger(spark)
     hot = (spark.range(6000)
            .select(F.lit("1001").alias("installation"),
@@ -77,28 +99,24 @@ def test_hot_installation_join_is_split(spark):
                     F.lit("0").alias("peak_text"),
                     F.lit(dt.datetime(2024, 1, 1)).cast("timestamp_ntz").alias("loaded_at"),
                     F.lit("cold").alias("source_file")))
-    readings = hot.unionByName(cold).repartition(8)
     tables = LedgerTables.of(spark, **{n: base.table(n) for n in ROWS if n != "readings"})
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    old = {k: spark.conf.get(k, None) for k in settings}
-    try:
-        for k, v in settings.items():
-            spark.conf.set(k, v)
-        rows = statement_rows(tables, from_year=2023, readings=readings)
-        got = rows.collect()
-        assert sum(1 for r in got if r.installation == "1001") == 6000
-        plan = rows._jdf.queryExecution().executedPlan().toString()
-        assert "isFinalPlan=true" in plan and "skew=true" in plan
-    finally:
-        for k, v in old.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
+    return tables, hot.unionByName(cold).repartition(8)
+
+
+def _is_split(df) -> bool:
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return "isFinalPlan=true" in plan and "skew=true" in plan
+
+
+def test_hot_installation_join_is_split(spark, split_early):
+    tables, readings = hot_ledger(spark)
+    rows = statement_rows(tables, from_year=2023, readings=readings)
+    assert sum(1 for r in rows.collect() if r.installation == "1001") == 6000
+    assert _is_split(rows)
+
+
+def test_hot_installation_is_split_in_a_micro_batch(spark, split_early):
+    tables, readings = hot_ledger(spark)
+    credits = batch_credits(tables, subscriber_dimension(tables).checkpoint(), readings)
+    assert sum(r.statement_rows for r in credits.collect()) == 6000
+    assert _is_split(credits)
