@@ -10,8 +10,13 @@ for which
 If the true share of good documents beyond the cutoff exceeded ``risk``, so few
 rejections would be that unlikely.  With the correction for testing every rule
 in every stratum, all cutoffs together hold with probability 1 - ``error``, and
-a stratum loses at most rules * risk of its good documents.  A stratum with too
-few labels for any cutoff gets none.
+a stratum loses at most rules * risk of its good documents.
+
+Strata with too few labels for any cutoff are pooled, with the next larger ones
+where their labels together do not suffice either.  They share their cutoffs,
+and the bound holds for the pool as a whole, not for each stratum in it.  There
+are no cutoffs where all labels together are too few, and none for a stratum
+without labels: nothing is known of its good documents.
 
 A cutoff is then relaxed to just below the next labelled bad document, and
 dropped where it would not reject bad documents more often than good ones.
@@ -20,6 +25,8 @@ Neither step can add rejections.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -85,6 +92,30 @@ def allowed_rejections(n: str, risk: float, level: str) -> str:
         s -> s.best)"""
 
 
+def strata_apart(sizes: DataFrame, risk: float, error: float) -> tuple[list[str], float]:
+    """The strata with cutoffs of their own, and the level at which each cutoff is tested.
+
+    ``sizes`` has the number ``n`` of good labels of each ``stratum``.  As many
+    strata stay apart as leave enough labels for a cutoff in each of them and
+    in the pool of all others.
+    """
+    def level(groups: int) -> float:
+        return error / (len(RULES) * groups)
+
+    def needed(groups: int) -> float:
+        return math.log(level(groups)) / math.log1p(-risk)
+
+    strata, total = sizes.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
+    large = sizes.where(F.col("n") >= needed(1)).orderBy(F.desc("n"), "stratum").collect()
+    pooled = total - sum(r.n for r in large)
+    while large:
+        groups = len(large) + (len(large) < strata)
+        if large[-1].n >= needed(groups) and (len(large) == strata or pooled >= needed(groups)):
+            return [r.stratum for r in large], level(groups)
+        pooled += large.pop().n
+    return [], level(1)
+
+
 def learn_cutoffs(measured: DataFrame, labels: DataFrame, risk: float = 0.002, error: float = 0.05,
                   id_col: str = "id") -> DataFrame:
     """Cutoffs per ``stratum`` and ``rule`` from labelled documents.
@@ -100,22 +131,26 @@ def learn_cutoffs(measured: DataFrame, labels: DataFrame, risk: float = 0.002, e
               .select("stratum", "quality", F.expr(f"inline(array({scores}))"))
               .groupBy("stratum", "rule", "score")
               .agg(F.count_if(F.expr("quality = 1")).alias("good"), F.count_if(F.expr("quality = 0")).alias("bad")).checkpoint())
-    tests = max(1, counts.select("stratum", "rule").distinct().count())
-    group = Window.partitionBy("stratum", "rule")
+    apart, level = strata_apart(counts.where(F.col("rule") == next(iter(RULES))).groupBy("stratum").agg(F.sum("good").alias("n")),
+                                risk, error)
+    part = F.when(F.col("stratum").isin(apart), F.concat(F.lit("stratum "), "stratum")).otherwise("pool").alias("part")
+    group = Window.partitionBy("part", "rule")
     above = group.orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, -1)
-    levels = (counts.withColumns({"all_good": F.sum("good").over(group), "all_bad": F.sum("bad").over(group),
-                                  "good_above": F.coalesce(F.sum("good").over(above), F.lit(0)),
-                                  "bad_above": F.coalesce(F.sum("bad").over(above), F.lit(0))}))
-    budget = (levels.groupBy("stratum", "rule").agg(F.max("all_good").alias("n"))
-              .select("stratum", "rule", F.expr(allowed_rejections("n", risk, f"{error / tests!r}D")).alias("allowed")))
-    strictest = (levels.join(budget, ["stratum", "rule"]).where("good_above <= allowed")
-                 .groupBy("stratum", "rule").agg(F.min("score").alias("strictest")))
-    return (levels.join(strictest, ["stratum", "rule"]).where("score > strictest AND bad > 0")
-            .groupBy("stratum", "rule")
+    levels = (counts.groupBy(part, "rule", "score").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
+              .withColumns({"all_good": F.sum("good").over(group), "all_bad": F.sum("bad").over(group),
+                            "good_above": F.coalesce(F.sum("good").over(above), F.lit(0)),
+                            "bad_above": F.coalesce(F.sum("bad").over(above), F.lit(0))}))
+    budget = (levels.groupBy("part", "rule").agg(F.max("all_good").alias("n"))
+              .select("part", "rule", F.expr(allowed_rejections("n", risk, f"{level!r}D")).alias("allowed")))
+    strictest = (levels.join(budget, ["part", "rule"]).where("good_above <= allowed")
+                 .groupBy("part", "rule").agg(F.min("score").alias("strictest")))
+    return (levels.join(strictest, ["part", "rule"]).where("score > strictest AND bad > 0")
+            .groupBy("part", "rule")
             .agg((F.min("score") - 1).alias("cutoff"),
                  F.min_by(F.struct((F.col("good_above") + F.col("good")).alias("good"),
                                    (F.col("bad_above") + F.col("bad")).alias("bad"), "all_good", "all_bad"), "score").alias("at"))
-            .where("at.bad * at.all_good > at.good * at.all_bad").select("stratum", "rule", "cutoff"))
+            .where("at.bad * at.all_good > at.good * at.all_bad")
+            .join(counts.select("stratum", part).distinct(), "part").select("stratum", "rule", "cutoff"))
 
 
 def judge(documents: DataFrame, labels: DataFrame, risk: float = 0.002, error: float = 0.05,

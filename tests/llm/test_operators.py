@@ -157,6 +157,27 @@ def test_quality_cutoffs_keep_good_documents(spark, nothing):
     assert quality.drop_rejected(nothing, labels).count() == 0
 
 
+def test_small_strata_share_quality_cutoffs(spark):
+    # Made-up texts; those to reject are full of symbols.
+    docs = spark.range(4000).select(
+        F.col("id").alias("doc_id"), F.expr("IF(id < 40, 'unlabelled', concat('l', id % 9))").alias("lang"),
+        F.expr("concat_ws(' ', transform(sequence(1, 80), i -> concat('w', hash(id, i), IF(id % 5 = 0, '###', ''))))").alias("text"))
+    labels = docs.where("doc_id >= 40").select("doc_id", F.expr("IF(doc_id % 5 = 0, 0, 1)").alias("quality"))
+    kept = {r.id: r.kept for r in quality.judge(docs, labels, risk=0.01).collect()}  # 352 good labels a language, 459 needed
+    assert not any(kept[k] for k in range(40, 4000, 5))
+    assert sum(not kept[k] for k in range(4000) if k % 5) <= 0.05 * 3200
+    assert all(kept[k] for k in range(40))
+
+
+def test_strata_apart(spark):
+    def apart(**sizes):
+        return quality.strata_apart(spark.createDataFrame(list(sizes.items()), "stratum string, n long"), 0.01, 0.05)
+    assert apart(a=9000, b=800, c=300, d=300) == (["a", "b"], 0.05 / 15)
+    assert apart(a=9000, b=800, c=300) == (["a"], 0.05 / 10)  # c alone has too few
+    assert apart(a=9000, b=800) == (["a", "b"], 0.05 / 10)
+    assert apart(a=500, b=300) == apart(a=50) == ([], 0.05 / 5)
+
+
 def test_repeated_passages(documents, texts, nothing):
     got = {r.id: r for r in sentences.remove_repeated_passages(documents).collect()}
     assert set(got) == set(texts)
