@@ -1,10 +1,12 @@
 """Remove passages that repeat across a corpus, sentence by sentence.
 
-From every sentence on, the shortest run of at least ``min_sentences``
-sentences with at least ``min_words`` words is hashed.  Equal runs meet in a
-global join; the first occurrence (smallest document id, then position) stays,
-and every sentence that any later occurrence covers is removed.  Runs slide by
-one sentence, so a repeated passage is found wherever it starts.
+For every sentence, the shortest runs of at least ``min_sentences`` sentences
+with at least ``min_words`` words that start and that end with it are hashed.
+Equal runs meet in a global join; the first occurrence (smallest document id,
+then position) stays, and every sentence that any later occurrence covers is
+removed.  Of a repeated passage, the runs that start in it reach its last
+sentences only if these are long enough by themselves; the run that ends with
+the last one covers them in any case.
 
 Sentences end with ``.``, ``!`` or ``?`` before white space, with a line or
 with the text.  Runs compare words without regard to the case of A-Z or to
@@ -43,29 +45,26 @@ def sentence_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
 
 
 def _runs(min_sentences: int, min_words: int):
-    """For each text its number of sentences and, from each sentence on, the hash and length of the run."""
+    """Place, hash and length of the shortest runs that start and that end with each sentence of a text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, hashes, lengths = [], [], []
-            for _, offsets, data in text_blocks(batch["text"]):
+            for row, offsets, data in text_blocks(batch["text"]):
                 starts, ends, first = sentence_bounds(data, offsets)
                 words = hash_ranges(data, starts, ends, LOWERED)
                 own = np.searchsorted(starts[first[:-1]], offsets)  # first sentence of each text, and the end
-                stop = np.repeat(own[1:], np.diff(own))
+                text = np.repeat(np.arange(len(offsets) - 1), np.diff(own))
                 at = np.arange(len(first) - 1)
-                last = np.maximum(at + min_sentences, np.searchsorted(first, first[:-1] + min_words))
-                whole = last <= stop
-                last = np.where(whole, last, at)
-                found = hash_sequences(words, first[at], np.maximum.accumulate(first[last])) if len(at) else words
-                counts.append(np.diff(own))
-                hashes.append(found.view(np.int64))
-                lengths.append((last - at).astype(np.int32))
-            ends = np.concatenate(([0], np.cumsum(np.concatenate(counts)))).astype(np.int32) if counts else np.zeros(1, np.int32)
-            struct = pa.StructArray.from_arrays(
-                [pa.array(np.concatenate(hashes) if hashes else np.empty(0, np.int64)),
-                 pa.array(np.concatenate(lengths) if lengths else np.empty(0, np.int32))], names=["run", "sentences"])
-            yield pa.RecordBatch.from_arrays([batch["id"], batch["text_hash"], pa.ListArray.from_arrays(pa.array(ends), struct)],
-                                             names=["id", "text_hash", "runs"])
+                stop = np.maximum(at + min_sentences, np.searchsorted(first, first[:-1] + min_words))
+                start = np.minimum(at + 1 - min_sentences, np.searchsorted(first, first[1:] - min_words, side="right") - 1)
+                onward = stop <= own[text + 1]
+                # A run that is the shortest from both ends counts once.
+                back = (start >= own[text]) & (stop[np.maximum(start, 0)] != at + 1)
+                for low, high in ((at[onward], stop[onward]), (start[back], at[back] + 1)):
+                    rows = pa.array(text[low] + row)
+                    yield pa.RecordBatch.from_arrays(
+                        [batch["id"].take(rows), batch["text_hash"].take(rows), pa.array((low - own[text[low]]).astype(np.int32)),
+                         pa.array(hash_sequences(words, first[low], first[high]).view(np.int64)),
+                         pa.array((high - low).astype(np.int32))], names=["id", "text_hash", "at", "run", "sentences"])
     return run
 
 
@@ -106,10 +105,7 @@ def remove_repeated_passages(documents: DataFrame, min_sentences: int = 2, min_w
     texts = documents.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"),
                              F.col(text_col).alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
-    runs = (texts.mapInArrow(_runs(min_sentences, min_words),
-                             f"id {id_type}, text_hash long, runs array<struct<run:long,sentences:int>>")
-            .select("id", "text_hash", F.posexplode("runs").alias("at", "r"))
-            .select("id", "text_hash", "at", "r.run", "r.sentences").where("sentences > 0"))
+    runs = texts.mapInArrow(_runs(min_sentences, min_words), f"id {id_type}, text_hash long, at int, run long, sentences int")
     # Written before they are joined, so that adaptive execution can split the partition of a frequent run.
     repeated = runs.groupBy("run").count().where("count > 1").select("run").checkpoint()
     found = runs.join(repeated, "run").checkpoint()

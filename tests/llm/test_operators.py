@@ -191,6 +191,16 @@ def test_repeated_passages(documents, texts, nothing):
     assert sentences.remove_repeated_passages(nothing).count() == 0
 
 
+def test_repeated_passages_go_to_their_last_sentence(spark):
+    def said(name, *lengths):
+        return " ".join(" ".join(f"{name}{k}x{i}" for i in range(n)) + "." for k, n in enumerate(lengths))
+    passage = said("p", 12, 15, 4, 3)  # the last two sentences have 7 words
+    rows = [(1, passage), (2, passage), (3, f"{said('a', 9, 30)} {passage} {said('b', 5, 30)}"), (4, said("p", 12, 7))]
+    got = {r.id: r for r in sentences.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [got[k].removed for k in (1, 2, 3, 4)] == [[], [0, 1, 2, 3], [2, 3, 4, 5], []]
+    assert got[3].text == f"{said('a', 9, 30)} {said('b', 5, 30)}"
+
+
 def test_common_blocks():
     a, b = [1, 2, 3, 4, 5, 9, 9, 6], [7, 2, 3, 4, 8, 9, 9, 6]
     assert lines.common_blocks(a, b) == [(1, 4), (5, 8)]
