@@ -1,11 +1,10 @@
 """Remove lines that a document has in common with an earlier one, by alignment.
 
-Two documents are compared if they share a line: each line names one partner
-for every later document that holds it, the first document with that line.  So
-a line in half the corpus gives as many pairs as documents, not their square.
-Of several lines that lead to one partner the rarest counts, and lines held by
-one document in ``common`` or more count only for documents that have no rarer
-shared line; those are copies of each other.
+Two documents are compared if they share ``min_lines`` consecutive lines: each
+such run names one partner for every later document that holds it, the first
+document with that run.  So every repeated block has a partner that holds it,
+and a run in half the corpus gives as many pairs as documents, not their square.
+A document is also compared with the first one that equals it line by line.
 
 A pair is aligned with a patience diff: lines that occur once in both texts and
 in the same order are anchors, and anchors grow over equal neighbours.  Common
@@ -28,6 +27,7 @@ from pyspark.sql import functions as F
 
 from meterledger.llm.hashing import hash_ranges, text_blocks, token_ranges, without_ranges
 from meterledger.llm.shipping import ship_package
+from meterledger.llm.words import window_hashes
 from meterledger.sources.sinks import checkpoint_root
 
 IN_LINE = np.ones(256, dtype=bool)
@@ -115,8 +115,8 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array(texts, pa.string())], names=["id", "text_hash", "n_lines", "removed", "text"])
 
 
-def remove_common_lines(documents: DataFrame, min_lines: int = 2, common: int = 100,
-                        id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_common_lines(documents: DataFrame, min_lines: int = 2, id_col: str = "doc_id",
+                        text_col: str = "text") -> DataFrame:
     """Texts without the blocks of lines that they have in common with an earlier document.
 
     Returns a row for each row of ``documents``: ``id``, ``text_hash`` (of the
@@ -131,17 +131,14 @@ def remove_common_lines(documents: DataFrame, min_lines: int = 2, common: int =
     listed = (texts.mapInArrow(_line_hashes, f"id {id_type}, text_hash long, lines array<long>")
               .where("size(lines) > 0").checkpoint())
     own = F.struct("id", "text_hash")
-    held = listed.select(own.alias("later"), F.explode(F.array_distinct("lines")).alias("line")).distinct()
-    # Written before it is joined, so that adaptive execution can split the partition of a frequent line.
-    shared = (held.groupBy("line").agg(F.count(F.lit(1)).alias("holders"), F.min("later").alias("partner"))
-              .where("holders > 1").checkpoint())
-    leads = (held.join(shared, "line").where("later > partner")
-             .groupBy("later", "partner").agg(F.min("holders").alias("holders")))
-    rarest = leads.groupBy("later").agg(F.min("holders").alias("rarest"))
-    pairs = leads.join(rarest, "later").where(F.col("holders") <= F.greatest(F.lit(common), "rarest"))
+    runs = f"array_distinct(array_append({window_hashes('lines', min_lines)}, xxhash64(lines)))"
+    held = listed.select(own.alias("later"), F.explode(F.expr(runs)).alias("run"))
+    # Written before it is joined, so that adaptive execution can split the partition of a frequent run.
+    shared = (held.groupBy("run").agg(F.min("later").alias("partner"), F.max("later").alias("last"))
+              .where("last > partner").drop("last").checkpoint())
+    pairs = held.join(shared, "run").where("later > partner").select("later", "partner").distinct()
     sides = listed.select(own.alias("doc"), "lines").dropDuplicates(["doc"])
-    aligned = (pairs.select("later", "partner")
-               .join(sides.select(F.col("doc").alias("partner"), F.col("lines").alias("earlier")), "partner")
+    aligned = (pairs.join(sides.select(F.col("doc").alias("partner"), F.col("lines").alias("earlier")), "partner")
                .join(sides.withColumnRenamed("doc", "later"), "later")
                .select("later.id", "later.text_hash", "lines", "earlier")
                .mapInArrow(_align(min_lines), f"id {id_type}, text_hash long, blocks array<struct<first:int,stop:int>>"))

@@ -222,6 +222,15 @@ def test_common_lines(documents, texts, nothing):
     assert lines.remove_common_lines(nothing).count() == 0
 
 
+def test_common_lines_of_many_documents(spark):
+    # The block is in 150 documents, its lines also apart in earlier ones; every later document shares rarer lines too.
+    rows = [(0, "block one\nalone"), (1, "other\nblock two")]
+    rows += [(k, f"top {k // 2}\nrare {k // 2}\nown {k}\nblock one\nblock two\nend {k}") for k in range(2, 152)]
+    got = {r.id: r for r in lines.remove_common_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[0].removed == got[1].removed == got[2].removed == []
+    assert all(got[k].removed == ([0, 1, 3, 4] if k % 2 else [3, 4]) for k in range(3, 152))
+
+
 def test_token_counts(spark, documents, texts, nothing, tmp_path):
     import base64
     pieces = [bytes([b]) for b in range(256)] + [b"ta", b"re", b" ta", b"sol", b"mita", " é".encode(), b"nor", b" nor", b"la"]
