@@ -207,6 +207,13 @@ def test_common_blocks():
     assert lines.common_blocks([1, 2, 3], [3, 2, 1]) == []
     assert lines.common_blocks([1, 1, 2], [1, 1, 2]) == [(0, 3)]
     assert lines.common_blocks([], [1]) == []
+    assert lines.common_blocks([1, 2, 3], [4, 2, 5], long={2}) == [(1, 2)]
+    assert lines.common_blocks([1, 2, 3], [3, 2, 4, 1], long={2}) == [(1, 2)]  # 1 and 3 are in no common block
+    # Lines that one text holds twice: found between anchors, and where there is no anchor.
+    assert lines.common_blocks([5, 6, 1, 2, 7, 8, 5, 6], [5, 6, 9, 1, 2, 5, 6]) == [(0, 2), (2, 4), (6, 8)]
+    assert lines.common_blocks([3, 5, 6, 4], [5, 6, 1, 5, 6]) == [(1, 3)]
+    assert lines.common_blocks([1, 9, 9], [9, 5, 9, 7, 1, 1], long={9}) == [(1, 2), (2, 3)]
+    assert lines.common_blocks([5, 6] * 4000, [7] + [5, 6] * 3000) == [(0, 6000)]
 
 
 def test_common_lines(documents, texts, nothing):
@@ -222,6 +229,13 @@ def test_common_lines(documents, texts, nothing):
     assert lines.remove_common_lines(nothing).count() == 0
 
 
+def test_common_long_lines(spark):
+    line = " ".join(f"w{i}" for i in range(20))
+    rows = [(1, f"a\n{line}\nb"), (2, f"c\n{line}\nd"), (3, f"c\n{line[:-4]}\nd"), (4, f"e\n{line[:-4]}\nf")]
+    got = lines.remove_common_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.id: r.removed for r in got} == {1: [], 2: [1], 3: [], 4: []}
+
+
 def test_common_lines_of_many_documents(spark):
     # The block is in 150 documents, its lines also apart in earlier ones; every later document shares rarer lines too.
     rows = [(0, "block one\nalone"), (1, "other\nblock two")]
