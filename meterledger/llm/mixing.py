@@ -31,10 +31,11 @@ def repetition_rates(documents: DataFrame, weights: DataFrame | None = None, tem
     ``weights`` has ``source`` and ``weight``; a source without a positive
     weight gets rate 0.  Without ``weights``, target shares are the present
     shares to the power of ``temperature``, which lifts small sources.  Shares
-    are of UTF-8 bytes, and the mixed corpus has the expected size of the input.
+    are of UTF-8 bytes plus one for each document, so that sources without any
+    text keep rows too, and the mixed corpus has the expected size of the input.
     """
     sizes = (documents.groupBy(F.col(source_col).alias("source"))
-             .agg(F.sum(F.octet_length(F.coalesce(text_col, F.lit("")))).cast("double").alias("bytes")))
+             .agg(F.sum(F.octet_length(F.coalesce(text_col, F.lit(""))) + 1).cast("double").alias("bytes")))
     if weights is None:
         weighted = sizes.withColumn("weight", F.pow("bytes", F.lit(temperature)))
     else:

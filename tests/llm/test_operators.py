@@ -106,6 +106,12 @@ def test_mixing(spark, nothing):
     assert steps[-1] == pytest.approx(1) and steps[2000] == pytest.approx(0.506, abs=0.01)
 
 
+def test_mixing_keeps_sources_without_text(spark):
+    docs = spark.range(900).selectExpr("id AS doc_id", "IF(id % 3 = 0, 'some text', IF(id % 3 = 1, '', NULL)) AS text",
+                                       "concat('s', id % 3) AS source")
+    assert {r.source for r in mixing.mix_sources(docs).select("source").distinct().collect()} == {"s0", "s1", "s2"}
+
+
 def test_sharding(spark, nothing):
     docs = spark.range(40000).select(F.col("id").alias("doc_id"))
     rows = sharding.assign_shards(docs, sharding.shard_tree(16))
