@@ -69,6 +69,7 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--source")
     p.add_argument("--output")
     p.add_argument("--quarantine")
+    p.add_argument("--faults", help="folder for the rows that stop a strict statement")
     p.add_argument("--raw")
     p.add_argument("--format", default="parquet")
     p.add_argument("--plant")
@@ -102,6 +103,13 @@ def main(argv: list[str] | None = None) -> None:
                                   original_names=a.original_names)
     elif a.job == "plant-documents":
         jobs.write_plant_documents(spark, a.source, a.output, a.from_year or 2023)
+    elif a.job == "plant-month-documents":
+        jobs.write_plant_month_documents(spark, a.source, a.output, a.from_year or 2023)
+    elif a.job == "strict-statement":
+        result = jobs.run_strict_statement(spark, a.source, a.output, a.faults, plant=a.plant,
+                                           installations=_installations(a.installations), from_year=a.from_year or 2023)
+    elif a.job == "compact-readings":
+        jobs.compact_readings(spark, a.table, a.output)
     elif a.job == "subscriber-documents":
         jobs.write_subscriber_documents(spark, a.source, a.output, a.from_year or 2023)
     elif a.job == "ingest-readings":
@@ -126,6 +134,8 @@ def main(argv: list[str] | None = None) -> None:
     else:
         raise SystemExit(f"unknown job {a.job!r}")
     print(json.dumps({"job": a.job, "result": result}))
+    if isinstance(result, dict) and result.get("status") == "failed":
+        raise SystemExit(1)
 
 
 if __name__ == "__main__":

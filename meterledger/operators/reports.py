@@ -54,6 +54,24 @@ def partner_monthly_summary(facts: DataFrame, partners: DataFrame) -> DataFrame:
                     "fees", "mean_applied_discount"))
 
 
+def plant_specific_yield(generation: DataFrame, plant_units: DataFrame, plants: DataFrame) -> DataFrame:
+    """Per plant and month: energy of the units in service on the month's last day, per installed kWp.
+
+    ``generation`` is the current monthly output of each generator.  The
+    utility reports whole months, so a month counts for the units that end it.
+    Repeated or overlapping service rows of one generator count once.
+    """
+    units = plant_units.select(F.col("generator").alias("unit"), "plant_id", "installed_on", "removed_on").distinct()
+    in_service = F.expr("generator = unit AND installed_on <= last_day(month_start) "
+                        "AND (removed_on IS NULL OR removed_on > last_day(month_start))")
+    served = (generation.select("generator", "month_start", "generated_kwh").join(units, in_service)
+              .select("plant_id", "month_start", "generator", "generated_kwh").distinct())
+    output = served.groupBy("plant_id", "month_start").agg(F.count(F.lit(1)).alias("units"), sum_kwh("generated_kwh").alias("generated_kwh"))
+    return (output.join(plants.select("plant_id", "capacity_kwp"), "plant_id")
+            .select("plant_id", "month_start", "units", "generated_kwh",
+                    F.try_divide(F.col("generated_kwh").cast("double"), F.col("capacity_kwp").cast("double")).alias("yield_kwh_per_kwp")))
+
+
 def utility_semester_discount(facts: DataFrame) -> DataFrame:
     """Per utility and half-year: how often and by how much plans beat the tariff."""
     d = F.col("applied_discount_pct")

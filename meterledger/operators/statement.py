@@ -114,7 +114,7 @@ def statement_rows(tables: LedgerTables, *, terms: str = "month", from_year: int
         month_terms=(terms == "month"), overrides=overrides)
     src = (readings if readings is not None else tables.readings)
     src = (filter_installation_number(filter_from_year(src, from_year), number)
-           .select("installation", "reading_date", "offpeak_text", "peak_text", "loaded_at"))
+           .select("installation", "reading_date", "offpeak_text", "peak_text", "loaded_at", "source_file"))
     rows = join_tariff(add_calendar_buckets(join_readings(dim, src)), tables.tariffs)
     if terms == "month":
         rows = resolve_plan_terms(rows)
@@ -138,12 +138,14 @@ HISTORICAL_TERMS_COLUMNS = (
     "subscriber_name", "contracted_kwh", "monthly_fee", "nominal_discount_pct", "unit_price",
     "applied_discount_pct", "received_kwh", "gap_kwh", "plan_id", "tariff",
 )
-FACT_COLUMNS = (
-    "subscriber_id", "plant_id", "plant_name", "utility_id", "partner_id", "partner_name",
-    "month_start", "reading_year", "tariff_semester", "reading_date", "installation",
-    "contracted_kwh", "monthly_fee", "nominal_discount_pct", "unit_price", "applied_discount_pct",
-    "received_kwh", "gap_kwh", "plan_id", "tariff",
+FACT_SCHEMA = (
+    "subscriber_id BIGINT, plant_id BIGINT, plant_name STRING, utility_id BIGINT, partner_id BIGINT, "
+    "partner_name STRING, month_start DATE, reading_year INT, tariff_semester INT, reading_date DATE, "
+    "installation STRING, contracted_kwh INT, monthly_fee DECIMAL(15,2), nominal_discount_pct DECIMAL(5,2), "
+    "unit_price DECIMAL(15,2), applied_discount_pct DECIMAL(15,2), received_kwh BIGINT, gap_kwh BIGINT, "
+    "plan_id BIGINT, tariff DECIMAL(10,4)"
 )
+FACT_COLUMNS = tuple(column.split()[0] for column in FACT_SCHEMA.split(", "))
 
 # Column names of the original statement and document, for consumers that
 # still read them: our column -> original column, in output order.

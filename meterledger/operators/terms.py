@@ -76,7 +76,8 @@ def applied_discounts(tables: LedgerTables) -> DataFrame:
     """Discount each plan achieves against each half-year tariff it is billed under.
 
     A plan is billed under a utility when some subscriber on it links to an
-    existing plant of that utility.  The (plan, utility) pairs are made
+    existing plant of that utility.  A subscriber whose plan is unknown adds
+    no row, as in the statements.  The (plan, utility) pairs are made
     distinct before meeting the tariffs, so the tariff join never sees the
     subscriber multiplicity.
     """
@@ -89,7 +90,7 @@ def applied_discounts(tables: LedgerTables) -> DataFrame:
                                                 "tariff").distinct())
     plans = tables.plans.select("plan_id", "contracted_kwh", "monthly_fee")
     return (pairs.join(tariffs, "utility_id")
-            .join(plans, "plan_id", "left")
+            .join(plans, "plan_id")
             .select("plan_id", "utility_id", "tariff_year", "tariff_semester", "tariff",
                     applied_discount_pct("monthly_fee", "contracted_kwh", "tariff")
                     .alias("applied_discount_pct")))

@@ -13,9 +13,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from meterledger.operators import readings as rd
+from meterledger.operators.billing import FAULT_COLUMNS
 from meterledger.operators.quality import subscribers_validation
+from meterledger.operators.statement import HISTORICAL_TERMS_COLUMNS
 from meterledger.plans import models, statements
-from meterledger.sources import LedgerTables, read_files, write_documents, write_month_partitioned, write_rows
+from meterledger.sources import LedgerTables, read_files, scratch_path, write_documents, write_month_partitioned, write_rows
+from meterledger.sources.sinks import folder_exists
+from meterledger.streaming import jobs as streams
 
 
 def read_raw(spark: SparkSession, path: str, table: str, fmt: str = "parquet") -> DataFrame:
@@ -48,6 +52,43 @@ def write_plant_documents(spark: SparkSession, source: str, output: str, from_ye
     return write_documents(statements.plant_documents(spark, source, from_year), output)
 
 
+def write_plant_month_documents(spark: SparkSession, source: str, output: str, from_year: int = 2023) -> str:
+    """One document of a plant and month per line."""
+    return write_documents(statements.plant_month_documents(spark, source, from_year), output)
+
+
+def run_strict_statement(spark: SparkSession, source: str, output: str, faults: str, **params) -> dict[str, object]:
+    """Deliver the historical-terms statement only if every row of it can be billed.
+
+    The rows are stored once and both the check and the delivery read them, so
+    what is delivered is what was checked, even while new readings arrive.
+    ``faults`` receives the rows to correct.  With any of them the run has
+    failed, and ``output`` is left untouched.  ``output`` must be new: an
+    existing folder may hold the statement of another run.
+    """
+    if folder_exists(spark, output):
+        raise ValueError(f"{output} already holds rows; give each strict run a folder of its own")
+    staged = scratch_path(spark, "strict-statement")
+    checked = statements.checked_statement(spark, source, **params)
+    columns = dict.fromkeys((*HISTORICAL_TERMS_COLUMNS, *FAULT_COLUMNS))
+    write_rows(checked.select(*columns), staged)
+    rows = spark.read.parquet(staged)
+    faulty = write_rows(rows.where("size(faults) > 0").select(*FAULT_COLUMNS), faults)
+    count = spark.read.parquet(faulty).count()
+    if count == 0:
+        write_rows(rows.select(*HISTORICAL_TERMS_COLUMNS), output)
+    return {"status": "failed" if count else "delivered", "faulty_rows": count}
+
+
+def compact_readings(spark: SparkSession, table: str, output: str) -> str:
+    """Write the current readings of a table kept by upserts or a stream as one batch of a new table.
+
+    Point the next upsert or stream at ``output``; ``table`` stays as it is.
+    """
+    streams.compact(streams.read_current_readings(spark, table), output)
+    return output
+
+
 def write_subscriber_documents(spark: SparkSession, source: str, output: str, from_year: int = 2023) -> str:
     """One subscriber document per line."""
     return write_documents(statements.subscriber_documents(spark, source, from_year), output)

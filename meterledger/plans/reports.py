@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterledger.functions import installation_key, tax_digits
-from meterledger.operators import graph, quality, readings as rd, reports, sketches, timeseries
+from meterledger.operators import billing, claims, graph, quality, readings as rd, reports, sketches, timeseries
 from meterledger.operators.cleaning import parsed_readings as parse_readings
 from meterledger.operators.terms import monthly_delivery_gap as delivery_gap_rows
-from meterledger.operators.statement import FACT_COLUMNS
-from meterledger.plans.statements import _tables, statement_facts
+from meterledger.operators.statement import statement_rows
+from meterledger.plans.statements import _tables, read_statement_facts, statement_facts
 
 
 # --- over statement facts -------------------------------------------------
@@ -22,8 +24,7 @@ from meterledger.plans.statements import _tables, statement_facts
 
 def _facts(spark: SparkSession, source: str, facts: str | None = None) -> DataFrame:
     if facts is not None:
-        # The month partition column comes back last; restore the declared order.
-        return spark.read.parquet(facts).select(*FACT_COLUMNS)
+        return read_statement_facts(spark, facts)
     return statement_facts(spark, source)
 
 
@@ -83,6 +84,22 @@ def generation_vs_credits(spark: SparkSession, source: str, facts: str | None =
                                          rd.generation_current(tables.generation), tables.plants)
 
 
+def plan_change_impact(spark: SparkSession, source: str, facts: str | None = None) -> DataFrame:
+    """Per change of a plan: the fee and allowance effect it was meant to bring, and what was billed."""
+    tables = _tables(spark, source)
+    return billing.plan_change_impact(_facts(spark, tables, facts), tables.plan_history)
+
+
+def discount_promise_refunds(spark: SparkSession, source: str, facts: str | None = None) -> DataFrame:
+    """Per subscriber and year: fees beyond what the advertised discount allows."""
+    return billing.discount_promise_refunds(_facts(spark, source, facts))
+
+
+def subscriber_savings(spark: SparkSession, source: str) -> DataFrame:
+    """Per subscriber, plant and year: credited energy at the utility's tariff against the fees paid."""
+    return billing.subscriber_savings(statement_rows(_tables(spark, source), from_year=2022))
+
+
 # --- over monthly delivery gaps --------------------------------------------
 
 def _gaps(spark: SparkSession, source: str) -> DataFrame:
@@ -199,6 +216,12 @@ def generation_ingest(spark: SparkSession, source: str) -> DataFrame:
     return rd.generation_current(_tables(spark, source).generation)
 
 
+def plant_specific_yield(spark: SparkSession, source: str) -> DataFrame:
+    """Per plant and month: energy per installed kWp of the units in service then."""
+    t = _tables(spark, source)
+    return reports.plant_specific_yield(rd.generation_current(t.generation), t.plant_units, t.plants)
+
+
 def generation_quarantine(spark: SparkSession, source: str) -> DataFrame:
     """Generation rows whose generated kWh text is invalid, unchanged."""
     return rd.generation_quarantine(_tables(spark, source).generation)
@@ -209,6 +232,24 @@ def late_readings(spark: SparkSession, source: str, days: int = 60) -> DataFrame
     return rd.late_readings(_tables(spark, source).readings, days)
 
 
+def statement_corrections(spark: SparkSession, source: str, sent_after: int = 60) -> DataFrame:
+    """Subscriber-months whose credited energy changed after the statement was sent."""
+    t = _tables(spark, source)
+    return claims.statement_corrections(t.subscribers, t.readings, sent_after)
+
+
+def overdue_credit_claims(spark: SparkSession, source: str, as_of: dt.date = dt.date(2026, 3, 31)) -> DataFrame:
+    """Installation-months that the utility has not reported more than 60 days after they ended."""
+    t = _tables(spark, source)
+    return claims.overdue_credit_claims(t.subscribers, t.readings, t.plant_links, t.plants, as_of)
+
+
+def unclaimed_credit_matches(spark: SparkSession, source: str) -> DataFrame:
+    """Subscribers that credited but unclaimed installations may belong to."""
+    t = _tables(spark, source)
+    return claims.unclaimed_credit_matches(t.readings, t.subscribers)
+
+
 def load_latency_by_month(spark: SparkSession, source: str) -> DataFrame:
     """How late the utility's reports arrive, per reading month."""
     return rd.load_latency_by_month(_tables(spark, source).readings)

@@ -13,5 +13,5 @@ SELECT x.plan_id, t.utility_id, t.tariff_year, t.tariff_semester, t.tariff,
             AS DECIMAL(15,2)) AS applied_discount_pct
 FROM (SELECT p.plan_id, p.utility_id, CAST(pn.monthly_fee * 100 AS BIGINT) AS f,
              CAST(pn.contracted_kwh AS BIGINT) AS k
-      FROM pairs p LEFT JOIN plans pn ON pn.plan_id = p.plan_id) x
+      FROM pairs p JOIN plans pn ON pn.plan_id = p.plan_id) x
 JOIN (SELECT *, CAST(tariff * 10000 AS BIGINT) AS tt FROM t) t ON t.utility_id = x.utility_id

@@ -7,6 +7,7 @@ command line (``python -m meterledger``) runs them and writes the results.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,10 +15,12 @@ from pyspark.sql import functions as F
 
 from meterledger.functions import month_label, month_start
 from meterledger.operators import cleaning, history, terms
+from meterledger.operators.billing import FAULT_COLUMNS, statement_faults
 from meterledger.operators.documents import nest_sections, rows_to_json_array
 from meterledger.operators.statement import (
     CURRENT_TERMS_COLUMNS,
     FACT_COLUMNS,
+    FACT_SCHEMA,
     HISTORICAL_TERMS_COLUMNS,
     ORIGINAL_COLUMN_NAMES,
     ORIGINAL_GENERATION_NAMES,
@@ -25,6 +28,7 @@ from meterledger.operators.statement import (
     project_statement,
     statement_rows,
 )
+from meterledger.sources.sinks import scratch_path, write_month_partitioned
 from meterledger.sources.tables import LedgerTables
 
 GENERATION_COLUMNS = ("generator", "month_label", "reading_year", "generated_kwh_text")
@@ -129,6 +133,51 @@ def statement_facts(spark: SparkSession, source: str | LedgerTables, from_year:
     return rows.select(*FACT_COLUMNS)
 
 
+def read_statement_facts(spark: SparkSession, facts: str, first_month: dt.date | None = None,
+                         last_month: dt.date | None = None) -> DataFrame:
+    """Statement facts of a range of months, both included, from the table written by month.
+
+    The bounds select folders, so no other month is read; an absent bound
+    sets no limit.  The declared schema keeps every type and lets an empty
+    table be read.
+    """
+    rows = spark.read.schema(FACT_SCHEMA).parquet(facts).select(*FACT_COLUMNS)
+    if first_month is not None:
+        rows = rows.where(F.col("month_start") >= F.lit(first_month))
+    if last_month is not None:
+        rows = rows.where(F.col("month_start") <= F.lit(last_month))
+    return rows
+
+
+def statement_facts_by_month(spark: SparkSession, source: str, first_month: dt.date | None = None,
+                             last_month: dt.date | None = None, facts: str | None = None) -> DataFrame:
+    """Statement facts of a range of months, read back from the table split by month.
+
+    ``facts`` is that table; without it, it is first written to a fresh folder
+    below the checkpoint folder.
+    """
+    if facts is None:
+        facts = write_month_partitioned(statement_facts(spark, source), scratch_path(spark, "statement-facts"))
+    return read_statement_facts(spark, facts, first_month, last_month)
+
+
+def checked_statement(spark: SparkSession, source: str | LedgerTables, plant: str | None = None,
+                      installations: Iterable[str] | None = None, from_year: int = 2023) -> DataFrame:
+    """Wide rows of the historical-terms statement with ``faults``, the columns that keep each from being billed."""
+    rows = statement_rows(_tables(spark, source), terms="month", from_year=from_year, plant=plant,
+                          installations=installations)
+    return rows.withColumn("faults", statement_faults())
+
+
+def strict_statement_run(spark: SparkSession, source: str | LedgerTables, plant: str | None = None,
+                         installations: Iterable[str] | None = None, from_year: int = 2023) -> DataFrame:
+    """Rows that keep a strict statement run from delivering, each with the columns to correct.
+
+    The run itself is ``jobs.run_strict_statement``.
+    """
+    return checked_statement(spark, source, plant, installations, from_year).where("size(faults) > 0").select(*FAULT_COLUMNS)
+
+
 def _plant_generators(tables: LedgerTables, plant_id: int) -> DataFrame:
     return tables.plants.where(F.col("plant_id") == plant_id).select("generator")
 
@@ -205,8 +254,10 @@ def plant_month_documents(spark: SparkSession, source: str, from_year: int = 202
     owners = tables.plants.where(F.col("generator").isNotNull()).select("plant_id", "generator")
     series = (_generation_rows(tables.generation, month_start("reading_date").alias("month_start"))
               .join(owners, "generator"))
-    return nest_sections({"statements": (rows, HISTORICAL_TERMS_COLUMNS),
+    docs = nest_sections({"statements": (rows, HISTORICAL_TERMS_COLUMNS),
                           "generation": (series, GENERATION_COLUMNS)}, by=["plant_id", "month_start"])
+    return docs.join(tables.plants.select("plant_id", "plant_name"), "plant_id").select(
+        "plant_id", "month_start", "plant_name", "document")
 
 
 def subscriber_documents(spark: SparkSession, source: str, from_year: int = 2023) -> DataFrame:

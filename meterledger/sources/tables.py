@@ -46,6 +46,7 @@ SCHEMAS: dict[str, str] = {
         "utility_id BIGINT, tariff_year INT, tariff_semester INT, tariff DECIMAL(10,4)"
     ),
     "allowance_overrides": "subscriber_id BIGINT, override_kwh INT",
+    "plant_units": "plant_id BIGINT, generator STRING, installed_on DATE, removed_on DATE",
 }
 
 TABLE_NAMES = tuple(SCHEMAS)
@@ -126,3 +127,4 @@ class LedgerTables:
     partners = property(lambda self: self.table("partners"))
     tariffs = property(lambda self: self.table("tariffs"))
     allowance_overrides = property(lambda self: self.table("allowance_overrides"))
+    plant_units = property(lambda self: self.table("plant_units"))
