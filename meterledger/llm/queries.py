@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterledger.llm import (contamination, language_model, lines, mixing, quality, repeats, sentences, sharding,
-                             similar, token_counts)
+from meterledger.llm import (contamination, language_model, lines, mixing, pages, phrases, quality, repeats, sentences, sharding,
+                             similar, token_counts, whitening)
 
 SHARDS = 16
 VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -99,3 +99,19 @@ def texts_without_repeated_strings(spark: SparkSession, source: str) -> DataFram
     cut = repeats.remove_repeated_strings(_table(spark, source, "documents"), length=400)
     return cut.select(F.col("id").alias("doc_id"), "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).cast("long").alias("n_removed"),
                       F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, source: str) -> DataFrame:
+    """The main text of every web page."""
+    return (pages.extract_main_text(_table(spark, source, "pages"))
+            .select("row.page_id", "row.url", "text", F.char_length("text").cast("long").alias("n_chars")))
+
+
+def whitened_embeddings(spark: SparkSession, source: str) -> DataFrame:
+    """Every usable embedding on the eight main directions of all, each scaled to variance 1."""
+    return whitening.whiten(_table(spark, source, "embeddings"), components=8).withColumnRenamed("id", "vec_id")
+
+
+def common_phrases(spark: SparkSession, source: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return phrases.best_phrases(_table(spark, source, "documents"), min_count=30, top=2000)
