@@ -21,7 +21,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterledger.llm.rows import without_rows
+from meterledger.llm.rows import free_names, without_rows
 from meterledger.llm.words import NOT_ALPHANUMERIC, lower_ascii, split_words, window_hashes
 from meterledger.sources.sinks import checkpoint_root
 
@@ -106,12 +106,13 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, size: int = 10
 def cut_contaminated(documents: DataFrame, benchmark: DataFrame, size: int = 10,
                      id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``documents`` with the words of benchmark windows, and what stands before each of them, cut from their texts."""
+    own_id, own_hash, hits = free_names(documents.columns, "bad_id", "bad_hash", "hit_words")
     bad = (find_contamination(documents, benchmark, size, id_col, text_col).where("size(hit_words) > 0")
-           .select(F.col("id").alias("bad_id"), F.col("text_hash").alias("bad_hash"), "hit_words").distinct())
-    joined = documents.join(bad, documents[id_col].eqNullSafe(bad["bad_id"])
-                            & (F.xxhash64(documents[text_col]) == bad["bad_hash"]), "left")
+           .select(F.col("id").alias(own_id), F.col("text_hash").alias(own_hash), F.col("hit_words").alias(hits)).distinct())
+    joined = documents.join(bad, documents[id_col].eqNullSafe(bad[own_id])
+                            & (F.xxhash64(documents[text_col]) == bad[own_hash]), "left")
     # Every word with the separators before it, then what follows the last word.
     pieces = F.regexp_extract_all(F.col(text_col), F.lit(r"([\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]*(?:[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+|\z))"), F.lit(1))
-    kept = F.array_join(F.filter(pieces, lambda _, i: ~F.array_contains("hit_words", i)), "")
-    return (joined.withColumn(text_col, F.when(F.col("hit_words").isNull(), F.col(text_col)).otherwise(kept))
+    kept = F.array_join(F.filter(pieces, lambda _, i: ~F.array_contains(hits, i)), "")
+    return (joined.withColumn(text_col, F.when(F.col(hits).isNull(), F.col(text_col)).otherwise(kept))
             .select(*documents.columns))

@@ -10,9 +10,10 @@ are then shuffled over the whole output.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterledger.llm.rows import free_names
 from meterledger.sources.sinks import checkpoint_root
 
 # Sources of one broadcast; more are joined by shuffling.
@@ -47,17 +48,13 @@ def repetition_rates(documents: DataFrame, weights: DataFrame | None = None, tem
             .select("source", F.expr("IF(bytes > 0 AND all_weights > 0, weight / all_weights * all_bytes / bytes, 0D)").alias("rate")))
 
 
-def poisson_steps(rate: str = "rate") -> Column:
-    """Cumulative Poisson probabilities of 0, 1, 2, ... as an array, up to where they reach 1 in double precision."""
-    return F.expr(f"""
-        transform(aggregate(
-            sequence(0, CAST({rate} + 12 * sqrt({rate}) + 30 AS INT)),
-            struct(-{rate} AS log_p, 0D AS sum, CAST(array() AS array<double>) AS sums),
-            (s, k) -> struct(
-                s.log_p + ln({rate}) - ln(k + 1D) AS log_p,
-                s.sum + exp(s.log_p) AS sum,
-                array_append(s.sums, s.sum + exp(s.log_p)) AS sums),
-            s -> s.sums), p -> p)""")
+def poisson_steps(rates: DataFrame) -> DataFrame:
+    """``source`` and ``steps``: cumulative Poisson probabilities of 0, 1, 2, ... up to where they reach 1 in double precision."""
+    counted = rates.withColumn("k", F.explode(F.expr("sequence(0, CAST(rate + 12 * sqrt(rate) + 30 AS INT))")))
+    upward = Window.partitionBy("source").orderBy("k")
+    chance = F.exp(F.col("k") * F.log("rate") - F.col("rate") - F.sum(F.log(F.greatest("k", F.lit(1)))).over(upward))
+    return (counted.withColumn("chance", chance).withColumn("step", F.sum("chance").over(upward))
+            .groupBy("source").agg(F.sort_array(F.collect_list("step")).alias("steps")))
 
 
 def mix_sources(documents: DataFrame, weights: DataFrame | None = None, temperature: float = 0.7, seed: int = 17,
@@ -69,16 +66,18 @@ def mix_sources(documents: DataFrame, weights: DataFrame | None = None, temperat
     source of its own.  An empty table stays empty.
     """
     checkpoint_root(documents.sparkSession)
-    rates = (repetition_rates(documents, weights, temperature, source_col, text_col).where("rate > 0")
-             .select(F.col("source").alias("mix_source"), poisson_steps().alias("mix_steps")).checkpoint())
+    mix_source, steps, draw, copies, copy, place = free_names(
+        documents.columns, "mix_source", "mix_steps", "mix_draw", "mix_count", "mix_copy", "mix_order")
+    rates = (repetition_rates(documents, weights, temperature, source_col, text_col).where("rate > 0").transform(poisson_steps)
+             .select(F.col("source").alias(mix_source), F.col("steps").alias(steps)).checkpoint())
     if rates.count() <= BROADCAST_SOURCES:
         rates = F.broadcast(rates)
     key = [F.lit(seed), F.col(id_col), F.col(text_col)]
-    drawn = (documents.withColumn("mix_draw", _uniform(*key))
-             .join(rates, documents[source_col].eqNullSafe(F.col("mix_source")))
-             .withColumn("mix_count", F.expr("size(filter(mix_steps, p -> p <= mix_draw))"))
-             .where("mix_count > 0")
-             .withColumn("mix_copy", F.explode(F.sequence(F.lit(1), F.col("mix_count"))))
-             .withColumn("mix_order", F.xxhash64("mix_copy", "mix_draw", F.lit(seed))))
-    return (drawn.select(*documents.columns, "mix_order")
-            .repartition("mix_order").sortWithinPartitions("mix_order").drop("mix_order"))
+    drawn = (documents.withColumn(draw, _uniform(*key))
+             .join(rates, documents[source_col].eqNullSafe(F.col(mix_source)))
+             .withColumn(copies, F.size(F.filter(steps, lambda p: p <= F.col(draw))))
+             .where(F.col(copies) > 0)
+             .withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(copies))))
+             .withColumn(place, F.xxhash64(copy, draw, F.lit(seed))))
+    return (drawn.select(*documents.columns, place)
+            .repartition(place).sortWithinPartitions(place).drop(place))

@@ -44,7 +44,7 @@ LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 TABLE_BITS = 1 << 26
 # Hashes that a task gathers before it counts them, and bytes of text whose phrases it counts together.
 PENDING = 4_000_000
-PHRASE_BLOCK = 16 << 20
+PHRASE_BLOCK = 4 << 20
 # Parts of each group that are ranked apart before the best of all are.
 RANKED_APART = 64
 

@@ -1,19 +1,24 @@
 """Assign documents to shards by descending a weighted hash tree.
 
-Shards are the leaves of a tree of regions and racks.  At every node a
-document draws a number for each child from the hash of its id and the child's
-name, weighted by the shards below that child, and descends to the best.  A
-draw depends on the child alone, so a change of weights moves documents only
-into or out of the subtrees whose weights change.
+Shards are the leaves of a tree of regions and racks.  A document draws a number
+for each shard from the hash of its id and the shard's name, weighted by the
+shard.  The draw of a rack or region is the best below it, so a document
+descends from the best region to its best rack and shard, and a region is as
+likely as its shards together.  A draw depends on its shard alone, so a change
+of weights moves documents only into or out of the subtrees whose weights
+change, and one more shard takes documents only into itself.  The cost of a
+document grows with the number of shards.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterledger.llm.rows import free_names
+
 # Hash buckets per shard, in which rows are numbered separately.
 SLOT_BUCKETS = 1024
 
@@ -33,10 +38,7 @@ class Node:
 
 
 def shard_tree(shards: int, per_rack: int = 4, racks: int = 2) -> Node:
-    """A tree of ``shards`` equal shards: full regions first, then what is left in a region of its own.
-
-    A shard that opens a new region takes documents into itself alone.
-    """
+    """A tree of ``shards`` equal shards: full regions first, then what is left in a region of its own."""
     per_region = per_rack * racks
     regions = []
     for r in range(0, shards, per_region):
@@ -48,28 +50,19 @@ def shard_tree(shards: int, per_rack: int = 4, racks: int = 2) -> Node:
     return Node("all", tuple(regions))
 
 
-def shard_of(key: Column, node: Node) -> Column:
-    """The shard that ``key`` reaches from ``node``; rows with a null key share one shard."""
+def best_draw(key: Column, node: Node) -> Column:
+    """The least draw below ``node`` and the shard that made it, as a struct."""
     if not node.children:
-        return F.lit(node.shard)
-    if len(node.children) == 1:
-        return shard_of(key, node.children[0])
-    # The least of exponential draws with rates w falls on a child with probability w / sum of w.
-    draws = [F.struct((-F.log((F.shiftrightunsigned(F.xxhash64(key, F.lit(c.name)), 11) + 0.5) * F.lit(2.0 ** -53))
-                       / F.lit(float(c.weight))).alias("draw"), F.lit(i).alias("child"))
-             for i, c in enumerate(node.children) if c.weight > 0]
-    best = F.least(*draws)["child"] if len(draws) > 1 else draws[0]["child"]
-    chosen = None
-    for i, child in enumerate(node.children):
-        if child.weight > 0:
-            below = shard_of(key, child)
-            chosen = F.when(best == i, below) if chosen is None else chosen.when(best == i, below)
-    return chosen
+        # The least of exponential draws with rates w falls on a shard with probability w / sum of w.
+        number = (F.shiftrightunsigned(F.xxhash64(key, F.lit(node.name)), 11) + 0.5) * F.lit(2.0 ** -53)
+        return F.struct((-F.log(number) / F.lit(float(node.weight))).alias("draw"), F.lit(node.shard).alias("shard"))
+    draws = [best_draw(key, c) for c in node.children if c.weight > 0]
+    return F.least(*draws) if len(draws) > 1 else draws[0]
 
 
 def assign_shards(documents: DataFrame, tree: Node, id_col: str = "doc_id", name: str = "shard") -> DataFrame:
-    """``documents`` with the shard of each row, which its id and the tree decide."""
-    return documents.withColumn(name, shard_of(F.col(id_col), tree).cast("int"))
+    """``documents`` with the shard of each row, which its id and the tree decide; null ids share one."""
+    return documents.withColumn(name, best_draw(F.col(id_col), tree)["shard"].cast("int"))
 
 
 def number_slots(sharded: DataFrame, order: list[str], shard_col: str = "shard", name: str = "slot") -> DataFrame:
@@ -79,14 +72,14 @@ def number_slots(sharded: DataFrame, order: list[str], shard_col: str = "shard",
     buckets before, so no task ever holds a whole shard.  ``order`` settles the
     numbers; rows equal in all of it are interchangeable.
     """
-    from pyspark.sql import Window
-
-    bucketed = sharded.withColumn("slot_bucket", F.pmod(F.xxhash64(*order), F.lit(SLOT_BUCKETS)).cast("int"))
-    before = Window.partitionBy("of_shard").orderBy("of_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (bucketed.groupBy(F.col(shard_col).alias("of_shard"), F.col("slot_bucket").alias("of_bucket")).count()
-              .select("of_shard", "of_bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("slot_start")))
-    inside = Window.partitionBy(shard_col, "slot_bucket").orderBy(*order)
-    return (bucketed.withColumn("slot_inside", F.row_number().over(inside) - 1)
-            .join(starts, (F.col(shard_col) == F.col("of_shard")) & (F.col("slot_bucket") == F.col("of_bucket")))
-            .withColumn(name, (F.col("slot_start") + F.col("slot_inside")).cast("long"))
-            .drop("slot_bucket", "slot_inside", "of_shard", "of_bucket", "slot_start"))
+    bucket, inside, of_shard, of_bucket, start = free_names(
+        sharded.columns, "slot_bucket", "slot_inside", "of_shard", "of_bucket", "slot_start")
+    bucketed = sharded.withColumn(bucket, F.pmod(F.xxhash64(*order), F.lit(SLOT_BUCKETS)).cast("int"))
+    before = Window.partitionBy(of_shard).orderBy(of_bucket).rowsBetween(Window.unboundedPreceding, -1)
+    starts = (bucketed.groupBy(F.col(shard_col).alias(of_shard), F.col(bucket).alias(of_bucket)).agg(F.count(F.lit(1)).alias(start))
+              .select(of_shard, of_bucket, F.coalesce(F.sum(start).over(before), F.lit(0)).alias(start)))
+    own = Window.partitionBy(shard_col, bucket).orderBy(*order)
+    return (bucketed.withColumn(inside, F.row_number().over(own) - 1)
+            .join(starts, (F.col(shard_col) == F.col(of_shard)) & (F.col(bucket) == F.col(of_bucket)))
+            .withColumn(name, (F.col(start) + F.col(inside)).cast("long"))
+            .drop(bucket, inside, of_shard, of_bucket, start))

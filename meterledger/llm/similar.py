@@ -17,10 +17,13 @@ several shared tokens at once:
   tokens a group at 90 percent.  Small sets use single tokens.
 
 Documents with equal sets are one class and enter the join once.  Classes that
-share a signature meet at the smallest of them, the hub.  All members of a hub
-are compared exactly, in blocks of bounded size, and only the links that
-connect them are kept: a group of thousands of near copies never becomes
-millions of rows.
+share a signature meet at the smallest of them, the hub.  Its members are
+compared exactly, in blocks of bounded size, and only the links that connect
+them are kept: a group of thousands of near copies never becomes millions of
+rows.  Each block is compared with itself and with the hub.  That connects near
+copies as a rule, and members in one component need no further comparison.  Only
+those outside the hub's largest component are then compared with all blocks, so
+texts are copied once for each of these few and not for each pair of blocks.
 
 Null and empty texts have an empty set, link with nothing and form their own
 groups.  Rows that repeat both id and text count as one document.
@@ -40,7 +43,7 @@ from pyspark.sql import functions as F
 
 from meterledger.llm.hashing import mix, shingle_hashes, text_blocks, words_of
 from meterledger.llm.names import Names, array_folder, repeated_names
-from meterledger.llm.rows import without_rows
+from meterledger.llm.rows import free_names, without_rows
 from meterledger.llm.shipping import ship_package
 from meterledger.operators.graph import connected_components
 from meterledger.sources.sinks import checkpoint_root
@@ -211,6 +214,14 @@ def _links(shingle: int, percent: int):
     return run
 
 
+def _strays(members: DataFrame, parts: DataFrame) -> DataFrame:
+    """Members of hubs that are not connected with most of their hub yet."""
+    placed = members.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    most = (placed.groupBy("hub", "component").count().groupBy("hub")
+            .agg(F.max(F.struct("count", "component"))["component"].alias("most")))
+    return placed.join(most, "hub").where("component <> most").drop("component", "most")
+
+
 def similar_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    shingle: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents connected by links of near-duplicate texts.
@@ -253,21 +264,35 @@ def similar_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     hubs = shared.groupBy("signature").agg(F.min("node").alias("hub")).checkpoint()
     members = shared.join(hubs, "signature").select("hub", "node").distinct().checkpoint()
 
-    sized = (members.join(classes.select("node", "size"), "node")
-             .groupBy("hub").agg(F.ceil(F.sum("size") / BLOCK_TOKENS).cast("int").alias("blocks")).checkpoint())
-    wanted = (members.join(sized, "hub").groupBy("node").agg(F.collect_list(F.struct("hub", "blocks")).alias("hubs"))
-              .join(classes.select("node", "first"), "node")
-              .select("node", "hubs", F.col("first.id").alias("id"), F.col("first.text_hash").alias("text_hash")))
-    found = (texts.join(wanted, texts["id"].eqNullSafe(wanted["id"]) & (texts["text_hash"] == wanted["text_hash"]))
-             .select("node", "hubs", "text"))
-    block = F.pmod(F.xxhash64("node", F.lit(1)), F.col("blocks")).cast("int")
-    pairs = (found.select("node", "text", F.inline("hubs"))
-             .withColumn("block", block)
-             .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("hub", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"),
-                     "node", "block", "text"))
-    links = (pairs.repartition("hub", "low", "high").sortWithinPartitions("hub", "low", "high")
-             .mapInArrow(_links(shingle, percent), "node long, key long").checkpoint())
+    def compare(places: DataFrame) -> DataFrame:
+        """Send texts to their ``places`` (node, hub, low, high, block) and return the links found there."""
+        wanted = (places.groupBy("node").agg(F.collect_list(F.struct("hub", "low", "high", "block")).alias("places"))
+                  .join(classes.select("node", "first"), "node")
+                  .select("node", "places", F.col("first.id").alias("id"), F.col("first.text_hash").alias("text_hash")))
+        found = (texts.join(wanted, texts["id"].eqNullSafe(wanted["id"]) & (texts["text_hash"] == wanted["text_hash"]))
+                 .select("node", "text", F.inline("places")))
+        return (found.repartition("hub", "low", "high").sortWithinPartitions("hub", "low", "high")
+                .mapInArrow(_links(shingle, percent), "node long, key long").checkpoint())
+
+    tokens = F.ceil(F.sum("size") / BLOCK_TOKENS).cast("int")
+    sized = members.join(classes.select("node", "size"), "node")
+    sized = (sized.join(sized.groupBy("hub").agg(tokens.alias("blocks")), "hub")
+             .withColumn("block", F.pmod(F.xxhash64("node", F.lit(1)), F.col("blocks")).cast("int")).checkpoint())
+    # Every block is compared with itself and with the hub, its first member.
+    everywhere = F.when(F.col("node") == F.col("hub"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("block"))
+    links = compare(sized.select("node", "hub", F.explode(everywhere).alias("low")).select(
+        "node", "hub", "low", F.col("low").alias("high"), F.col("low").alias("block")))
+    large = sized.where("blocks > 1")
+    if not large.isEmpty():
+        strays = _strays(large, connected_components(links.select("node"), links)).checkpoint()
+        if not strays.isEmpty():
+            # These may still link with members of other blocks.
+            groups = strays.groupBy("hub").agg(tokens.alias("groups"))
+            guests = (strays.join(groups, "hub").withColumn("high", F.pmod(F.xxhash64("node", F.lit(2)), F.col("groups")).cast("int") - F.col("groups"))
+                      .select("node", "hub", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("low"), "high", F.col("high").alias("block")))
+            hosts = (large.join(groups, "hub")
+                     .select("node", "hub", F.col("block").alias("low"), F.explode(F.sequence(-F.col("groups"), F.lit(-1))).alias("high"), "block"))
+            links = links.union(compare(guests.union(hosts)))
 
     parts = connected_components(links.select("node"), links)
     named = profiles.where("size > 0").select("id", "text_hash", node)
@@ -294,8 +319,9 @@ def drop_similar(documents: DataFrame, id_col: str = "doc_id", text_col: str = "
     repeated = groups.where("keep").groupBy("id", "text_hash").count().where("count > 1").checkpoint()
     if repeated.isEmpty():
         return left
-    once = (left.withColumn("kept_text_hash", F.xxhash64(text_col))
-            .join(repeated.select(F.col("id").alias("kept_id"), F.col("text_hash").alias("kept_hash")),
-                  left[id_col].eqNullSafe(F.col("kept_id")) & (F.col("kept_text_hash") == F.col("kept_hash")), "left_semi")
-            .dropDuplicates([id_col, "kept_text_hash"]).drop("kept_text_hash"))
+    own_hash, kept_id, kept_hash = free_names(documents.columns, "kept_text_hash", "kept_id", "kept_hash")
+    once = (left.withColumn(own_hash, F.xxhash64(text_col))
+            .join(repeated.select(F.col("id").alias(kept_id), F.col("text_hash").alias(kept_hash)),
+                  left[id_col].eqNullSafe(F.col(kept_id)) & (F.col(own_hash) == F.col(kept_hash)), "left_semi")
+            .dropDuplicates([id_col, own_hash]).drop(own_hash))
     return without_rows(left, repeated, id_col, text_col).unionByName(once)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -41,6 +42,31 @@ def test_similar_groups(documents, texts, shingle, percent):
     assert {r.id for r in got if r.keep} == {k for k in sets if group[k] == k}
 
 
+def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
+    """A few near copies of one text, near copies of these, and others that only share a part, in blocks of a few texts."""
+    rng = random.Random(8)
+    base, made = [f"w{k}" for k in range(120)], {}
+    for k in range(60):
+        own = list(base)
+        for _ in range(rng.choice([1, 3, 9, 30])):
+            own[rng.randrange(len(own))] = f"x{rng.random()}"
+        made[k] = own
+    for k in range(60, 90):  # chains: each is near to another one, but not to the first
+        own = list(made[rng.randrange(k)])
+        for _ in range(5):
+            own[rng.randrange(len(own))] = f"y{rng.random()}"
+        made[k] = own
+    frame = spark.createDataFrame([(k, " ".join(w)) for k, w in made.items()], "doc_id long, text string")
+    monkeypatch.setattr(similar, "BLOCK_TOKENS", 700)
+    sets = {k: {tuple(w[i:i + 3]) for i in range(len(w) - 2)} for k, w in made.items()}
+    group = {k: k for k in sets}
+    near = [(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    for _ in sets:
+        for a, b in near:
+            group[a] = group[b] = min(group[a], group[b])
+    assert {r.id: r.component_id for r in similar.similar_groups(frame, shingle=3, percent=80).collect()} == group
+
+
 def test_similar_rows_that_repeat_or_clash(documents, nothing):
     twice = documents.union(documents.where("doc_id < 5")).withColumn("size", F.lit("mine")).withColumn("node", F.lit(1))
     kept = similar.drop_similar(twice)
@@ -102,8 +128,10 @@ def test_mixing(spark, nothing):
     order = [r.doc_id for r in mixed.limit(200).collect()]
     assert order != sorted(order)
     assert mixing.mix_sources(nothing).count() == 0
-    steps = spark.createDataFrame([(2000.0,)], "rate double").select(mixing.poisson_steps()).first()[0]
-    assert steps[-1] == pytest.approx(1) and steps[2000] == pytest.approx(0.506, abs=0.01)
+    steps = {r.source: r.steps for r in mixing.poisson_steps(spark.createDataFrame(
+        [(None, 2.5), ("often", 60000.0)], "source string, rate double")).collect()}
+    assert steps[None][:3] == pytest.approx([math.exp(-2.5), 3.5 * math.exp(-2.5), 6.625 * math.exp(-2.5)])
+    assert steps["often"][-1] == pytest.approx(1) and steps["often"][60000] == pytest.approx(0.501, abs=0.001)
 
 
 def test_mixing_keeps_sources_without_text(spark):
@@ -112,6 +140,31 @@ def test_mixing_keeps_sources_without_text(spark):
     assert {r.source for r in mixing.mix_sources(docs).select("source").distinct().collect()} == {"s0", "s1", "s2"}
 
 
+def test_one_more_shard_takes_rows_only_into_itself(spark):
+    docs = spark.range(3000).select(F.col("id").alias("doc_id"))
+    placed = docs.select(*[sharding.best_draw(F.col("doc_id"), sharding.shard_tree(n))["shard"].alias(f"of{n}") for n in range(1, 41)])
+    for row in placed.collect():
+        assert all(b in (a, n) for n, (a, b) in enumerate(zip(row, row[1:]), start=1))
+
+
+def test_any_extra_column_comes_through(spark, documents, texts):
+    """Documents with columns named as the operators name their own."""
+    taken = ["mix_source", "mix_steps", "mix_draw", "mix_count", "mix_copy", "mix_order", "dropped_id", "dropped_hash", "bad_id", "bad_hash",
+             "hit_words", "slot_bucket", "slot_inside", "of_shard", "of_bucket", "slot_start", "id", "text_hash", "node", "component", "keep",
+             "KEPT_text_hash", "kept_id", "kept_hash", "size", "count", "row", "rate", "words", "mark", "copy", "failed_rules", "kept", "stratum"]
+    named = documents.select("*", *[F.lit(k).alias(c) for k, c in enumerate(taken)])
+    benchmark = spark.createDataFrame([(1, " ".join(words(texts[60], PLAIN_WORDS)[70:100]))], "item_id long, text string")
+    labels = spark.createDataFrame([(0, 1), (1, 0)], "doc_id long, quality int")
+    for change in (mixing.mix_sources, lambda d: quality.drop_rejected(d, labels),
+                   lambda d: contamination.drop_contaminated(d, benchmark), lambda d: contamination.cut_contaminated(d, benchmark),
+                   lambda d: sharding.number_slots(sharding.assign_shards(d, sharding.shard_tree(3)), ["doc_id"]).drop("shard", "slot"),
+                   lambda d: similar.drop_similar(d.union(d))):
+        got, plain = change(named), change(documents)
+        assert got.columns == named.columns
+        assert sorted(r.doc_id for r in got.select("doc_id").collect()) == sorted(r.doc_id for r in plain.select("doc_id").collect())
+        assert got.select(*taken).distinct().collect() == [tuple(range(len(taken)))]
+
+
 def test_sharding(spark, nothing):
     docs = spark.range(40000).select(F.col("id").alias("doc_id"))
     rows = sharding.assign_shards(docs, sharding.shard_tree(16))
