@@ -5,10 +5,11 @@ first words, a phrase that occurs ``a`` times and parts that occur ``l`` and
 ``r`` times give ``2a / (l + r)``, and the worst cut counts.
 
 1. Counting.  A phrase can only be frequent if its words are, and then its word
-   pairs.  Two passes over the texts count hashes of words and of pairs; a bit
-   table of fixed size marks the frequent ones.  A third pass sends only phrases
-   whose pairs are all marked, and counts them exactly by their text.  A bit set
-   by chance costs an extra row, never a wrong count.
+   pairs.  Three passes over the texts count hashes of words, of pairs of frequent
+   words, and of longer phrases made of frequent pairs; bit tables of fixed size
+   mark the frequent ones.  A last pass sends only marked phrases, and counts them
+   exactly by their text.  A bit set by chance costs an extra row, never a wrong
+   count.
 2. Rating.  The counts are kept as two sorted streams, one in the order of
    first words and one in the order of last words.  In the first, a phrase comes
    right after the phrases it begins with, so one scan that remembers these gives
@@ -126,20 +127,28 @@ def frequent_table(texts: DataFrame, hashes_of: Callable[[Words], np.ndarray], m
     return texts.sparkSession.sparkContext.broadcast(table)
 
 
-def _spell(words_table: Broadcast, pairs_table: Broadcast, longest: int) -> Callable:
+def chains(words: Words, longest: int, known: Broadcast, pairs: Broadcast) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For every size up to ``longest``: the places of phrases whose words and pairs are all frequent, and their hashes."""
+    joined = frequent_pairs(words, known.value) & marked(pairs.value, words.phrases(2))
+    keep = marked(known.value, words.hashes)
+    for size in range(1, min(longest, len(words.starts)) + 1):
+        if size > 1:
+            keep = keep[:-1] & joined[size - 2:]
+        yield size, np.flatnonzero(keep), words.phrases(size)[keep]
+
+
+def _spell(longest: int, known: Broadcast, pairs: Broadcast, longer: Broadcast) -> Callable:
     """Texts and counts of all phrases that may be frequent; the empty phrase counts all words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for langs, data, words in _blocks(batches, PHRASE_BLOCK):
             lower = data.tobytes().translate(LOWER)
             per_text = np.bincount(words.text, minlength=len(langs))
             found: list[tuple] = [(np.arange(len(langs)), [b""] * len(langs), per_text)]
-            keep = marked(words_table.value, words.hashes)
-            pairs = frequent_pairs(words, words_table.value) & marked(pairs_table.value, words.phrases(2))
-            for size in range(1, min(longest, len(words.starts)) + 1):
-                if size > 1:  # a word more must extend by a frequent pair
-                    keep = keep[:-1] & pairs[size - 2:]
-                at = np.flatnonzero(keep)
-                _, first, counts = np.unique(words.phrases(size)[at], return_index=True, return_counts=True)
+            for size, at, hashes in chains(words, longest, known, pairs):
+                if size > 2:
+                    own = marked(longer.value, hashes)
+                    at, hashes = at[own], hashes[own]
+                _, first, counts = np.unique(hashes, return_index=True, return_counts=True)
                 at = at[first]
                 spans = [(words.starts[at + k].tolist(), words.ends[at + k].tolist()) for k in range(size)]
                 parts = [[lower[a:b] for a, b in zip(*span)] for span in spans]
@@ -160,9 +169,11 @@ def phrase_counts(documents: DataFrame, min_count: int, longest: int = 4, text_c
     ship_package(documents.sparkSession)
     lang = F.coalesce(F.col(group_col), F.lit("und"))
     texts = documents.select(lang.alias("lang"), F.xxhash64(lang).alias("mark"), F.col(text_col).alias("text"))
-    words = frequent_table(texts, lambda w: w.hashes, min_count)
-    pairs = frequent_table(texts, lambda w: w.phrases(2)[frequent_pairs(w, words.value)], min_count)
-    return (texts.mapInArrow(_spell(words, pairs, longest), "lang string, phrase string, count long")
+    known = frequent_table(texts, lambda w: w.hashes, min_count)
+    pairs = frequent_table(texts, lambda w: w.phrases(2)[frequent_pairs(w, known.value)], min_count)
+    longer = frequent_table(texts, lambda w: np.concatenate(
+        [w.hashes[:0], *(hashes for size, _, hashes in chains(w, longest, known, pairs) if size > 2)]), min_count)
+    return (texts.mapInArrow(_spell(longest, known, pairs, longer), "lang string, phrase string, count long")
             .groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
             .where((F.col("count") >= min_count) | (F.col("phrase") == "")))
 
