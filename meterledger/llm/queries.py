@@ -76,7 +76,10 @@ def texts_without_common_lines(spark: SparkSession, source: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, source: str, vocabulary: str | None = None) -> DataFrame:
     """The number of tokens of every document; the vocabulary file defaults to one in the folder TOKENIZER_DIR."""
-    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+    folder = os.environ.get("TOKENIZER_DIR")
+    if not vocabulary and not folder:
+        raise ValueError("pass a vocabulary file, or name the folder of vocabularies in TOKENIZER_DIR")
+    path = vocabulary or os.path.join(folder, VOCABULARY)
     return (token_counts.count_tokens(_table(spark, source, "documents"), path)
             .withColumnRenamed("id", "doc_id"))
 
