@@ -24,12 +24,11 @@ not cross sentence marks, line ends or texts.  A null text has no words.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterledger.llm.hashing import BASE, LOWERED, hash_ranges, mix, text_blocks, token_ranges
@@ -49,7 +48,6 @@ NAME_BITS = 48
 # Hashes that a task gathers before it counts them, and bytes of text whose phrases it counts together.
 PENDING = 4_000_000
 PHRASE_BLOCK = 4 << 20
-RELEASE = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Parts of each group that are ranked apart before the best of all are.
 RANKED_APART = 64
 
@@ -117,27 +115,14 @@ def _count(hashes_of: Callable[[Words], np.ndarray]) -> Callable:
     return run
 
 
-@contextmanager
-def shuffles_released(spark: SparkSession) -> Iterator[None]:
-    """Let queries delete their shuffle files when they end, so that passes do not add up on disk."""
-    before = spark.conf.get(RELEASE)
-    spark.conf.set(RELEASE, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(RELEASE, before)
-
-
 def frequent_table(texts: DataFrame, hashes_of: Callable[[Words], np.ndarray], min_count: int) -> Broadcast:
     """A bit for every hash that occurs ``min_count`` times or more, sent to all workers."""
     counts = texts.mapInArrow(_count(hashes_of), "name long, count long").groupBy("name").agg(F.sum("count").alias("count"))
     # Positions of bits start at 1 in Spark's bitmap functions.
     place = counts.where(F.col("count") >= min_count).select(F.expr(f"(name & {TABLE_BITS - 1}L) + 1").alias("place"))
     bits = place.groupBy(F.bitmap_bucket_number("place").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
-    with shuffles_released(texts.sparkSession):
-        parts = bits.collect()  # the table, at most
     table = np.zeros(TABLE_BITS // 8, dtype=np.uint8)
-    for part in parts:
+    for part in bits.collect():  # the table, at most
         own = np.frombuffer(part.bits, dtype=np.uint8)
         table[(part.part - 1) * len(own):part.part * len(own)] = own
     return texts.sparkSession.sparkContext.broadcast(table)
