@@ -16,6 +16,7 @@ Examples::
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import json
 
 from meterledger.plans import jobs, models, reports, statements
@@ -77,6 +78,7 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--installations")
     p.add_argument("--from-year", type=int)
     p.add_argument("--number", type=int)
+    p.add_argument("--as-of", type=dt.date.fromisoformat, default=dt.date.today(), help="day that allocation lists hold for")
     p.add_argument("--table")
     p.add_argument("--landing")
     p.add_argument("--checkpoint")
@@ -108,6 +110,10 @@ def main(argv: list[str] | None = None) -> None:
     elif a.job == "strict-statement":
         result = jobs.run_strict_statement(spark, a.source, a.output, a.faults, plant=a.plant,
                                            installations=_installations(a.installations), from_year=a.from_year or 2023)
+    elif a.job == "reconcile-readings":
+        result = jobs.reconcile_readings(spark, a.source, a.output, a.from_year or 2022)
+    elif a.job == "credit-allocation-lists":
+        jobs.write_credit_allocation_lists(spark, a.source, a.output, a.as_of)
     elif a.job == "compact-readings":
         jobs.compact_readings(spark, a.table, a.output)
     elif a.job == "subscriber-documents":

@@ -7,6 +7,7 @@ folder of its own, and no load touches the folder of another.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import uuid
 
@@ -16,7 +17,8 @@ from meterledger.operators import readings as rd
 from meterledger.operators.billing import FAULT_COLUMNS
 from meterledger.operators.quality import subscribers_validation
 from meterledger.operators.statement import HISTORICAL_TERMS_COLUMNS
-from meterledger.plans import models, statements
+from meterledger.operators.filters import filter_from_year
+from meterledger.plans import models, reports, statements
 from meterledger.sources import LedgerTables, read_files, scratch_path, write_documents, write_month_partitioned, write_rows
 from meterledger.sources.sinks import folder_exists
 from meterledger.streaming import jobs as streams
@@ -80,6 +82,23 @@ def run_strict_statement(spark: SparkSession, source: str, output: str, faults:
     return {"status": "failed" if count else "delivered", "faulty_rows": count}
 
 
+def reconcile_readings(spark: SparkSession, source: str, output: str, from_year: int = 2022) -> dict[str, int]:
+    """Write where the readings of each month ended, and check that every reading is accounted for."""
+    write_rows(reports.readings_reconciliation(spark, source, from_year), output)
+    written = spark.read.parquet(output).selectExpr("coalesce(sum(reading_rows), 0) AS n").first().n
+    reported = filter_from_year(LedgerTables.load(spark, source).readings, from_year).count()
+    if written != reported:
+        raise ValueError(f"{output} accounts for {written} of {reported} readings; were some loaded during the run?")
+    return {"readings": reported}
+
+
+def write_credit_allocation_lists(spark: SparkSession, source: str, output: str, as_of: dt.date) -> str:
+    """One list per plant to file with its utility: CSV files with a header, in a folder for each plant."""
+    rows = reports.credit_allocation_list(spark, source, as_of)
+    rows.hint("rebalance", "plant_id").write.mode("overwrite").partitionBy("plant_id").option("header", True).csv(output)
+    return output
+
+
 def compact_readings(spark: SparkSession, table: str, output: str) -> str:
     """Write the current readings of a table kept by upserts or a stream as one batch of a new table.
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterledger.functions import installation_key, tax_digits
-from meterledger.operators import billing, claims, graph, quality, readings as rd, reports, sketches, timeseries
+from meterledger.operators import allocation, billing, claims, graph, quality, readings as rd, reconciliation, reports, revenue, sketches, timeseries
 from meterledger.operators.cleaning import parsed_readings as parse_readings
 from meterledger.operators.terms import monthly_delivery_gap as delivery_gap_rows
 from meterledger.operators.statement import statement_rows
@@ -100,6 +100,12 @@ def subscriber_savings(spark: SparkSession, source: str) -> DataFrame:
     return billing.subscriber_savings(statement_rows(_tables(spark, source), from_year=2022))
 
 
+def recurring_fee_movements(spark: SparkSession, source: str) -> DataFrame:
+    """Per sales partner and month: how new, lost, raised and lowered subscriptions moved the recurring fees."""
+    t = _tables(spark, source)
+    return revenue.recurring_fee_movements(t.subscribers, t.plans, t.plan_history)
+
+
 # --- over monthly delivery gaps --------------------------------------------
 
 def _gaps(spark: SparkSession, source: str) -> DataFrame:
@@ -134,6 +140,12 @@ def cancellations_by_plant(spark: SparkSession, source: str) -> DataFrame:
     return reports.cancellations_by_plant(t.subscribers, t.plant_links, t.plants)
 
 
+def credit_allocation_list(spark: SparkSession, source: str, as_of: dt.date = dt.date(2025, 12, 31)) -> DataFrame:
+    """Per plant and installation: the percentage of the plant's energy that the utility shall credit."""
+    t = _tables(spark, source)
+    return allocation.credit_allocation_list(t.subscribers, t.plans, t.plant_links, t.plants, as_of)
+
+
 def installation_conflicts(spark: SparkSession, source: str) -> DataFrame:
     """Installations claimed by more than one subscriber record."""
     return quality.installation_conflicts(_tables(spark, source).subscribers)
@@ -187,6 +199,11 @@ def plant_share_components(spark: SparkSession, source: str) -> DataFrame:
 
 # --- readings ---------------------------------------------------------------
 
+def readings_reconciliation(spark: SparkSession, source: str, from_year: int = 2022) -> DataFrame:
+    """Per month: readings that reached a statement, and those lost at each step before."""
+    return reconciliation.readings_reconciliation(_tables(spark, source), from_year)
+
+
 def readings_latest_version(spark: SparkSession, source: str) -> DataFrame:
     """One current reading per installation and month."""
     return rd.readings_latest_version(_tables(spark, source).readings)
