@@ -43,8 +43,9 @@ IN_WORD[[*b" \t"]] = False
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 # Bits of the table of frequent hashes (8 MB), whatever the size of the corpus.
 TABLE_BITS = 1 << 26
-# Bits of a hash that are sent and counted; phrases that share them are at worst counted once more by their text.
-NAME_BITS = 48
+# Parts that hashes are dealt to.  The part and 32 more bits are counted; phrases that share them are at worst
+# counted once more by their text.
+PART_BITS = 10
 # Hashes that a task gathers before it counts them, and bytes of text whose phrases it counts together.
 PENDING = 4_000_000
 PHRASE_BLOCK = 4 << 20
@@ -94,32 +95,44 @@ def _blocks(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[tuple]:
             yield batch["lang"].slice(row, len(offsets) - 1), data, Words(data, offsets, groups[row:row + len(offsets) - 1])
 
 
-def _count(hashes_of: Callable[[Words], np.ndarray]) -> Callable:
-    """Count hashes inside a task, so that a pair that a third of all texts repeat costs a row a task."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending, size = [], 0
+def pack(hashes: np.ndarray, enough: int) -> pa.RecordBatch:
+    """Hashes with their counts, as one list of 32-bit names for every part and count.
+
+    Most hashes of a task occur once or twice, so a hash costs little more than
+    its 4 bytes.  Counts of ``enough`` or more are as good as ``enough``.
+    """
+    keys, counts = np.unique(hashes & np.uint64((1 << 32 + PART_BITS) - 1), return_counts=True)
+    parts, counts = (keys >> np.uint64(32)).astype(np.int32), np.minimum(counts, enough).astype(np.int32)
+    order = np.lexsort((counts, parts))
+    keys, parts, counts = keys[order], parts[order], counts[order]
+    first = np.flatnonzero(np.concatenate(([True], (np.diff(parts) != 0) | (np.diff(counts) != 0)))[:len(keys)])
+    names = pa.ListArray.from_arrays(pa.array(np.append(first, len(keys)).astype(np.int32)), pa.array(keys.astype(np.uint32).view(np.int32)))
+    return pa.RecordBatch.from_arrays([pa.array(parts[first]), pa.array(counts[first]), names], names=["part", "count", "names"])
 
-        def flush() -> pa.RecordBatch:
-            keys, counts = np.unique(np.concatenate(pending) & np.uint64((1 << NAME_BITS) - 1), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], names=["name", "count"])
 
+def _count(hashes_of: Callable[[Words], np.ndarray], enough: int) -> Callable:
+    """Count hashes inside a task, so that a pair that a third of all texts repeat is sent once a task."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pending, size = [], 0
         for _, _, words in _blocks(batches, PENDING):
             if len(words.starts):
                 pending.append(hashes_of(words))
                 size += len(pending[-1])
             if size > PENDING:
-                yield flush()
+                yield pack(np.concatenate(pending), enough)
                 pending, size = [], 0
         if size:
-            yield flush()
+            yield pack(np.concatenate(pending), enough)
     return run
 
 
 def frequent_table(texts: DataFrame, hashes_of: Callable[[Words], np.ndarray], min_count: int) -> Broadcast:
     """A bit for every hash that occurs ``min_count`` times or more, sent to all workers."""
-    counts = texts.mapInArrow(_count(hashes_of), "name long, count long").groupBy("name").agg(F.sum("count").alias("count"))
+    # The lists are unpacked after the shuffle, which already brings equal names together.
+    counts = (texts.mapInArrow(_count(hashes_of, min_count), "part int, count int, names array<int>").repartition("part")
+              .select("part", "count", F.explode("names").alias("name")).groupBy("part", "name").agg(F.sum("count").alias("count")))
     # Positions of bits start at 1 in Spark's bitmap functions.
-    place = counts.where(F.col("count") >= min_count).select(F.expr(f"(name & {TABLE_BITS - 1}L) + 1").alias("place"))
+    place = counts.where(F.col("count") >= min_count).select(F.expr(f"CAST(name & {TABLE_BITS - 1} AS BIGINT) + 1").alias("place"))
     bits = place.groupBy(F.bitmap_bucket_number("place").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
     table = np.zeros(TABLE_BITS // 8, dtype=np.uint8)
     for part in bits.collect():  # the table, at most
