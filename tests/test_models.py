@@ -9,6 +9,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from meterledger.operators import models as md
+from meterledger.operators.readings import generation_current
 from meterledger.operators.terms import monthly_delivery_gap
 from meterledger.plans import jobs
 from meterledger.plans import models as M
@@ -28,11 +29,37 @@ def test_churn_model_held_out_auc(spark, small_dir):
     assert risk.where((F.col("risk") < 0) | (F.col("risk") > 1)).count() == 0
 
 
-def test_generation_forecast_shape(spark, small_dir):
-    fc = M.generation_forecast(spark, small_dir, horizon=6)
-    per = {r.generator: r.n for r in fc.groupBy("generator").agg(F.count(F.lit(1)).alias("n")).collect()}
-    assert per and all(n == 6 for n in per.values())
-    assert fc.where(F.col("forecast_kwh") < 0).count() == 0
+def test_generation_forecast_beats_last_years_value_on_held_out_months(spark, small_dir):
+    t = LedgerTables.load(spark, small_dir)
+    output = generation_current(t.generation).select("generator", "month_start", "generated_kwh").where("generated_kwh > 0").cache()
+    cut = dt.date(2025, 6, 1)
+    forecast = md.generation_forecast(output.where(F.col("month_start") <= F.lit(cut)), t.plants, horizon=6)
+    counts = {r["count"] for r in forecast.groupBy("generator").count().collect()}
+    assert counts == {6} and forecast.where("forecast_kwh < 0").isEmpty()
+    year_before = output.select("generator", F.add_months("month_start", 12).alias("month_start"), F.col("generated_kwh").alias("naive"))
+    judged = (output.where(F.col("month_start") > F.lit(cut)).join(forecast, ["generator", "month_start"])
+              .join(year_before, ["generator", "month_start"])
+              .agg(F.count(F.lit(1)).alias("n"), F.avg(F.abs(F.col("forecast_kwh") - F.col("generated_kwh"))).alias("error"),
+                   F.avg(F.abs(F.col("naive") - F.col("generated_kwh"))).alias("naive_error")).first())
+    assert judged.n > 5 and judged.error < judged.naive_error
+
+
+def test_generation_forecast_repeats_a_steady_season(spark):
+    months = [dt.date(y, m, 1) for y in (2023, 2024) for m in range(1, 13)]
+    output = spark.createDataFrame([("G", m, 3000 if m.month == 2 else 1000) for m in months], GENERATION)
+    found = md.generation_forecast(output, spark.createDataFrame([(7, "G")], PLANTS), horizon=3).orderBy("month_start").collect()
+    assert [tuple(r) for r in found] == [("G", 7, dt.date(2025, m, 1), m, kwh) for m, kwh in ((1, 1000.0), (2, 3000.0), (3, 1000.0))]
+
+
+def test_clusters_follow_the_season_not_the_size(spark):
+    """Made-up subscribers of four seasonal shapes, each from small to large."""
+    rows = [(f"i{4 * size + shape}", dt.date(2024, m, 1), size * (900 if (m - 1) // 3 == shape else 100) + m)
+            for shape in range(4) for size in range(1, 13) for m in range(1, 13)]
+    monthly = spark.createDataFrame(rows, "installation STRING, month_start DATE, received_kwh BIGINT")
+    owners = monthly.selectExpr("CAST(substr(installation, 2) AS BIGINT) AS subscriber_id", "installation").distinct()
+    found = md.consumption_profile_clusters(monthly, owners, k=4).collect()
+    assert len(found) == 48
+    assert len({(r.subscriber_id % 4, r.cluster) for r in found}) == 4 == len({r.cluster for r in found})
 
 
 def test_anomaly_score_flags_a_spike(spark):

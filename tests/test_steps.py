@@ -85,12 +85,15 @@ def split_early(spark):
 
 
 def hot_ledger(spark):
-    """A ledger, and readings of which one installation holds two thirds."""
+    """A ledger, and readings of which one installation holds two thirds.
+
+    Its texts all differ, so that they stay large when compressed, however few tasks write them.
+    """
     base = ledger(spark)
     hot = (spark.range(6000)
            .select(F.lit("1001").alias("installation"),
                    F.expr("add_months(DATE'2023-01-01', CAST(id % 6 AS INT))").alias("reading_date"),
-                   F.lit("10").alias("offpeak_text"), F.lit("0").alias("peak_text"),
+                   F.expr("CAST(pmod(xxhash64(id), 1000000000) AS STRING)").alias("offpeak_text"), F.lit("0").alias("peak_text"),
                    F.lit(dt.datetime(2024, 1, 1)).cast("timestamp_ntz").alias("loaded_at"),
                    F.concat(F.lit("file-"), F.col("id").cast("string")).alias("source_file")))
     cold = (spark.range(3000)
