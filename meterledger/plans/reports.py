@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterledger.functions import installation_key, tax_digits
-from meterledger.operators import allocation, billing, claims, graph, quality, readings as rd, reconciliation, reports, revenue, sketches, timeseries
+from meterledger.operators import allocation, billing, claims, graph, quality, readings as rd, reassignment, reconciliation, reports, revenue, sketches, timeseries
 from meterledger.operators.cleaning import parsed_readings as parse_readings
 from meterledger.operators.terms import monthly_delivery_gap as delivery_gap_rows
 from meterledger.operators.statement import statement_rows
@@ -146,6 +146,12 @@ def credit_allocation_list(spark: SparkSession, source: str, as_of: dt.date = dt
     return allocation.credit_allocation_list(t.subscribers, t.plans, t.plant_links, t.plants, as_of)
 
 
+def plant_reassignments(spark: SparkSession, source: str, as_of: dt.date = dt.date(2025, 12, 31)) -> DataFrame:
+    """Subscribers of single plants, and the plant of the same utility that each should move to so that none is oversold."""
+    t = _tables(spark, source)
+    return reassignment.plant_reassignments(t.subscribers, t.plans, t.plant_links, t.plants, t.generation, as_of)
+
+
 def installation_conflicts(spark: SparkSession, source: str) -> DataFrame:
     """Installations claimed by more than one subscriber record."""
     return quality.installation_conflicts(_tables(spark, source).subscribers)
