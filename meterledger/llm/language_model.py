@@ -1,8 +1,9 @@
-"""An interpolated modified Kneser-Ney bigram model, trained and applied with Spark.
+"""An interpolated modified Kneser-Ney model of bigrams or trigrams, trained and applied with Spark.
 
 Counting runs in three shuffles over the same hash ranges of words: the words,
 the words that follow each word, and the number of different words before each
-word.  Tasks send sums of equal keys, not tokens.  For every range the model
+word.  A trigram model counts the words after each pair first; its bigrams then
+count the different words before them.  Tasks send sums of equal keys, not tokens.  For every range the model
 holds plain arrays sorted by hash in the shared checkpoint folder.  Workers map
 these files into memory and read only the pages that their texts touch, so the
 model may be larger than a worker's memory.
@@ -15,7 +16,7 @@ Words never seen share one unknown word's probability.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import groupby
 
 import numpy as np
@@ -23,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterledger.llm.hashing import text_blocks, words_of
+from meterledger.llm.hashing import mix, text_blocks, words_of
 from meterledger.llm.names import array_folder, by_part, load_array, part_of, store_array
 from meterledger.llm.shipping import ship_package
 
@@ -32,12 +33,15 @@ END = np.uint64(0x5DEECE66D)
 # Keys a task gathers before it adds up equal ones.
 PENDING = 2_000_000
 
+# A trigram: the numbers of its first two words as one, and that of the third.
+TRIGRAM = np.dtype([("context", "<u8"), ("word", "<u4")])
+
 COUNTED = "part int, keys binary, counts binary"
 STORED = "part int, file string, size long, sums array<long>"
 
 
 def _sum_equal(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(keys, kind="stable")
+    order = np.lexsort((keys["word"], keys["context"])) if keys.dtype == TRIGRAM else np.argsort(keys, kind="stable")
     keys = keys[order]
     first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))) if len(keys) else np.empty(0, np.int64)
     return keys[first], np.add.reduceat(counts[order], first) if len(first) else counts
@@ -93,14 +97,14 @@ def _counts(parts: int, keys_of: Callable) -> Callable:
     return run
 
 
-def _merge(finish: Callable, schema: list[str]) -> Callable:
+def _merge(finish: Callable, schema: list[str], kind: type | np.dtype = np.uint64) -> Callable:
     """Add up the counts of each part and hand its sorted keys and counts to ``finish``, which makes output rows."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (r for b in batches for r in zip(b["part"].to_pylist(), b["keys"], b["counts"]))
         for part, own in groupby(rows, key=lambda r: r[0]):
             keys, counts = [], []
             for _, k, c in own:
-                keys.append(np.frombuffer(k.as_buffer(), dtype=np.uint64))
+                keys.append(np.frombuffer(k.as_buffer(), dtype=kind))
                 counts.append(np.frombuffer(c.as_buffer(), dtype=np.uint32).astype(np.int64))
             for row in finish(part, *_sum_equal(np.concatenate(keys), np.concatenate(counts))):
                 yield pa.RecordBatch.from_pylist([dict(zip(schema, row))], schema=_SCHEMAS[len(schema)])
@@ -127,7 +131,7 @@ def _discounted(counts: np.ndarray, cuts: list[float]) -> np.ndarray:
 
 
 @dataclass
-class BigramModel:
+class NgramModel:
     """Where the arrays of a trained model lie, and its totals.  Small; tasks open the arrays themselves."""
 
     folder: str
@@ -141,6 +145,9 @@ class BigramModel:
     cuts: tuple = ()                    # discounts of bigram counts
     low_cuts: tuple = ()                # discounts of history counts
     low_left: float = 0.0               # share that the lower order leaves to all words alike
+    # Trigram models only: part -> files of word pairs and of what follows them, number of pairs
+    pairs: dict[int, tuple[str, str, int]] = field(default_factory=dict)
+    top_cuts: tuple = ()                # discounts of trigram counts
 
     def starts(self) -> np.ndarray:
         return np.cumsum([0] + [self.words.get(p, ("", 0))[1] for p in range(self.parts)])
@@ -149,7 +156,7 @@ class BigramModel:
 class Reader:
     """Looks words and bigrams up in the mapped arrays of a model."""
 
-    def __init__(self, model: BigramModel):
+    def __init__(self, model: NgramModel):
         self.model, self.first = model, model.starts()
         self.open: dict[tuple, np.ndarray] = {}
 
@@ -208,7 +215,56 @@ class Reader:
         return out
 
 
-def _bigram_keys(model: BigramModel) -> Callable:
+    def trigrams(self, context: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Training counts of trigrams, of their first two words, and the share that discounts leave to bigrams."""
+        seen, total, left = np.zeros(len(word), dtype=np.int64), np.zeros(len(word)), np.ones(len(word))
+        part = part_of(mix(context), self.model.parts)
+        order = np.lexsort((word, context, part))
+        for p, own in self._parts(part[order]):
+            names, followers, size = self.model.pairs.get(p, ("", "", 0))
+            if size:
+                stored, own = self._array(names, np.uint64), order[own]
+                at = np.minimum(np.searchsorted(stored, context[own]), size - 1)
+                known = stored[at] == context[own]
+                own, at = own[known], at[known]
+                stored = self._array(followers, np.uint64)
+                stats = stored[:4 * size].reshape(4, size)[:, at]
+                total[own], left[own] = stats[0], (np.array(self.model.top_cuts) @ stats[1:]) / stats[0]
+                stored = stored[4 * size:]
+                size = len(stored) // 2
+                keys = (at.astype(np.uint64) << np.uint64(32)) | word[own]
+                at = np.minimum(np.searchsorted(stored[:size], keys), size - 1)
+                seen[own] = np.where(stored[at] == keys, stored[size + at].astype(np.int64), 0)
+        return seen, total, left
+
+
+def _pairs_before(number: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The two tokens before each as one key; what comes before the end of the last text doesn't count."""
+    before = _before(number)
+    return (np.where(_before(ends), before, _before(before)) << np.uint64(32)) | before
+
+
+def _trigram_keys(model: NgramModel) -> Callable:
+    def start() -> Callable:
+        reader = Reader(model)
+
+        def find(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            distinct, back = np.unique(tokens, return_inverse=True)
+            number = reader.find_words(distinct)[0].astype(np.uint64)[back]
+            keys = np.empty(len(tokens), dtype=TRIGRAM)
+            keys["context"], keys["word"] = _pairs_before(number, tokens == END), number
+            return part_of(mix(keys["context"]), model.parts), keys
+        return find
+    return start
+
+
+def _follower_stats(context: np.ndarray, counts: np.ndarray, size: int) -> list[np.ndarray]:
+    """For each of ``size`` contexts: how many tokens follow, and how many keys were counted once, twice and more often."""
+    return [np.bincount(context, weights=counts, minlength=size).astype(np.uint64)] + [
+        np.bincount(context[own], minlength=size).astype(np.uint64) for own in (counts == 1, counts == 2, counts >= 3)]
+
+
+def _bigram_keys(model: NgramModel) -> Callable:
     def start() -> Callable:
         reader = Reader(model)
 
@@ -221,8 +277,14 @@ def _bigram_keys(model: BigramModel) -> Callable:
     return start
 
 
-def train(documents: DataFrame, text_col: str = "text") -> BigramModel:
-    """Count ``documents`` and store the model in the shared checkpoint folder."""
+def train(documents: DataFrame, text_col: str = "text", order: int = 2) -> NgramModel:
+    """Count ``documents`` and store the model in the shared checkpoint folder.
+
+    ``order`` is 2 for bigrams or 3 for trigrams, which predict better and
+    take about twice the disk space.
+    """
+    if order not in (2, 3):
+        raise ValueError(f"order is 2 or 3, not {order}")
     spark = documents.sparkSession
     ship_package(spark)
     folder = array_folder(spark, "bigrams")
@@ -237,7 +299,7 @@ def train(documents: DataFrame, text_col: str = "text") -> BigramModel:
 
     stored = by_part(texts.mapInArrow(_counts(parts, word_keys), COUNTED), parts).mapInArrow(
         _merge(store_words, ["part", "file", "size", "sums"]), STORED).collect()  # a row for each part
-    model = BigramModel(folder, parts, {r.part: (r.file, r.size) for r in stored}, {}, {},
+    model = NgramModel(folder, parts, {r.part: (r.file, r.size) for r in stored}, {}, {},
                         tokens=sum(r.sums[0] for r in stored), distinct=sum(r.size for r in stored))
     if model.distinct >= 1 << 32:
         raise ValueError("a bigram model numbers at most 2^32 distinct words")
@@ -246,9 +308,7 @@ def train(documents: DataFrame, text_col: str = "text") -> BigramModel:
     def store_followers(part: int, keys: np.ndarray, counts: np.ndarray) -> Iterator[tuple]:
         size = model.words[part][1]
         before = (keys >> np.uint64(32)).astype(np.int64) - first[part]
-        stats = [np.bincount(before, weights=counts, minlength=size)] + [
-            np.bincount(before[own], minlength=size) for own in (counts == 1, counts == 2, counts >= 3)]
-        name = store_array(folder, np.concatenate([s.astype(np.uint64) for s in stats] + [keys, counts.view(np.uint64)]))
+        name = store_array(folder, np.concatenate(_follower_stats(before, counts, size) + [keys, counts.view(np.uint64)]))
         words, histories = np.unique(keys & np.uint64(0xFFFFFFFF), return_counts=True)
         edges = np.searchsorted(words.astype(np.int64), first)
         for p in range(parts):
@@ -257,9 +317,31 @@ def train(documents: DataFrame, text_col: str = "text") -> BigramModel:
                 yield (p, name if p == part else None, _count_of_counts(counts) if p == part else None,
                        words[own].tobytes(), histories[own].astype(np.uint32).tobytes())
 
-    followed = by_part(texts.mapInArrow(_counts(parts, _bigram_keys(model)), COUNTED), parts).mapInArrow(
-        _merge(store_followers, ["part", "file", "sums", "keys", "counts"]),
-        "part int, file string, sums array<long>, keys binary, counts binary").checkpoint()
+    def store_trigrams(part: int, keys: np.ndarray, counts: np.ndarray) -> Iterator[tuple]:
+        pairs, context = np.unique(keys["context"], return_inverse=True)
+        followers = (context.astype(np.uint64) << np.uint64(32)) | keys["word"]
+        names = store_array(folder, pairs), store_array(folder, np.concatenate(
+            _follower_stats(context, counts, len(pairs)) + [followers, counts.view(np.uint64)]))
+        yield part, " ".join(names), [*_count_of_counts(counts), len(pairs)], b"", b""
+        # The same last two words after different first ones.
+        ends, before = np.unique((keys["context"] << np.uint64(32)) | keys["word"], return_counts=True)
+        edges = np.searchsorted((ends >> np.uint64(32)).astype(np.int64), first)
+        for p in np.flatnonzero(np.diff(edges)):
+            own = slice(edges[p], edges[p + 1])
+            yield int(p), None, None, ends[own].tobytes(), before[own].astype(np.uint32).tobytes()
+
+    sent = ["part", "file", "sums", "keys", "counts"]
+    sent_types = "part int, file string, sums array<long>, keys binary, counts binary"
+    if order == 3:
+        grown = by_part(texts.mapInArrow(_counts(parts, _trigram_keys(model)), COUNTED), parts).mapInArrow(
+            _merge(store_trigrams, sent, TRIGRAM), sent_types).checkpoint()
+        named = grown.where("file IS NOT NULL").select("part", "file", "sums").collect()  # a row for each part
+        model.pairs = {r.part: (*r.file.split(), r.sums[4]) for r in named}
+        model.top_cuts = tuple(discounts([sum(r.sums[k] for r in named) for k in range(4)]))
+        bigrams = grown.where("file IS NULL").select("part", "keys", "counts")
+    else:
+        bigrams = texts.mapInArrow(_counts(parts, _bigram_keys(model)), COUNTED)
+    followed = by_part(bigrams, parts).mapInArrow(_merge(store_followers, sent), sent_types).checkpoint()
     named = followed.where("file IS NOT NULL").select("part", "file", "sums").collect()
     model.followers = {r.part: r.file for r in named}
     model.cuts = tuple(discounts([sum(r.sums[k] for r in named) for k in range(4)]))
@@ -278,7 +360,7 @@ def train(documents: DataFrame, text_col: str = "text") -> BigramModel:
     return model
 
 
-def _scores(model: BigramModel) -> Callable:
+def _scores(model: NgramModel) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = Reader(model)
         even = 1 / (model.distinct + 1)
@@ -301,7 +383,12 @@ def _scores(model: BigramModel) -> Callable:
                 seen = np.zeros(len(tokens), dtype=np.int64)
                 seen[whole] = reader.bigrams(pairs)[again]
                 high = np.maximum(_discounted(seen, model.cuts), 0) / np.maximum(total[before], 1)
-                score = np.log10(high + left[before] * low[back])
+                chance = high + left[before] * low[back]
+                if model.pairs:
+                    context = _pairs_before(number[back].astype(np.uint64), tokens == END)
+                    seen, total, left = reader.trigrams(context, number[back].astype(np.uint64))
+                    chance = np.maximum(_discounted(seen, model.top_cuts), 0) / np.maximum(total, 1) + left * chance
+                score = np.log10(chance)
                 base = np.log10((count + 1) / (model.tokens + model.distinct + 1))[back]
                 rows = len(at) - 1
                 for out, values in zip(columns, (np.diff(at), np.bincount(text, weights=count[back] > 0, minlength=rows).astype(np.int64),
@@ -315,7 +402,7 @@ def _scores(model: BigramModel) -> Callable:
     return run
 
 
-def score(documents: DataFrame, model: BigramModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score(documents: DataFrame, model: NgramModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The model's log10 probability of every text.
 
     Returns a row for each row of ``documents``: ``id``, ``n_tokens``,

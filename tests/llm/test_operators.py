@@ -338,6 +338,55 @@ def test_language_model(spark, documents, texts, nothing):
     assert all(math.isfinite(r.score) for r in language_model.score(documents, empty).collect())
 
 
+def kneser_ney(texts, order):
+    """Probability of a word after the ``order - 1`` words before it, from plain counts; None stands for the end of a text."""
+    def grams():
+        for t in texts:
+            tokens = [None] * (order - 1) + words(t) + [None]
+            yield from (tuple(tokens[i:i + order]) for i in range(len(tokens) - order + 1))
+
+    levels = [Counter(grams())]
+    while len(levels) < order:  # shorter n-grams count the different words before them
+        levels.append(Counter(g[1:] for g in levels[-1]))
+    known = {g[-1] for g in levels[0]}
+    rules = []
+    for counts in levels:
+        n = [0] + [sum(c == k for c in counts.values()) for k in (1, 2, 3, 4)]
+        y = n[1] / max(1, n[1] + 2 * n[2])
+        cuts = [0.0] + [min(k, max(0.0, k - (k + 1) * y * n[k + 1] / n[k])) if n[k] else k / 2 for k in (1, 2, 3)]
+        total, left = Counter(), Counter()
+        for g, c in counts.items():
+            total[g[:-1]] += c
+            left[g[:-1]] += cuts[min(c, 3)]
+        rules.append((counts, cuts, total, left))
+
+    def chance(gram, level=0):
+        if level == order:
+            return 1 / (len(known) + 1)
+        counts, cuts, total, left = rules[level]
+        lower, context = chance(gram[1:], level + 1), gram[:-1]
+        if not total[context]:
+            return lower
+        c = counts[gram]
+        return (c - cuts[min(c, 3)] + left[context] * lower) / total[context]
+    return chance, known
+
+
+@pytest.mark.parametrize("order", [2, 3])
+def test_model_equals_plain_counts(documents, texts, nothing, order):
+    chance, known = kneser_ney([t for k, t in texts.items() if k % 4], order)
+    seen = [w for w in known if w is not None]
+    for context in ([None] * (order - 1), [seen[0]] * (order - 1), [None, seen[1]][1 - order:], ["never seen"] * (order - 1)):
+        assert math.isclose(sum(chance((*context, w)) for w in [*known, "never seen"]), 1)
+    model = language_model.train(documents.where("doc_id % 4 != 0"), order=order)
+    for r in language_model.score(documents, model).collect():
+        tokens = [None] * (order - 1) + words(texts[r.id]) + [None]
+        want = sum(math.log10(chance(tuple(tokens[i:i + order]))) for i in range(len(tokens) - order + 1))
+        assert math.isclose(r.score, want, rel_tol=1e-9), r.id
+    empty = language_model.train(nothing, order=order)
+    assert all(math.isfinite(r.score) for r in language_model.score(documents, empty).collect())
+
+
 def test_repeated_strings(documents, texts, nothing):
     length = 300
     data = {k: (t or "").encode() for k, t in texts.items()}
