@@ -281,7 +281,8 @@ def train(documents: DataFrame, text_col: str = "text", order: int = 2) -> Ngram
     """Count ``documents`` and store the model in the shared checkpoint folder.
 
     ``order`` is 2 for bigrams or 3 for trigrams, which predict better and
-    take about twice the disk space.
+    take about three times the disk space.  A model numbers its words, fewer
+    than 2^32 different ones.
     """
     if order not in (2, 3):
         raise ValueError(f"order is 2 or 3, not {order}")
