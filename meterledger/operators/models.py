@@ -113,7 +113,8 @@ def generation_forecast(current_generation: DataFrame, plants: DataFrame, horizo
 
     Level times seasonality: the level is the mean of the last twelve
     reported months; the seasonal index of a calendar month is its mean
-    output over the generator's history divided by the overall mean.
+    output over the generator's history divided by the overall mean.  A
+    generator whose overall mean is 0 has no season.
     """
     gen = current_generation.where(F.col("generated_kwh").isNotNull()).select(
         "generator", "month_start", F.col("generated_kwh").cast("double").alias("kwh"))
@@ -124,7 +125,7 @@ def generation_forecast(current_generation: DataFrame, plants: DataFrame, horizo
               .groupBy("generator").agg(F.avg("kwh").alias("level")))
     season = (gen.join(last, "generator")
               .groupBy("generator", F.month("month_start").alias("calendar_month"))
-              .agg((F.avg("kwh") / F.first("overall")).alias("seasonal_index")))
+              .agg(F.try_divide(F.avg("kwh"), F.first("overall")).alias("seasonal_index")))
     ahead = last.join(recent, "generator").select(
         "generator", "level", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h"),
         "last_month").withColumn("month_start", F.expr("add_months(last_month, h)"))

@@ -51,6 +51,12 @@ def test_generation_forecast_repeats_a_steady_season(spark):
     assert [tuple(r) for r in found] == [("G", 7, dt.date(2025, m, 1), m, kwh) for m, kwh in ((1, 1000.0), (2, 3000.0), (3, 1000.0))]
 
 
+def test_generation_forecast_of_a_generator_that_never_produced_is_zero(spark):
+    output = spark.createDataFrame([("G", dt.date(2024, m, 1), 0) for m in range(1, 13)], GENERATION)
+    found = md.generation_forecast(output, spark.createDataFrame([(7, "G")], PLANTS), horizon=2).collect()
+    assert [r.forecast_kwh for r in found] == [0.0, 0.0]
+
+
 def test_clusters_follow_the_season_not_the_size(spark):
     """Made-up subscribers of four seasonal shapes, each from small to large."""
     rows = [(f"i{4 * size + shape}", dt.date(2024, m, 1), size * (900 if (m - 1) // 3 == shape else 100) + m)
