@@ -31,8 +31,11 @@ def reading_outliers(monthly: DataFrame, factor: float = 3.0, floor_kwh: int = 1
     """Monthly credits far above an installation's median month.
 
     The median is exact (``median`` keeps a count per distinct value) and
-    needs at least ``min_months`` non-null months.
+    needs at least ``min_months`` non-null months.  Where it is 0, the ratio of
+    a month above it is infinite.
     """
+    ratio = (F.when(F.col("typical_kwh") == 0, F.lit(float("inf")))
+             .otherwise(F.col("received_kwh") / F.col("typical_kwh")))
     typical = (monthly.groupBy("installation")
                .agg(F.median(F.col("received_kwh").cast("double")).alias("typical_kwh"),
                     F.count("received_kwh").alias("n"))
@@ -40,8 +43,7 @@ def reading_outliers(monthly: DataFrame, factor: float = 3.0, floor_kwh: int = 1
     return (monthly.join(typical, "installation")
             .where((F.col("received_kwh") > F.col("typical_kwh") * factor)
                    & (F.col("received_kwh") > floor_kwh))
-            .select("installation", "month_start", "received_kwh", "typical_kwh",
-                    (F.col("received_kwh") / F.col("typical_kwh")).alias("ratio")))
+            .select("installation", "month_start", "received_kwh", "typical_kwh", ratio.alias("ratio")))
 
 
 def generation_yoy(current_generation: DataFrame) -> DataFrame:

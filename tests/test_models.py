@@ -9,6 +9,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from meterledger.operators import models as md
+from meterledger.operators import timeseries
 from meterledger.operators.readings import generation_current
 from meterledger.operators.terms import monthly_delivery_gap
 from meterledger.plans import jobs
@@ -68,6 +69,13 @@ def test_clusters_follow_the_season_not_the_size(spark):
     assert len({(r.subscriber_id % 4, r.cluster) for r in found}) == 4 == len({r.cluster for r in found})
 
 
+def test_outlier_of_an_installation_that_usually_receives_nothing(spark):
+    months = [("A", dt.date(2024, m, 1), 500 if m == 12 else 0) for m in range(1, 13)]
+    monthly = spark.createDataFrame(months, "installation STRING, month_start DATE, received_kwh BIGINT")
+    found = timeseries.reading_outliers(monthly).collect()
+    assert [tuple(r) for r in found] == [("A", dt.date(2024, 12, 1), 500, 0.0, float("inf"))]
+
+
 def test_anomaly_score_flags_a_spike(spark):
     months = [dt.date(2023, m, 1) for m in range(1, 13)]
     rows = [("A", m, 100 + (m.month % 3)) for m in months] + [("A", dt.date(2024, 1, 1), 5000)]
