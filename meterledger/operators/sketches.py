@@ -1,27 +1,33 @@
 """Approximate and sampled views of statement facts and readings.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``) and quantiles
+Distinct counts use HyperLogLog sketches (``hll_sketch_agg``) and quantiles
 use Greenwald-Khanna summaries (``percentile_approx``); both are mergeable
-partial aggregates with a fixed-size buffer per group, so a hot group costs
-no more memory than a cold one.
+partial aggregates of bounded size, so a hot group costs little more memory
+than a cold one.  A HyperLogLog sketch starts as a short list of what it has
+seen, so many small groups stay small.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketch (about 1%).
-DISTINCT_RSD = 0.01
+# Base-2 logarithm of the sketch's buckets: a relative standard deviation below 1%.
+DISTINCT_LOG_BUCKETS = 14
 # Quantile summary accuracy: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 
 
+def distinct_sketch(column: str) -> Column:
+    """Sketch from which the number of distinct non-null texts of a group is estimated."""
+    return F.hll_sketch_agg(column, F.lit(DISTINCT_LOG_BUCKETS))
+
+
 def approx_installations_per_plant_month(facts: DataFrame) -> DataFrame:
     """Approximate distinct installations and exact rows per plant and month."""
     return (facts.groupBy("plant_id", "month_start")
             .agg(F.count(F.lit(1)).alias("statement_rows"),
-                 F.approx_count_distinct("installation", DISTINCT_RSD).cast("double")
+                 F.hll_sketch_estimate(distinct_sketch("installation")).cast("double")
                  .alias("approx_installations")))
 
 

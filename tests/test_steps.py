@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from meterledger.operators import filters, joins, measures
 from meterledger.operators.cleaning import add_calendar_buckets
+from meterledger.operators.sketches import distinct_sketch
 from meterledger.operators.statement import statement_rows, subscriber_dimension
 from meterledger.sources.tables import SCHEMAS, LedgerTables
 from meterledger.streaming.jobs import batch_credits
@@ -123,3 +124,12 @@ def test_hot_installation_is_split_in_a_micro_batch(spark, split_early):
     credits = batch_credits(tables, subscriber_dimension(tables).checkpoint(), readings)
     assert sum(r.statement_rows for r in credits.collect()) == 6000
     assert _is_split(credits)
+
+
+def test_sketches_of_small_groups_are_small(spark):
+    """A sketch of full size takes 16 KB, so many plants and months would fill the memory of a task."""
+    rows = spark.range(20_000).select(F.when(F.col("id") < 5, 0).otherwise(1).alias("plant"), F.col("id").cast("string").alias("installation"))
+    sketches = rows.groupBy("plant").agg(distinct_sketch("installation").alias("s"))
+    small, large = sketches.select(F.length("s"), F.hll_sketch_estimate("s")).orderBy("plant").collect()
+    assert small[0] < 100 and small[1] == 5
+    assert abs(large[1] - 19_995) < 0.05 * 19_995
