@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from meterledger.functions import installation_key, tax_digits
 from meterledger.operators import allocation, billing, claims, graph, quality, readings as rd, reassignment, reconciliation, reports, revenue, sketches, timeseries
 from meterledger.operators.cleaning import parsed_readings as parse_readings
+from meterledger.operators.filters import filter_from_year
 from meterledger.operators.terms import monthly_delivery_gap as delivery_gap_rows
 from meterledger.operators.statement import statement_rows
 from meterledger.plans.statements import _tables, read_statement_facts, statement_facts
+from meterledger.sources.tables import LedgerTables
 
 
 # --- over statement facts -------------------------------------------------
@@ -95,9 +97,18 @@ def discount_promise_refunds(spark: SparkSession, source: str, facts: str | None
     return billing.discount_promise_refunds(_facts(spark, source, facts))
 
 
+def _current_statement(tables: LedgerTables) -> DataFrame:
+    """Wide statement rows of the current readings only.
+
+    They are picked first, so the many sub-meters that a commercial account
+    reports under one number never meet the subscribers in one task.
+    """
+    return statement_rows(tables, readings=rd.readings_latest_version(filter_from_year(tables.readings, 2022)))
+
+
 def subscriber_savings(spark: SparkSession, source: str) -> DataFrame:
     """Per subscriber, plant and year: credited energy at the utility's tariff against the fees paid."""
-    return billing.subscriber_savings(statement_rows(_tables(spark, source), from_year=2022))
+    return billing.subscriber_savings(_current_statement(_tables(spark, source)))
 
 
 def recurring_fee_movements(spark: SparkSession, source: str) -> DataFrame:

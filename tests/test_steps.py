@@ -12,6 +12,7 @@ from meterledger.operators import filters, joins, measures
 from meterledger.operators.cleaning import add_calendar_buckets
 from meterledger.operators.sketches import distinct_sketch
 from meterledger.operators.statement import statement_rows, subscriber_dimension
+from meterledger.plans import reports
 from meterledger.sources.tables import SCHEMAS, LedgerTables
 from meterledger.streaming.jobs import batch_credits
 from tests.ledger_fixture import ROWS, ledger
@@ -126,6 +127,12 @@ def test_hot_installation_is_split_in_a_micro_batch(spark, split_early):
     assert _is_split(credits)
 
 
+def test_savings_take_only_the_current_readings_of_a_hot_installation(spark):
+    tables, readings = hot_ledger(spark)
+    tables.frames["readings"] = readings
+    assert reports._current_statement(tables).count() == 6
+
+
 def test_sketches_of_small_groups_are_small(spark):
     """A sketch of full size takes 16 KB, so many plants and months would fill the memory of a task."""
     rows = spark.range(20_000).select(F.when(F.col("id") < 5, 0).otherwise(1).alias("plant"), F.col("id").cast("string").alias("installation"))
