@@ -66,6 +66,29 @@ def monthly_delivery_gap(tables: LedgerTables, readings: DataFrame | None = None
                     delivery_gap("received_kwh", "contracted_kwh").alias("gap_kwh")))
 
 
+def monthly_delivery_totals(tables: LedgerTables) -> DataFrame:
+    """Sums of ``monthly_delivery_gap`` per subscriber record and month.
+
+    Readings are added up per installation and month before they meet the
+    subscribers, so the many sub-meters that a commercial account reports
+    under one number are reduced inside each task and never meet in one.  The
+    totals stay decimal: single readings can be near the 64-bit limit.
+    """
+    credited = F.col("kwh") > 0
+    kwh = F.col("kwh").cast("decimal(38,0)")
+    months = (tables.readings.select("installation", month_start("reading_date").alias("month_start"), received_kwh().alias("kwh"))
+              .groupBy("installation", "month_start")
+              .agg(F.count(F.lit(1)).alias("readings"), F.count_if(credited).alias("credited"),
+                   F.sum(kwh).alias("received_kwh"), F.sum(F.when(credited, kwh)).alias("credited_kwh")))
+    # As in ``delivery_gap``, only readings above 0 are held against the allowance.
+    gap = ("CASE WHEN credited = 0 THEN 0 WHEN contracted_kwh IS NOT NULL THEN credited_kwh - contracted_kwh * credited "
+           "WHEN credited < readings THEN 0 END")
+    return (months.join(subscriber_plans(tables), "installation")
+            .select("subscriber_id", "month_start", "received_kwh",
+                    (F.col("contracted_kwh") * F.col("readings")).alias("contracted_kwh"),
+                    F.expr(f"CAST({gap} AS DECIMAL(38,0))").alias("gap_kwh")))
+
+
 def unit_prices(plans: DataFrame) -> DataFrame:
     """Price per contracted kWh of every plan."""
     return plans.select("plan_id", "contracted_kwh", "monthly_fee",

@@ -11,7 +11,7 @@ from meterledger.functions import installation_key, tax_digits
 from meterledger.operators import allocation, billing, claims, graph, quality, readings as rd, reassignment, reconciliation, reports, revenue, sketches, timeseries
 from meterledger.operators.cleaning import parsed_readings as parse_readings
 from meterledger.operators.filters import filter_from_year
-from meterledger.operators.terms import monthly_delivery_gap as delivery_gap_rows
+from meterledger.operators.terms import monthly_delivery_totals
 from meterledger.operators.statement import statement_rows
 from meterledger.plans.statements import _tables, read_statement_facts, statement_facts
 from meterledger.sources.tables import LedgerTables
@@ -120,7 +120,7 @@ def recurring_fee_movements(spark: SparkSession, source: str) -> DataFrame:
 # --- over monthly delivery gaps --------------------------------------------
 
 def _gaps(spark: SparkSession, source: str) -> DataFrame:
-    return delivery_gap_rows(_tables(spark, source))
+    return monthly_delivery_totals(_tables(spark, source))
 
 
 def subscriber_yearly_balance(spark: SparkSession, source: str) -> DataFrame:

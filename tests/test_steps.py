@@ -12,6 +12,7 @@ from meterledger.operators import filters, joins, measures
 from meterledger.operators.cleaning import add_calendar_buckets
 from meterledger.operators.sketches import distinct_sketch
 from meterledger.operators.statement import statement_rows, subscriber_dimension
+from meterledger.operators.terms import monthly_delivery_totals
 from meterledger.plans import reports
 from meterledger.sources.tables import SCHEMAS, LedgerTables
 from meterledger.streaming.jobs import batch_credits
@@ -127,6 +128,15 @@ def test_hot_installation_is_split_in_a_micro_batch(spark, split_early):
     assert _is_split(credits)
 
 
+def test_hot_installation_is_added_up_before_it_meets_its_subscriber(spark):
+    tables, readings = hot_ledger(spark)
+    tables.frames["readings"] = readings
+    totals = monthly_delivery_totals(tables)
+    assert totals.count() == 6
+    want = readings.where("installation = '1001'").agg(F.sum(F.col("offpeak_text").cast("bigint"))).first()[0]
+    assert totals.agg(F.sum("received_kwh")).first()[0] == want
+
+
 def test_savings_take_only_the_current_readings_of_a_hot_installation(spark):
     tables, readings = hot_ledger(spark)
     tables.frames["readings"] = readings
