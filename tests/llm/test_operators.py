@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -67,6 +68,24 @@ def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     assert {r.id: r.component_id for r in similar.similar_groups(frame, shingle=3, percent=80).collect()} == group
 
 
+def test_comparisons_of_near_copies_do_not_follow_the_square_of_their_number(monkeypatch):
+    rng = np.random.default_rng(5)
+    base = np.arange(200)
+    copies = []
+    for k in range(3000):
+        changed = base.copy()
+        changed[rng.integers(0, 200, 4)] = rng.integers(1000, 10**9, 4)
+        copies.append(np.unique(changed).astype(np.uint64))
+    strangers = [np.arange(k, k + 200, dtype=np.uint64) for k in range(10**10, 10**10 + 500_000, 1000)]
+    pairs = []
+    count = similar.common_tokens
+    monkeypatch.setattr(similar, "common_tokens", lambda a, b: pairs.append(len(a) * len(b)) or count(a, b))
+    monkeypatch.setattr(similar, "PAIRS", 10_000)
+    found = similar.connected_sets(copies + strangers, None, 80)
+    assert found.tolist() == [0] * 3000 + list(range(3000, 3500))
+    assert sum(pairs) < 3500 ** 2 / 4
+
+
 def test_similar_rows_that_repeat_or_clash(documents, nothing):
     twice = documents.union(documents.where("doc_id < 5")).withColumn("size", F.lit("mine")).withColumn("node", F.lit(1))
     kept = similar.drop_similar(twice)
