@@ -130,7 +130,7 @@ def test_month_terms_and_asof(spark, tables):
     assert jan.version_changed_at is None and jan.matches_month_rule is True
 
 
-@pytest.mark.parametrize("name", ["plant_document", "plant_documents"])
+@pytest.mark.parametrize("name", ["plant_document", "plant_documents", "subscriber_documents"])
 def test_documents_are_strung_together_last(spark, tables, name):
     """No step collects the rows of a document as objects, and none copies a finished one."""
     plan = getattr(S, name)(spark, tables)._jdf.queryExecution().optimizedPlan()
