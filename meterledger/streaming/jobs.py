@@ -85,9 +85,17 @@ def stream_facts(tables: LedgerTables, stream: DataFrame, from_year: int = 2022)
 def statement_stream(spark: SparkSession, source: str, landing: str, output: str, checkpoint: str,
                      available_now: bool = True, partition_by_month: bool = True,
                      max_files: int | None = None) -> StreamingQuery:
-    """Append the statement rows of arriving readings to a Parquet table."""
+    """Append the statement rows of arriving readings to a Parquet table.
+
+    Partitioned by month, the rows of a micro-batch are clustered by month
+    before they are written.  Otherwise every task would write a file for
+    every month, and the files would multiply as the readings grow.
+    """
     facts = stream_facts(LedgerTables.load(spark, source), landed(spark, landing, max_files=max_files))
-    writer = facts.select(*STREAM_FACT_COLUMNS).writeStream.format("parquet").outputMode("append")
+    rows = facts.select(*STREAM_FACT_COLUMNS)
+    if partition_by_month:
+        rows = rows.hint("rebalance", "month_start")
+    writer = rows.writeStream.format("parquet").outputMode("append")
     if partition_by_month:
         writer = writer.partitionBy("month_start")
     return _start(writer.option("path", output), checkpoint, available_now)

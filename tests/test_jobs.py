@@ -165,3 +165,22 @@ def test_command_line(spark, tiny_dir, monkeypatch, capsys):
     assert json.loads(capsys.readouterr().out.splitlines()[-1])["job"] == "late-arrival-stream"
     with pytest.raises(SystemExit):
         command_line.main(["no-such-job"])
+
+
+def test_statement_stream_writes_one_file_a_month(spark, tiny_dir):
+    out = _fresh()
+    # Joined by shuffle in small partitions, as large tables are, several tasks hold rows of each month.
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    read_table(spark, tiny_dir, "readings").repartition(4).write.parquet(f"{out}/landing")
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        streams.statement_stream(spark, tiny_dir, f"{out}/landing", f"{out}/facts", f"{out}/checkpoint").awaitTermination()
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+    rows = spark.read.parquet(f"{out}/facts").select(*streams.STREAM_FACT_COLUMNS)
+    want = S.statement_facts(spark, tiny_dir).select(*streams.STREAM_FACT_COLUMNS)
+    assert rows.count() == want.count() and rows.exceptAll(want).count() == 0
+    months = [os.path.basename(os.path.dirname(f)) for f in rows.inputFiles()]
+    assert len(months) == len(set(months)) > 12
